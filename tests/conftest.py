@@ -1,0 +1,40 @@
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def spark():
+    ckpt = tempfile.mkdtemp(prefix="pinlake-test-ckpt-")
+    s = (
+        SparkSession.builder.master("local[4]")
+        .appName("pinlake-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", ckpt)
+        .config("spark.driver.memory", "4g")
+        .getOrCreate()
+    )
+    s.sparkContext.setLogLevel("ERROR")
+    s.sparkContext.setCheckpointDir(ckpt)
+    yield s
+    s.stop()
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
