@@ -78,3 +78,12 @@ def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.source_documents(_runs(spark, data_dir))
+
+
+def lineage_ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the ledger into a graph store with a checkpoint; the store's nodes."""
+    from pinlake.sources.tables import table_path
+    from pinlake.streaming import lineage_stream
+    root = root or work_dir(spark, "lineage-stream")
+    return lineage_stream.ingest_stream(spark, table_path(data_dir, "transform_runs"),
+                                        f"{root}/store", f"{root}/checkpoint")
