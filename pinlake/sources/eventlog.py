@@ -10,10 +10,10 @@ A line is an event when it is one JSON object with a text ``Event`` field.
 Each event family is decoded with its own explicit schema; nothing is
 inferred. Event order within an attempt is ``(file_index, line_no)``.
 
-At scale the only shuffle of raw text is for files that landed more than
-once: landings are counted per path first (a tiny aggregate), lines of
-single-landing paths pass straight through, and only the repeated paths are
-de-duplicated per line.
+At scale the only shuffle of raw text is for files that hold a repeated
+line (a file that landed twice): repeats are found on a small key per line,
+lines of all other files pass straight through, and only the repeated files
+are de-duplicated per line.
 """
 
 from __future__ import annotations
@@ -52,13 +52,21 @@ def path_columns(path: Column) -> list[Column]:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each (log_path, line_no) once, from its latest landing, with path columns."""
-    landings = lines.groupBy("log_path").agg(
-        F.count_distinct("ingested_at").alias("landings"))
-    repeated = landings.where(F.col("landings") > 1).select("log_path")
+    """Each (log_path, line_no) once, from its latest landing, with path columns.
+
+    Repeats are found on a 16-byte key per line (a 64-bit hash of the path
+    and the line number), so the full text is shuffled only for the few
+    files that hold a repeated line; every other line passes through
+    without a shuffle. A hash collision between two paths only sends more
+    lines through the exact de-duplication, never fewer.
+    """
+    h = F.xxhash64("log_path").alias("path_hash")
+    repeated = (lines.select(h, "line_no").groupBy("path_hash", "line_no").count()
+                .where(F.col("count") > 1).select("path_hash").distinct())
     rep = small_side(repeated)
-    once = lines.join(rep, "log_path", "left_anti")
-    again = lines.join(rep, "log_path", "left_semi").groupBy("log_path", "line_no").agg(
+    hashed = lines.withColumn("path_hash", F.xxhash64("log_path"))
+    once = hashed.join(rep, "path_hash", "left_anti")
+    again = hashed.join(rep, "path_hash", "left_semi").groupBy("log_path", "line_no").agg(
         F.max_by(F.struct("line", "ingested_at"), "ingested_at").alias("l")
     ).select("log_path", "line_no", "l.line", "l.ingested_at")
     both = once.select("log_path", "line_no", "line", "ingested_at").unionByName(again)
