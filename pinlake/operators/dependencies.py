@@ -167,9 +167,12 @@ def rerun_chain_roots(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
         state = moved.drop("changed")
         if busy == 0:
             break
-    roots = linked.select(F.col("run_id").alias("anc"), F.col("dangling").alias("root_dangling"))
+    roots = linked.select(F.col("run_id").alias("anc"), F.col("dangling").alias("root_dangling"),
+                          F.col("parent").isNotNull().alias("anc_has_parent"))
     out = state.join(roots, "anc", "left")
-    cycle = F.col("dist") > n_runs
+    # Settled pointers end at a run without a parent; one that settles on a run
+    # with a parent has gone round a cycle.
+    cycle = (F.col("dist") > n_runs) | F.col("anc_has_parent")
     return out.select(
         "run_id",
         F.when(cycle, F.lit(None)).otherwise(F.col("anc")).alias("root_run_id"),

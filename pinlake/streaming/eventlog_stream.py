@@ -69,8 +69,11 @@ def incremental_ingest(spark: SparkSession, lines_path: str, root: str, checkpoi
 
 def task_window_counts(lines: DataFrame, dedupe_delay: str = "30 days") -> DataFrame:
     """Streaming (or batch) aggregate of TaskEnd events per application and finish hour."""
-    deduped = lines.withWatermark("ingested_at", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["log_path", "line_no"])
+    if lines.isStreaming:
+        deduped = lines.withWatermark("ingested_at", dedupe_delay).dropDuplicatesWithinWatermark(
+            ["log_path", "line_no"])
+    else:
+        deduped = lines.dropDuplicates(["log_path", "line_no"])
     ev = deduped.where(F.col("line").contains("SparkListenerTaskEnd")).withColumn(
         "event_full", event_name(F.col("line"))).where(
         F.regexp_replace("event_full", r"^.*\.", "") == "SparkListenerTaskEnd")
@@ -109,5 +112,4 @@ def task_windows(spark: SparkSession, lines_path: str, out_path: str, checkpoint
 
 def task_windows_batch(lines: DataFrame) -> DataFrame:
     """The same aggregate in batch, over de-duplicated lines."""
-    d = lines.dropDuplicates(["log_path", "line_no"])
-    return _finish(task_window_counts(d))
+    return _finish(task_window_counts(lines))
