@@ -55,43 +55,47 @@ QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, s
 
 
 def resolve_pin(snapshots: DataFrame, table: str, pin: str | int | None) -> dict:
-    """The snapshot a pin names, the commit positions visible at it and their id range.
+    """The snapshot a pin names, the range of ids visible at it and an upper bound on their count.
 
     ``pin`` is snapshot id text; null or empty means the table's latest
     commit. An unknown table, a pin that is not an integer or not a recorded
-    snapshot of the table raises. One small job over the table's commit
-    metadata answers all of it; no data rows are read.
+    snapshot of the table raises. Snapshot ids rise with commit time within a
+    table, so commit order is id order and one aggregate over the table's
+    commit metadata answers everything; no data rows are read.
     """
-    commits = ranked_commits(snapshots.where(F.col("table_name") == table))
+    commits = snapshots.where(F.col("table_name") == table)
     if pin is None or (isinstance(pin, str) and pin == ""):
-        target = commits.orderBy(F.col("pos").desc()).limit(1)
+        target = F.max("snapshot_id")
+        found = commits.agg(target.alias("t")).collect()[0]["t"]
+        if found is None:
+            raise PinlakeError("not_found", f"table {table!r} has no recorded snapshot")
+        pin_id = found
     else:
         text = str(pin).strip()
         if not text.lstrip("-").isdigit() or text != str(pin):
             raise PinlakeError("invalid", f"pin {pin!r} is not a snapshot id")
-        target = commits.where(F.col("snapshot_id") == int(text))
-    t = target.select(F.col("snapshot_id").alias("t_id"), F.col("pos").alias("t_pos"),
-                      F.col("base_pos").alias("t_base"), F.col("committed_at").alias("t_at"))
-    span = t.join(commits, F.col("pos").between(F.col("t_base"), F.col("t_pos"))).groupBy(
-        "t_id", "t_pos", "t_base", "t_at").agg(F.min("snapshot_id").alias("lo"),
-                                               F.max("snapshot_id").alias("hi"))
-    found = span.collect()
-    if not found:
-        if pin is None or pin == "":
-            raise PinlakeError("not_found", f"table {table!r} has no recorded snapshot")
+        pin_id = int(text)
+    upto = F.col("snapshot_id") <= pin_id
+    r = commits.agg(
+        F.max(F.when(F.col("snapshot_id") == pin_id, F.col("committed_at"))).alias("t_at"),
+        F.count_if(F.col("snapshot_id") == pin_id).alias("hits"),
+        F.max(F.when(upto & F.col("operation").isin(*RESETS), F.col("snapshot_id"))).alias("base"),
+        F.min("snapshot_id").alias("first"),
+        F.count_if(upto).alias("upto"),
+    ).collect()[0]
+    if not r["hits"]:
         raise PinlakeError("not_found", f"snapshot {pin} is not recorded for {table!r}")
-    r = found[0]
-    return {"table": table, "snapshot_id": r["t_id"], "pos": r["t_pos"],
-            "base_pos": r["t_base"], "committed_at": r["t_at"], "lo": r["lo"], "hi": r["hi"],
-            "n": r["t_pos"] - r["t_base"] + 1}
+    lo = r["base"] if r["base"] is not None else r["first"]
+    return {"table": table, "snapshot_id": pin_id, "committed_at": r["t_at"],
+            "lo": lo, "hi": pin_id, "n": r["upto"]}
 
 
 def visible_commits(snapshots: DataFrame, table: str, pin: str | int | None,
                     resolved: dict | None = None) -> DataFrame:
     """(table_name, snapshot_id) of the commits visible at the pin."""
     p = resolved or resolve_pin(snapshots, table, pin)
-    commits = ranked_commits(snapshots.where(F.col("table_name") == table))
-    return commits.where(F.col("pos").between(p["base_pos"], p["pos"])).select(
+    return snapshots.where((F.col("table_name") == table)
+                           & F.col("snapshot_id").between(p["lo"], p["hi"])).select(
         "table_name", "snapshot_id")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinlake.operators.joins import small_side
+from pinlake.session import cut_lineage
 
 _ROLLED = r"/eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$"
 _SINGLE = r"/([^/.]+)[^/]*$"
@@ -63,7 +64,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     h = F.xxhash64("log_path").alias("path_hash")
     repeated = (lines.select(h, "line_no").groupBy("path_hash", "line_no").count()
                 .where(F.col("count") > 1).select("path_hash").distinct())
-    rep = small_side(repeated)
+    rep = small_side(cut_lineage(repeated))
     hashed = lines.withColumn("path_hash", F.xxhash64("log_path"))
     once = hashed.join(rep, "path_hash", "left_anti")
     again = hashed.join(rep, "path_hash", "left_semi").groupBy("log_path", "line_no").agg(
