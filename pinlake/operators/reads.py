@@ -159,7 +159,7 @@ def sql_query(spark: SparkSession, statement: str, row_limit: int = 1000) -> Dat
     """One SQL statement's result, at most ``row_limit`` rows.
 
     A statement list is refused; a trailing semicolon is allowed. Spark's
-    parser is the judge of what the statement is.
+    own parser decides what the statement is.
     """
     text = statement.strip().rstrip(";").strip()
     if not text:

@@ -8,7 +8,7 @@ import pytest
 from pinlake.plans import history_jobs as H
 from pinlake.streaming import eventlog_stream
 from pinlake.sources.tables import load
-from tests import history_reference as R
+from tests import history_bruteforce as R
 from tests.oracle import rows_of
 
 CASES = {
