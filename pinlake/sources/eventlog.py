@@ -82,9 +82,13 @@ def event_name(line: Column) -> Column:
     ``Event`` field is text.
     """
     parsed = F.from_json(line, "Event STRING").getField("Event")
-    shaped = (line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
-              & line.rlike(r"\"Event\"\s*:\s*\""))
-    return F.when(shaped, parsed)
+    return F.when(shaped(line), parsed)
+
+
+def shaped(line: Column) -> Column:
+    """Text that starts with '{', ends with '}' and has a text ``Event`` field."""
+    return (line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
+            & line.rlike(r"\"Event\"\s*:\s*\""))
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -195,15 +199,27 @@ class EventLog:
         return self.classified.where(F.col("event_full").isNull())
 
     def family(self, name: str) -> DataFrame:
+        """Events of one family, decoded once with the family's schema (plus ``Event``).
+
+        A cheap substring test runs first, so lines of other families never
+        reach the JSON parser. The decoded struct is produced by a generator,
+        which keeps the later test on its ``Event`` field from being pushed
+        below it, so each line is parsed once. The test matches what
+        ``classify`` calls an event: one JSON object with a text ``Event``.
+        """
         names, schema = FAMILIES[name]
-        ev = self.events()
-        # The substring test is cheap and lets most lines skip the typed parse.
         hint = None
         for n in names:
             c = F.col("line").contains(n)
             hint = c if hint is None else hint | c
-        ev = ev.where(hint & F.col("event").isin(*names))
-        return ev.select(*KEYS, "event", F.from_json("line", schema).alias("e"))
+        d = self.lines_for_decode().where(hint & shaped(F.col("line")))
+        parsed = F.from_json("line", f"`Event` STRING, {schema}")
+        ev = d.select(*KEYS, F.inline(F.array(F.struct(parsed.alias("e")))))
+        ev = ev.withColumn("event", short_event(F.col("e.Event")))
+        return ev.where(F.col("event").isin(*names)).select(*KEYS, "event", "e")
+
+    def lines_for_decode(self) -> DataFrame:
+        return self.classified.drop("event_full", "event")
 
     # -- decoded families --------------------------------------------------------
 
