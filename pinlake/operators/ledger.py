@@ -69,15 +69,15 @@ def list_runs(runs: DataFrame, transform: str | None = None, limit: int = 100) -
                                    "recorded_at"))
     if transform is not None:
         r = r.where(F.col("transform") == transform)
-    total = r.agg(F.count("*").alias("total"))
+    # One number: the matching runs before the limit, counted by one aggregate.
+    total = r.agg(F.count("*").alias("total")).collect()[0]["total"]
     order = Window.orderBy(F.col("completed_at").desc_nulls_last(), F.col("run_id").asc())
     # The ordered limit plans as TakeOrderedAndProject: each task keeps its own
     # top rows, so only limit x tasks rows reach the final sort.
     top = r.orderBy(F.col("completed_at").desc_nulls_last(), F.col("run_id").asc()).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "rank", "run_id", "transform", "status", "completed_at", "total"
-    )
+    return ranked.select("rank", "run_id", "transform", "status", "completed_at",
+                         F.lit(total).cast("long").alias("total"))
 
 
 LIST_RUNS_SQL = f"""WITH {CANONICAL_RUNS_SQL},
