@@ -784,3 +784,24 @@ def stage_runtime_anomaly(log: EventLog, min_history: int = 5, factor: float = 3
         "app_id", "attempt_id", "stage_id", "stage_attempt_id", "name", "duration_ms",
         F.col("median_ms").cast("long").alias("expected_ms"), F.col("mad_ms").cast("long"),
         "history", ((F.col("duration_ms") - F.col("median_ms")) / spread).alias("score"))
+
+
+def executor_utilization(log: EventLog) -> DataFrame:
+    """Busy task time over available core time for every executor (not the driver).
+
+    An executor is available from its ExecutorAdded to its ExecutorRemoved,
+    or to the attempt's last event time while it is still active; busy time
+    is the sum of its tasks' Finish - Launch. Low values point at idle
+    capacity, values near 1 at saturated executors.
+    """
+    ex = executors(log).where(F.col("executor_id") != "driver")
+    span = app_summary(log).select("app_id", "attempt_id", "last_event_time")
+    j = keyed(ex).join(side(span), ["app_id", ATT], "left")
+    end = F.coalesce(F.col("remove_time"), F.col("last_event_time"))
+    alive_ms = ms_between(F.col("add_time"), end)
+    capacity = alive_ms * F.col("total_cores")
+    return j.select(
+        "app_id", "attempt_id", "executor_id", "host", "total_cores", "add_time",
+        end.alias("end_time"), alive_ms.alias("alive_ms"),
+        F.col("total_duration_ms").alias("busy_ms"),
+        F.when(capacity > 0, F.col("total_duration_ms") / capacity).alias("utilization"))

@@ -145,3 +145,7 @@ def history_task_stream_windows(spark: SparkSession, data_dir: str,
     root = root or work_dir(spark, "task-windows")
     return eventlog_stream.task_windows(
         spark, table_path(data_dir, "event_log_lines"), f"{root}/result", f"{root}/checkpoint")
+
+
+def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return h.executor_utilization(event_log(spark, data_dir))

@@ -79,3 +79,16 @@ def test_ingest_laws(spark, sf001, tmp_path):
     assert out.count() + q.count() + tails.count() == n_lines
     assert out.select("log_path", "line_no").distinct().count() == out.count()
     assert q.where("reason IS NULL").count() == 0
+
+
+def test_executor_utilization_is_busy_over_capacity(spark, sf001):
+    u = H.executor_utilization(spark, sf001).toPandas()
+    ex = H.history_executors(spark, sf001).toPandas()
+    ex = ex[ex.executor_id != "driver"]
+    assert len(u) == len(ex)
+    m = u.merge(ex, on=["app_id", "executor_id"], suffixes=("", "_x"))
+    assert (m.busy_ms == m.total_duration_ms).all()
+    ok = m.utilization.notna()
+    assert (m.utilization[ok] >= 0).all()
+    expect = m.busy_ms[ok] / (m.alive_ms[ok] * m.total_cores[ok])
+    assert ((m.utilization[ok] - expect).abs() < 1e-9).all()
