@@ -500,8 +500,8 @@ def _held_blocks(log: EventLog) -> DataFrame:
         F.max_by(F.struct("host", "memory_size", "disk_size", *POS), pos()).alias("s"))
     last = last.select(
         "app_id", "attempt_id", "block_id", "executor_id", "s.*",
-        F.regexp_extract("block_id", r"^rdd_([0-9]+)_", 1).cast("int").alias("rdd_id"),
-        F.regexp_extract("block_id", r"_([0-9]+)$", 1).cast("int").alias("partition"))
+        F.regexp_extract("block_id", r"^rdd_([0-9]+)_", 1).try_cast("int").alias("rdd_id"),
+        F.regexp_extract("block_id", r"_([0-9]+)$", 1).try_cast("int").alias("partition"))
     last_update = last.groupBy("app_id", "attempt_id", "rdd_id").agg(F.max(pos()).alias("lu"))
     unp = b.where(F.col("event") == "SparkListenerUnpersistRDD").groupBy(
         "app_id", "attempt_id", F.col("unpersisted_rdd").alias("rdd_id")).agg(

@@ -47,7 +47,7 @@ def path_columns(path: Column) -> list[Column]:
         F.regexp_extract(ident, _PLAIN, 1))
     attempt = F.when(yarn, F.regexp_extract(ident, _YARN, 2)).otherwise(
         F.regexp_extract(ident, _PLAIN, 2))
-    index = F.when(rolled, F.regexp_extract(path, _ROLLED, 2).cast("int")).otherwise(F.lit(1))
+    index = F.when(rolled, F.regexp_extract(path, _ROLLED, 2).try_cast("int")).otherwise(F.lit(1))
     return [app.alias("app_id"), F.when(attempt != "", attempt).alias("attempt_id"),
             index.alias("file_index")]
 
