@@ -434,3 +434,165 @@ def app_summary(log):
     return [k + (s["jobs"], s["fj"], s["sa"], s["t"], s["ft"], s["rt"], len(s["ex"]),
                  ts(min(s["times"])) if s["times"] else None,
                  ts(max(s["times"])) if s["times"] else None) for k, s in g.items()]
+
+
+def _job_ends(log):
+    return {(e["app"], e["att"], e["obj"]["Job ID"]): e["obj"] for e in log.of("SparkListenerJobEnd")}
+
+
+def _stage_events(log):
+    st = defaultdict(list)
+    for e in log.of("SparkListenerStageSubmitted", "SparkListenerStageCompleted"):
+        i = e["obj"].get("Stage Info") or {}
+        st[(e["app"], e["att"], i.get("Stage ID"))].append((e["event"], i, (e["idx"], e["no"])))
+    return st
+
+
+def job_stages(log):
+    ends = _job_ends(log)
+    st = _stage_events(log)
+    per_stage_tasks = defaultdict(lambda: [0, 0, 0])
+    for t in tasks(log):
+        p = per_stage_tasks[(t["app"], t["att"], t["stage"])]
+        p[0] += t["ok"]
+        p[1] += t["failed"]
+        p[2] += t["killed"]
+    rows = []
+    for e in log.of("SparkListenerJobStart"):
+        o = e["obj"]
+        k = (e["app"], e["att"], o["Job ID"])
+        ids = sorted(o.get("Stage IDs") or [])
+        c = f = s = 0
+        tt = [0, 0, 0]
+        for sid in set(ids):
+            evs = st.get((e["app"], e["att"], sid), [])
+            comp = [i for ev, i, _ in evs if ev == "SparkListenerStageCompleted"]
+            if any(i.get("Failure Reason") is None for i in comp):
+                c += 1
+            elif comp:
+                f += 1
+            elif not evs and k in ends:
+                s += 1
+            p = per_stage_tasks[(e["app"], e["att"], sid)]
+            tt = [a + b for a, b in zip(tt, p)]
+        rows.append(k + (ids, c, f, s, *tt))
+    return rows
+
+
+def stages(log):
+    ends = _job_ends(log)
+    st = _stage_events(log)
+    agg = defaultdict(lambda: [0, 0, 0, 0, 0, 0, 0, 0])
+    for t in tasks(log):
+        a = agg[(t["app"], t["att"], t["stage"], t["sat"])]
+        for j, v in enumerate((t["ok"], t["failed"], t["rt"], t["ib"], t["srb"], t["swb"], t["ms"], t["ds"])):
+            a[j] += v
+    rows = []
+    by_attempt = defaultdict(list)
+    for (app, att, sid), evs in st.items():
+        for ev, i, pos in evs:
+            by_attempt[(app, att, sid, i.get("Stage Attempt ID"))].append((ev, i, pos))
+    for k, evs in by_attempt.items():
+        evs.sort(key=lambda x: x[2])
+        last = evs[-1][1]
+        comp = [i for ev, i, _ in evs if ev == "SparkListenerStageCompleted"]
+        fr = next((i.get("Failure Reason") for i in comp if i.get("Failure Reason") is not None), None)
+        status = "failed" if fr is not None else "complete" if comp else "active"
+        subs = [i.get("Submission Time") for _, i, _ in evs if i.get("Submission Time") is not None]
+        cts = [i.get("Completion Time") for i in comp if i.get("Completion Time") is not None]
+        rows.append(k + (last.get("Stage Name"), status, last.get("Number of Tasks"),
+                         ts(min(subs)) if subs else None, ts(max(cts)) if cts else None, *agg[k]))
+    declared = defaultdict(list)
+    for e in log.of("SparkListenerJobStart"):
+        o = e["obj"]
+        for i in o.get("Stage Infos") or []:
+            declared[(e["app"], e["att"], i.get("Stage ID"))].append(
+                (i, (e["app"], e["att"], o["Job ID"]) in ends))
+    for k, ds in declared.items():
+        if k in st:
+            continue
+        status = "skipped" if all(end for _, end in ds) else "pending"
+        names = [i.get("Stage Name") for i, _ in ds if i.get("Stage Name") is not None]
+        ntasks = [i.get("Number of Tasks") for i, _ in ds if i.get("Number of Tasks") is not None]
+        rows.append(k + (0, min(names) if names else None, status,
+                         max(ntasks) if ntasks else None, None, None, *agg[k + (0,)]))
+    return rows
+
+
+def sql_executions(log):
+    ends = {}
+    for e in log.of("SparkListenerSQLExecutionEnd"):
+        ends[(e["app"], e["att"], e["obj"].get("executionId"))] = e["obj"]
+    job_end = _job_ends(log)
+    jobs_of = defaultdict(lambda: ([], [], []))
+    for e in log.of("SparkListenerJobStart"):
+        o = e["obj"]
+        sid = (o.get("Properties") or {}).get("spark.sql.execution.id")
+        if sid is None or not str(sid).lstrip("-").isdigit():
+            continue
+        res = job_end.get((e["app"], e["att"], o["Job ID"]), {}).get("Job Result", {}).get("Result") \
+            if (e["app"], e["att"], o["Job ID"]) in job_end else None
+        j = jobs_of[(e["app"], e["att"], int(sid))]
+        if res == "JobSucceeded":
+            j[0].append(o["Job ID"])
+        elif res == "JobFailed":
+            j[1].append(o["Job ID"])
+        elif (e["app"], e["att"], o["Job ID"]) not in job_end:
+            j[2].append(o["Job ID"])
+    rows = []
+    for e in log.of("SparkListenerSQLExecutionStart"):
+        o = e["obj"]
+        k = (e["app"], e["att"], o.get("executionId"))
+        end = ends.get(k)
+        status = ("running" if end is None else "failed" if end.get("errorMessage") else "completed")
+        j = jobs_of[k]
+        rows.append(k + (o.get("description"), ts(o.get("time")), ts((end or {}).get("time")),
+                         None if end is None else end.get("time") - o.get("time"), status,
+                         sorted(j[0]), sorted(j[1]), sorted(j[2])))
+    return rows
+
+
+def executor_health(log):
+    removed, excl = {}, {}
+    for e in log.events:
+        o = e["obj"]
+        if e["event"] == "SparkListenerExecutorRemoved":
+            removed[(e["app"], e["att"], o.get("Executor ID"))] = o.get("Removed Reason")
+        elif e["event"] in ("SparkListenerExecutorExcluded", "SparkListenerExecutorUnexcluded"):
+            excl[(e["app"], e["att"], o.get("executorId"))] = e["event"] == "SparkListenerExecutorExcluded"
+    per = defaultdict(lambda: [0, 0])
+    for t in tasks(log):
+        p = per[(t["app"], t["att"], t["exec"])]
+        p[0] += 1
+        p[1] += t["failed"]
+    keys = {k for k in removed if k[2] != "driver"} | {k for k, v in excl.items() if v and k[2] != "driver"}
+    rows = []
+    for k in keys:
+        n, f = per[k]
+        rows.append(k + (k in removed, removed.get(k), excl.get(k, False), n, f,
+                         (f / n) if n else None))
+    return rows
+
+
+def spill_stages(log):
+    st = _stage_events(log)
+    names = {}
+    for (app, att, sid), evs in st.items():
+        for ev, i, pos in sorted(evs, key=lambda x: x[2]):
+            names[(app, att, sid, i.get("Stage Attempt ID"))] = i.get("Stage Name")
+    g = defaultdict(lambda: [0, 0, 0, 0])
+    for t in tasks(log):
+        a = g[(t["app"], t["att"], t["stage"], t["sat"])]
+        a[0] += t["ms"]
+        a[1] += t["ds"]
+        a[2] += 1
+        a[3] += (t["ms"] > 0 or t["ds"] > 0)
+    return [k + (names.get(k), *v) for k, v in g.items() if v[0] > 0 or v[1] > 0]
+
+
+def rdd_distribution(log):
+    g = defaultdict(list)
+    for app, att, rdd, ex, host, part, mem, disk in held_blocks(log):
+        g[(app, att, rdd, ex)].append((host, mem, disk))
+    return [k + (max(h for h, _, _ in v), len(v), sum(m for _, m, _ in v), sum(d for _, _, d in v))
+            for k, v in g.items()]

@@ -27,6 +27,12 @@ CASES = {
     "history_executors": R.executors,
     "history_cached_rdds": R.cached_rdds,
     "history_app_summary": R.app_summary,
+    "history_job_stages": R.job_stages,
+    "history_stages": R.stages,
+    "history_sql_executions": R.sql_executions,
+    "history_executor_health": R.executor_health,
+    "history_spill_stages": R.spill_stages,
+    "history_rdd_distribution": R.rdd_distribution,
 }
 
 
