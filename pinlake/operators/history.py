@@ -805,3 +805,77 @@ def executor_utilization(log: EventLog) -> DataFrame:
         end.alias("end_time"), alive_ms.alias("alive_ms"),
         F.col("total_duration_ms").alias("busy_ms"),
         F.when(capacity > 0, F.col("total_duration_ms") / capacity).alias("utilization"))
+
+
+# DuckDB: distinct event lines with their application, attempt and short event
+# name, shared by the SQL checks below.
+EVENT_LINES_SQL = r"""d AS (
+  SELECT * FROM event_log_lines
+  QUALIFY row_number() OVER (PARTITION BY log_path, line_no ORDER BY ingested_at DESC) = 1),
+p AS (
+  SELECT *, CASE WHEN regexp_matches(log_path, '/eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$')
+      THEN regexp_extract(log_path, '/eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$', 1)
+      ELSE regexp_extract(log_path, '/([^/.]+)[^/]*$', 1) END AS ident
+  FROM d),
+ev AS (
+  SELECT *,
+    CASE WHEN regexp_matches(ident, '^application_[0-9]+_[0-9]+')
+      THEN regexp_extract(ident, '^(application_[0-9]+_[0-9]+)', 1)
+      ELSE regexp_extract(ident, '^([^_]+)', 1) END AS app_id,
+    nullif(CASE WHEN regexp_matches(ident, '^application_[0-9]+_[0-9]+')
+      THEN regexp_extract(ident, '^application_[0-9]+_[0-9]+_(.+)$', 1)
+      ELSE regexp_extract(ident, '^[^_]+_(.+)$', 1) END, '') AS attempt_id,
+    regexp_replace(json_extract_string(line, '$.Event'), '^.*\.', '') AS event
+  FROM p
+  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+    AND json_type(line::JSON, '$.Event') = 'VARCHAR')"""
+
+HISTORY_EVENTS_SQL = f"""WITH {EVENT_LINES_SQL}
+SELECT app_id, attempt_id, event, count(*) AS n FROM ev GROUP BY ALL"""
+
+HISTORY_FAILED_TASK_REASONS_SQL = f"""WITH {EVENT_LINES_SQL},
+t AS (SELECT app_id, attempt_id, json_extract_string(line, '$."Task End Reason".Reason') AS reason,
+        json_extract_string(line, '$."Task End Reason"."Class Name"') AS exception_class,
+        CAST(json_extract(line, '$."Stage ID"') AS INT) AS s,
+        CAST(json_extract(line, '$."Stage Attempt ID"') AS INT) AS a
+      FROM ev WHERE event = 'SparkListenerTaskEnd')
+SELECT app_id, attempt_id, reason, exception_class, count(*) AS tasks,
+  count(DISTINCT (s, a)) AS stages
+FROM t WHERE reason IS DISTINCT FROM 'Success' GROUP BY ALL"""
+
+HISTORY_STAGE_ATTEMPTS_SQL = f"""WITH {EVENT_LINES_SQL},
+t AS (SELECT app_id, attempt_id,
+        CAST(json_extract(line, '$."Stage ID"') AS INT) AS stage_id,
+        CAST(json_extract(line, '$."Stage Attempt ID"') AS INT) AS stage_attempt_id,
+        json_extract_string(line, '$."Task End Reason".Reason') = 'Success' AS ok,
+        coalesce(CAST(json_extract(line, '$."Task Info".Failed') AS BOOLEAN), false) AS f,
+        coalesce(CAST(json_extract(line, '$."Task Info".Killed') AS BOOLEAN), false) AS k,
+        line::JSON -> '$."Task Metrics"' AS m
+      FROM ev WHERE event = 'SparkListenerTaskEnd'),
+v AS (SELECT *,
+        coalesce(CAST(m ->> '$."Executor Run Time"' AS BIGINT), 0) AS rt,
+        coalesce(CAST(m ->> '$."Executor CPU Time"' AS BIGINT), 0) AS cpu,
+        coalesce(CAST(m ->> '$."JVM GC Time"' AS BIGINT), 0) AS gc,
+        coalesce(CAST(m ->> '$."Result Size"' AS BIGINT), 0) AS rs,
+        coalesce(CAST(m ->> '$."Input Metrics"."Bytes Read"' AS BIGINT), 0) AS ib,
+        coalesce(CAST(m ->> '$."Input Metrics"."Records Read"' AS BIGINT), 0) AS ir,
+        coalesce(CAST(m ->> '$."Shuffle Read Metrics"."Remote Bytes Read"' AS BIGINT), 0)
+          + coalesce(CAST(m ->> '$."Shuffle Read Metrics"."Local Bytes Read"' AS BIGINT), 0) AS srb,
+        coalesce(CAST(m ->> '$."Shuffle Read Metrics"."Total Records Read"' AS BIGINT), 0) AS srr,
+        coalesce(CAST(m ->> '$."Shuffle Write Metrics"."Shuffle Bytes Written"' AS BIGINT), 0) AS swb,
+        coalesce(CAST(m ->> '$."Shuffle Write Metrics"."Shuffle Records Written"' AS BIGINT), 0) AS swr,
+        coalesce(CAST(m ->> '$."Memory Bytes Spilled"' AS BIGINT), 0) AS ms,
+        coalesce(CAST(m ->> '$."Disk Bytes Spilled"' AS BIGINT), 0) AS ds,
+        coalesce(CAST(m ->> '$."Peak Execution Memory"' AS BIGINT), 0) AS peak
+      FROM t)
+SELECT app_id, attempt_id, stage_id, stage_attempt_id, count(*) AS tasks,
+  count(*) FILTER (WHERE ok) AS succeeded, count(*) FILTER (WHERE f AND NOT k) AS failed,
+  count(*) FILTER (WHERE k) AS killed,
+  CAST(sum(rt) AS BIGINT) AS executor_run_time_ms, CAST(sum(cpu) AS BIGINT) AS executor_cpu_time_ns,
+  CAST(sum(gc) AS BIGINT) AS jvm_gc_time_ms, CAST(sum(rs) AS BIGINT) AS result_size,
+  CAST(sum(ib) AS BIGINT) AS input_bytes, CAST(sum(ir) AS BIGINT) AS input_records,
+  CAST(sum(srb) AS BIGINT) AS shuffle_read_bytes, CAST(sum(srr) AS BIGINT) AS shuffle_read_records,
+  CAST(sum(swb) AS BIGINT) AS shuffle_write_bytes, CAST(sum(swr) AS BIGINT) AS shuffle_write_records,
+  CAST(sum(ms) AS BIGINT) AS memory_spilled, CAST(sum(ds) AS BIGINT) AS disk_spilled,
+  CAST(max(peak) AS BIGINT) AS peak_execution_memory
+FROM v GROUP BY ALL"""
