@@ -596,3 +596,18 @@ def rdd_distribution(log):
         g[(app, att, rdd, ex)].append((host, mem, disk))
     return [k + (max(h for h, _, _ in v), len(v), sum(m for _, m, _ in v), sum(d for _, _, d in v))
             for k, v in g.items()]
+
+
+def app_attempts(log):
+    by_app = defaultdict(list)
+    for (app, att), a in attempts(log).items():
+        end = a["end"]
+        by_app[app].append({"attempt_id": att, "start_time": ts(a["start"]), "end_time": ts(end),
+                            "duration_ms": None if end is None else end - a["start"],
+                            "spark_user": a["user"], "completed": end is not None,
+                            "exit_code": a["exit"]})
+    return [(app, sorted(v, key=_attempt_order)) for app, v in by_app.items()]
+
+
+def _attempt_order(x):
+    return (x["attempt_id"] is not None, x["attempt_id"] or "")

@@ -33,6 +33,7 @@ CASES = {
     "history_executor_health": R.executor_health,
     "history_spill_stages": R.spill_stages,
     "history_rdd_distribution": R.rdd_distribution,
+    "history_app_attempts": R.app_attempts,
 }
 
 
