@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinlake.errors import PinlakeError
-from pinlake.functions.columns import error_class, present, seconds_between, utc_day
+from pinlake.functions.columns import error_class, seconds_between, utc_day
 
 LEDGER_COLUMNS = (
     "run_id", "transform", "kind", "status", "error", "inputs", "output_table",

@@ -24,15 +24,6 @@ from pinlake.session import cut_lineage
 NODE_TYPES = ("SparkApplication", "SparkJob", "Transform", "TransformRun", "DatasetVersion")
 EDGE_TYPES = ("hasJob", "runs", "executesTransform", "producedVersion", "consumedVersion")
 
-# Allowed (source type, relationship, target type) triples of the graph.
-EDGE_RULES = (
-    ("SparkApplication", "hasJob", "SparkJob"),
-    ("SparkJob", "runs", "TransformRun"),
-    ("TransformRun", "executesTransform", "Transform"),
-    ("TransformRun", "producedVersion", "DatasetVersion"),
-    ("TransformRun", "consumedVersion", "DatasetVersion"),
-)
-
 
 def node_id(node_type: str, key: Column) -> Column:
     return F.concat(F.lit(f"spark:{node_type}:"), key)

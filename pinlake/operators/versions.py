@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinlake.errors import PinlakeError
-from pinlake.functions.columns import is_blank
 from pinlake.operators.joins import hinted, small_side
 
 RESETS = ("create", "overwrite")
@@ -246,10 +245,3 @@ def snapshot_diff(snapshots: DataFrame, rows: DataFrame, table: str,
 
 def pin_is_blank(pin) -> bool:
     return pin is None or (isinstance(pin, str) and pin == "")
-
-
-__all__ = [
-    "latest_snapshot", "read_as_of", "resolve_pin", "visible_commits", "visible_rows",
-    "distinct_accounts_approx", "table_growth", "orphan_snapshot_data", "snapshot_diff",
-    "ranked_commits", "is_blank",
-]
