@@ -700,37 +700,17 @@ TIME_FIELDS = ("Timestamp", "time", "Submission Time", "Completion Time", "Launc
 
 def app_summary(log: EventLog) -> DataFrame:
     """Per attempt: jobs, failures, stage attempts, tasks, executor time, executors, time span."""
-    ev = log.events()
-    times = F.from_json("line", "`Timestamp` BIGINT, `time` BIGINT, "
-                                "`Job ID` INT, `Submission Time` BIGINT, `Completion Time` BIGINT, "
-                                "`Job Result` STRUCT<`Result`: STRING>, "
-                                "`Stage Info` STRUCT<`Submission Time`: BIGINT, `Completion Time`: BIGINT>, "
-                                "`Task Info` STRUCT<`Launch Time`: BIGINT, `Finish Time`: BIGINT, "
-                                "`Failed`: BOOLEAN, `Killed`: BOOLEAN, `Executor ID`: STRING>, "
-                                "`Task Metrics` STRUCT<`Executor Run Time`: BIGINT>, "
-                                "`Executor ID` STRING")
-    e = ev.select("app_id", "attempt_id", "event", times.alias("e"))
-    stamp_values = F.array(
-        F.col("e.`Timestamp`"), F.col("e.time"), F.col("e.`Submission Time`"),
-        F.col("e.`Completion Time`"), F.col("e.`Stage Info`.`Submission Time`"),
-        F.col("e.`Stage Info`.`Completion Time`"), F.col("e.`Task Info`.`Launch Time`"),
-        F.col("e.`Task Info`.`Finish Time`"))
-    valid = F.filter(stamp_values, lambda v: v.isNotNull() & (v > 0))
+    e = log.summary_facts()
     is_task = F.col("event") == "SparkListenerTaskEnd"
-    failed = (F.coalesce(F.col("e.`Task Info`.`Failed`"), F.lit(False))
-              & ~F.coalesce(F.col("e.`Task Info`.`Killed`"), F.lit(False)))
     g = e.groupBy("app_id", "attempt_id").agg(
         F.count_if(F.col("event") == "SparkListenerJobStart").alias("jobs"),
-        F.count_if((F.col("event") == "SparkListenerJobEnd")
-                   & (F.col("e.`Job Result`.`Result`") == "JobFailed")).alias("failed_jobs"),
+        F.count_if("job_failed").alias("failed_jobs"),
         F.count_if(F.col("event") == "SparkListenerStageSubmitted").alias("stage_attempts"),
         F.count_if(is_task).alias("tasks"),
-        F.count_if(is_task & failed).alias("failed_tasks"),
-        F.coalesce(F.sum(F.when(is_task, F.col("e.`Task Metrics`.`Executor Run Time`"))),
-                   F.lit(0)).cast("long").alias("executor_run_time_ms"),
-        F.count_distinct(F.when(F.col("event") == "SparkListenerExecutorAdded",
-                                F.col("e.`Executor ID`"))).alias("executors"),
-        F.min(F.array_min(valid)).alias("first_ms"), F.max(F.array_max(valid)).alias("last_ms"))
+        F.count_if("task_failed").alias("failed_tasks"),
+        F.coalesce(F.sum("task_run_time"), F.lit(0)).cast("long").alias("executor_run_time_ms"),
+        F.count_distinct("executor_added").alias("executors"),
+        F.min("t_min").alias("first_ms"), F.max("t_max").alias("last_ms"))
     return g.select("app_id", "attempt_id", "jobs", "failed_jobs", "stage_attempts", "tasks",
                     "failed_tasks", "executor_run_time_ms", "executors",
                     F.timestamp_millis("first_ms").alias("first_event_time"),

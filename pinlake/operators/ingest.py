@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinlake.sources.eventlog import FAMILIES, KEYS, classify
+from pinlake.sources.eventlog import FAMILIES, KEYS, SUMMARY_COLUMNS, classify, summary_columns
 
 BAD = "_bad"
 OUTPUT_COLUMNS = ("app_id", "attempt_id", "log_path", "line_no", "file_index", "event",
@@ -49,8 +49,10 @@ def decode(classified: DataFrame) -> DataFrame:
     fam = F.when(is_event, family_of(F.col("event"))).otherwise(F.lit(BAD))
     typed = [F.when(fam == name, F.from_json("line", schema)).alias(name)
              for name, (_, schema) in FAMILIES.items()]
+    summary = summary_columns(F.col("line"), F.col("event"))
+    facts = [F.when(is_event, summary[c]).alias(c) for c in SUMMARY_COLUMNS]
     return classified.select(
-        *KEYS, "event", "ingested_at", fam.alias("family"), *typed,
+        *KEYS, "event", "ingested_at", fam.alias("family"), *typed, *facts,
         F.when(~is_event, F.col("line")).alias("bad_line"),
         F.when(~is_event, bad_reason(F.col("line"))).alias("reason"))
 

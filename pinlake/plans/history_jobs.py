@@ -149,3 +149,12 @@ def history_task_stream_windows(spark: SparkSession, data_dir: str,
 
 def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.executor_utilization(event_log(spark, data_dir))
+
+
+def ingested_event_log(spark: SparkSession, root: str) -> EventLog:
+    """The typed views over tables an earlier ``event_log_ingest`` wrote to ``root``.
+
+    Every ``history_*`` operator accepts this log as well; it reads each
+    family's partition and struct column and parses nothing again.
+    """
+    return EventLog.from_ingested(spark, root)

@@ -18,7 +18,7 @@ are de-duplicated per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinlake.operators.joins import small_side
@@ -177,21 +177,89 @@ def z(path: str) -> Column:
     return F.coalesce(F.col(path), F.lit(0)).cast("long")
 
 
+SUMMARY_SCHEMA = (
+    "`Timestamp` BIGINT, `time` BIGINT, `Submission Time` BIGINT, `Completion Time` BIGINT, "
+    "`Job Result` STRUCT<`Result`: STRING>, "
+    "`Stage Info` STRUCT<`Submission Time`: BIGINT, `Completion Time`: BIGINT>, "
+    "`Task Info` STRUCT<`Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN, "
+    "`Killed`: BOOLEAN>, `Task Metrics` STRUCT<`Executor Run Time`: BIGINT>, `Executor ID` STRING"
+)
+SUMMARY_COLUMNS = ("job_failed", "task_failed", "task_run_time", "executor_added", "t_min", "t_max")
+
+
+def summary_columns(line: Column, event: Column) -> dict[str, Column]:
+    """Per event line: the facts an attempt summary adds up, and its earliest and latest time.
+
+    Times are the ``Timestamp``, ``time``, ``Submission Time`` and ``Completion
+    Time`` fields, also inside ``Stage Info``, and ``Launch Time`` and ``Finish
+    Time`` inside ``Task Info``; zero means unset.
+    """
+    e = F.from_json(line, SUMMARY_SCHEMA)
+    stamps = F.filter(F.array(
+        e.getField("Timestamp"), e.getField("time"), e.getField("Submission Time"),
+        e.getField("Completion Time"), e.getField("Stage Info").getField("Submission Time"),
+        e.getField("Stage Info").getField("Completion Time"),
+        e.getField("Task Info").getField("Launch Time"),
+        e.getField("Task Info").getField("Finish Time")), lambda v: v.isNotNull() & (v > 0))
+    info = e.getField("Task Info")
+    is_task = event == "SparkListenerTaskEnd"
+    return {
+        "job_failed": (event == "SparkListenerJobEnd")
+        & (e.getField("Job Result").getField("Result") == "JobFailed"),
+        "task_failed": is_task & F.coalesce(info.getField("Failed"), F.lit(False))
+        & ~F.coalesce(info.getField("Killed"), F.lit(False)),
+        "task_run_time": F.when(is_task, e.getField("Task Metrics").getField("Executor Run Time")),
+        "executor_added": F.when(event == "SparkListenerExecutorAdded", e.getField("Executor ID")),
+        "t_min": F.array_min(stamps),
+        "t_max": F.array_max(stamps),
+    }
+
+
 class EventLog:
     """Typed views of one set of landed event-log lines.
 
-    Built from raw lines (``from_lines``) or from the classified events a
-    previous ingest wrote (``from_events``). Every method returns a lazy frame
-    keyed by ``app_id, attempt_id`` plus the position ``file_index, line_no``.
+    Built from raw lines (``from_lines``), or from the tables a previous
+    ingest wrote (``from_ingested``), in which case nothing is parsed again:
+    each family is read from its own partition and struct column. Every
+    method returns a lazy frame keyed by ``app_id, attempt_id`` plus the
+    position ``file_index, line_no``.
     """
 
-    def __init__(self, classified: DataFrame):
+    def __init__(self, classified: DataFrame, ingested: DataFrame | None = None):
         self.classified = classified
+        self.ingested = ingested
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "EventLog":
         return cls(classify(lines))
 
+    @classmethod
+    def from_ingested(cls, spark, root: str) -> "EventLog":
+        """Views over ``root/events`` as written by the batch or streaming ingest.
+
+        A line landed more than once keeps its latest landing, as in the
+        raw-line views.
+        """
+        ev = spark.read.parquet(f"{root}/events")
+        latest = F.max("ingested_at").over(Window.partitionBy("log_path", "line_no"))
+        ev = ev.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")) \
+            .drop("_latest").dropDuplicates(["log_path", "line_no"])
+        classified = ev.select(
+            *KEYS, "ingested_at", F.col("bad_line").alias("line"),
+            F.when(F.col("family") != "_bad", F.col("event")).alias("event_full"),
+            F.when(F.col("family") != "_bad", F.col("event")).alias("event"),
+            *[F.col(c) for c in SUMMARY_COLUMNS])
+        return cls(classified, ev)
+
+    def summary_facts(self) -> DataFrame:
+        """Per event line: app, attempt, event and the columns of ``summary_columns``."""
+        ev = self.events()
+        if self.ingested is not None:
+            return ev.select("app_id", "attempt_id", "event", *SUMMARY_COLUMNS)
+        facts = summary_columns(F.col("line"), F.col("event"))
+        return ev.select("app_id", "attempt_id", "event",
+                         *[facts[c].alias(c) for c in SUMMARY_COLUMNS])
+
     def events(self) -> DataFrame:
         return self.classified.where(F.col("event_full").isNotNull())
 
@@ -208,6 +276,9 @@ class EventLog:
         ``classify`` calls an event: one JSON object with a text ``Event``.
         """
         names, schema = FAMILIES[name]
+        if self.ingested is not None:
+            ing = self.ingested.where(F.col("family") == name)
+            return ing.select(*KEYS, "event", F.col(name).alias("e"))
         hint = None
         for n in names:
             c = F.col("line").contains(n)

@@ -99,3 +99,21 @@ def test_executor_utilization_is_busy_over_capacity(spark, sf001):
     assert (m.utilization[ok] >= 0).all()
     expect = m.busy_ms[ok] / (m.alive_ms[ok] * m.total_cores[ok])
     assert ((m.utilization[ok] - expect).abs() < 1e-9).all()
+
+
+@pytest.mark.parametrize("name", ["history_jobs", "history_stages", "history_stage_attempts",
+                                  "history_executors", "history_app_summary", "history_events",
+                                  "history_cached_rdds", "history_sql_metrics",
+                                  "history_environment", "event_log_bad_lines"])
+def test_views_from_ingested_tables_equal_raw(spark, sf001, tmp_path_factory, name):
+    from pinlake.operators import history as h
+    root = str(tmp_path_factory.mktemp("ingest"))
+    H.event_log_ingest(spark, sf001, root=root)
+    fn = {"history_jobs": h.jobs, "history_stages": h.stages,
+          "history_stage_attempts": h.stage_attempts, "history_executors": h.executors,
+          "history_app_summary": h.app_summary, "history_events": h.events_per_type,
+          "history_cached_rdds": h.cached_rdds, "history_sql_metrics": h.sql_metrics,
+          "history_environment": h.environment, "event_log_bad_lines": h.bad_lines}[name]
+    raw = fn(H.event_log(spark, sf001))
+    ing = fn(H.ingested_event_log(spark, root))
+    assert rows_of(ing.toPandas(), ing.columns) == rows_of(raw.toPandas(), raw.columns)
