@@ -117,3 +117,18 @@ def test_views_from_ingested_tables_equal_raw(spark, sf001, tmp_path_factory, na
     raw = fn(H.event_log(spark, sf001))
     ing = fn(H.ingested_event_log(spark, root))
     assert rows_of(ing.toPandas(), ing.columns) == rows_of(raw.toPandas(), raw.columns)
+
+
+def test_application_filters_and_task_page_offset(spark, sf001):
+    from pinlake.operators import history as h
+    log = H.event_log(spark, sf001)
+    apps = h.applications(log)
+    running = h.filter_applications(apps, status="running").collect()
+    assert running and all(r["status"] == "running" for r in running)
+    newest = h.filter_applications(apps, limit=1).collect()
+    assert len(newest) == 1 and newest[0]["start_time"] == max(r["start_time"] for r in apps.collect())
+    first = h.task_page(log, offset=0, length=5).toPandas()
+    second = h.task_page(log, offset=5, length=5).toPandas()
+    assert first["rank"].between(1, 5).all() and second["rank"].between(6, 10).all()
+    keys = ["app_id", "stage_id", "stage_attempt_id", "task_id"]
+    assert first.merge(second, on=keys).empty
