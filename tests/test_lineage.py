@@ -134,3 +134,20 @@ def test_approximate_durations_within_rank_error(spark, sf001):
             target = max(1, -(-round(q * n * 1e6) // 1_000_000))
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - got[t][col]) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_dependency_walks_with_a_cycle(spark):
+    # Made-up runs: a -> b -> c -> a forms a cycle, d reads c; one failed run is ignored.
+    rows = [run("r1", transform="t1", inputs=[("a", None)], out="b"),
+            run("r2", transform="t2", inputs=[("b", "1")], out="c", minute=1),
+            run("r3", transform="t3", inputs=[("c", None)], out="a", minute=2),
+            run("r4", transform="t4", inputs=[("c", None)], out="d", minute=3),
+            run("r5", transform="t5", inputs=[("d", None)], out="e", minute=4, status="failed")]
+    runs = frame(spark, rows)
+    up = {(r["table_name"], r["upstream_table"]): r["distance"]
+          for r in dependencies.table_upstream_closure(runs).collect()}
+    assert up[("b", "a")] == 1 and up[("c", "a")] == 2 and up[("a", "a")] == 3
+    assert up[("d", "b")] == 2 and ("e", "d") not in up
+    down = {r["table_name"]: (r["distance"], r["transforms"])
+            for r in dependencies.table_downstream_impact(runs, "a").collect()}
+    assert down == {"b": (1, ["t1"]), "c": (2, ["t2"]), "a": (3, ["t3"]), "d": (3, ["t4"])}
