@@ -160,7 +160,8 @@ def encode(
         return pa.ListArray.from_arrays(pa.array(offsets), ids, mask=texts.is_null())
 
     variant = F.pmod(F.xxhash64(named(docs, key).cast("string"), F.lit(seed)), F.lit(variants)).cast("int")
-    return docs.withColumn(into, cut(named(docs, text).cast("string"), variant))
+    # Declared so, Spark runs it once even if several columns build on its result.
+    return docs.withColumn(into, cut.asNondeterministic()(named(docs, text).cast("string"), variant))
 
 
 @lru_cache(maxsize=2)
