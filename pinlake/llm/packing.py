@@ -68,30 +68,30 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text", capacit
     32-bit ids). A null text is an empty one: a single id 0.
     """
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<struct<start:long,tokens:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         if not _tokens:
             _tokens[0] = WordTokens(vocabulary)
         known, end = _tokens[0], np.uint32(END_OF_TEXT).tobytes()
-        pieces, offsets = [], [0]
+        starts, pieces, offsets = [], [], [0]
         for value in texts:
             ids = known.encode(value.as_py() or "") + end
             first = (len(ids) - 1) % (4 * capacity) + 1
-            pieces.append(ids[:first])
-            pieces += [ids[i : i + 4 * capacity] for i in range(first, len(ids), 4 * capacity)]
+            cuts = [0, *range(first, len(ids) + 1, 4 * capacity)]
+            starts += [a // 4 for a in cuts[:-1]]
+            pieces += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
             offsets.append(len(pieces))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.binary()))
+        rows = pa.StructArray.from_arrays(
+            [pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())], ["start", "tokens"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
     made = {text.lower(), "piece", "start", "length", "tokens"}
-    kept = [c for c in docs.columns if c.lower() not in made]
-    pieces = free_name(docs, "pieces")
-    whole = docs.withColumn(pieces, cut(named(docs, text).cast("string")))
-    first = (F.octet_length(F.get(pieces, F.lit(0))) / 4).cast("long").alias("start")
-    rows = whole.select(*(named(docs, c) for c in kept), first, F.posexplode(pieces).alias("piece", "tokens"))
-    start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(F.col("start") + (F.col("piece") - 1) * capacity)
+    kept = [named(docs, c) for c in docs.columns if c.lower() not in made]
+    found = free_name(docs, "found")
+    rows = docs.select(*kept, F.posexplode(cut(named(docs, text).cast("string"))).alias("piece", found))
     return rows.select(
-        *(named(docs, c) for c in kept), "piece", start.cast("long").alias("start"),
-        (F.octet_length("tokens") / 4).cast("long").alias("length"), "tokens")
+        *kept, "piece", f"{found}.start", (F.octet_length(f"{found}.tokens") / 4).cast("long").alias("length"),
+        f"{found}.tokens")
 
 
 def plan(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
