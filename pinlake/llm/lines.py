@@ -12,7 +12,9 @@ grouping and the join that decide run on the chunk's text itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinlake.llm.columns import free_name, named
@@ -21,22 +23,34 @@ from pinlake.session import work_dir
 LINES_PER_CHUNK = 4
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it.
+
+    As a column of its own, the value could be copied into each use, and inside
+    a function over an array that means once per element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def with_chunks(docs: DataFrame, text: str, into: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Add the chunks of each text, as an array of arrays of lines; null for a null text."""
-    lines, hashes, starts = (free_name(docs, x) for x in ("lines", "line_hashes", "chunk_starts"))
-
-    def opens(_, i):
-        before = F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-        return F.when((i == 0) | (F.pmod(before, F.lit(lines_per_chunk)) == 0), i)
-
-    return (
-        docs.withColumn(lines, F.split(named(docs, text).cast("string"), "\n", -1))
-        .withColumn(hashes, F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn(starts, F.filter(F.transform(hashes, opens), lambda i: i.isNotNull()))
-        .withColumn(into, F.transform(starts, lambda i, k: F.slice(
-            lines, i + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - i)))
-        .drop(lines, hashes, starts)
-    )
+
+    def starts(hashes: Column) -> Column:
+        def opens(_, i):
+            before = F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
+            return F.when((i == 0) | (F.pmod(before, F.lit(lines_per_chunk)) == 0), i)
+
+        return F.filter(F.transform(hashes, opens), lambda i: i.isNotNull())
+
+    def chunks(lines: Column) -> Column:
+        def between(starts: Column) -> Column:
+            return F.transform(starts, lambda i, k: F.slice(
+                lines, i + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - i))
+
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return _bound(_bound(hashes, starts), between)
+
+    return docs.withColumn(into, _bound(F.split(named(docs, text).cast("string"), "\n", -1), chunks))
 
 
 def remove_repeated_lines(
@@ -54,7 +68,7 @@ def remove_repeated_lines(
     doc = [named(docs, key).alias("key"), F.xxhash64(named(docs, text).cast("string")).alias("version")]
     chunks = (
         with_chunks(docs.select(*doc, named(docs, text).cast("string").alias("text")), "text", "chunks", lines_per_chunk)
-        .select("key", "version", F.posexplode("chunks").alias("place", "lines"))
+        .select("key", "version", F.posexplode_outer("chunks").alias("place", "lines"))
         .filter(F.size(F.filter("lines", lambda line: F.length(F.trim(line)) > 0)) > 1)
         .withColumn("hash", F.xxhash64("lines"))
     )

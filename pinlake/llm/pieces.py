@@ -14,7 +14,7 @@ import heapq
 import re
 import struct
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +29,12 @@ SPACE = "▁"
 #: Spaces lead the word they belong to; only runs at the end of a text stand alone.
 _SEGMENT = re.compile(" *[^ ]+| +")
 _KNOWN_SEGMENTS = 300_000
+_TEXTS_AT_ONCE = 1000
 
 
-_NOISE = np.random.default_rng(77).integers(0, 2**32, 1 << 16).tolist()
+_NOISE_ARRAY = np.random.default_rng(77).integers(0, 2**32, 1 << 16)
+_NOISE = _NOISE_ARRAY.tolist()
+_SHORT = 64  # characters of a segment that is merged together with others
 
 
 class PieceModel:
@@ -57,6 +60,12 @@ class PieceModel:
             for piece, i in plain.items() for k in range(1, len(piece))
             if piece[:k] in plain and piece[k:] in plain
         }
+        pairs = sorted(self.merges)
+        self.merge_pairs = np.array(pairs, np.int64)
+        self.merge_places, self.merge_ids = np.array([self.merges[p] for p in pairs], np.int64).T.copy()
+        self.id_of_point = np.full(0x110000, -1, np.int32)
+        for char, i in self.id_of.items():
+            self.id_of_point[ord(char)] = i
 
     def segment(self, text: str, dropout: float, key: int) -> list[int]:
         """Ids of one segment, by an agenda of merges: best score first, then leftmost."""
@@ -102,11 +111,68 @@ class PieceModel:
             i = right[i]
         return out
 
+    def segment_many(self, texts: list[str], dropout: float, key: int) -> Iterator[bytes]:
+        """What ``segment`` gives for each of some short texts, as packed 32-bit ids.
+
+        All texts are merged at once: each round carries out the best merge of every text.
+        """
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        row = np.repeat(np.arange(len(texts)), size)
+        column = np.arange(len(points)) - np.repeat(np.cumsum(size) - size, size)
+        ids = np.full((len(texts), int(size.max()) + 1), -1, np.int64)
+        ids[row, column] = self.id_of_point[points]
+        base = np.array([zlib.crc32(t.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF) for t in texts])
+        at = np.tile(np.arange(ids.shape[1]), (len(texts), 1))
+        none, limit = np.int64(1 << 60), int(dropout * 2**32)
+
+        def candidates(left, right, left_at, right_at, base):
+            pair = left << 20 | right
+            found = np.minimum(np.searchsorted(self.merge_pairs, pair), len(self.merge_pairs) - 1)
+            merged = self.merge_ids[found]
+            noise = _NOISE_ARRAY[(base + 7919 * left_at + 104729 * right_at + merged) & 0xFFFF]
+            known = (self.merge_pairs[found] == pair) & (noise >= limit)
+            return np.where(known, self.merge_places[found] << 20 | merged, none)
+
+        agenda = candidates(ids[:, :-1], ids[:, 1:], at[:, :-1], at[:, 1:], base[:, None])
+        done, rows, places = ids.copy(), np.arange(len(texts)), np.arange(ids.shape[1])
+        while len(rows):
+            i = agenda.argmin(1)
+            best = agenda[np.arange(len(rows)), i]
+            more = best != none
+            done[rows[~more]] = ids[~more]
+            ids, at, agenda, rows, base, i, best = (x[more] for x in (ids, at, agenda, rows, base, i, best))
+            if not len(rows):
+                break
+            every = np.arange(len(rows))
+            ids[every, i] = best & 0xFFFFF
+            # Take out the right one of the two pieces, and the slot of their pair.
+            move = np.minimum(places + (places > i[:, None]), len(places) - 1)
+            ids, at = np.take_along_axis(ids, move, 1), np.take_along_axis(at, move, 1)
+            ids[:, -1] = -1
+            move = np.minimum(places[:-1] + (places[:-1] >= i[:, None]), len(places) - 2)
+            agenda = np.take_along_axis(agenda, move, 1)
+            agenda[:, -1] = none
+            for k in (np.maximum(i - 1, 0), np.minimum(i, len(places) - 2)):
+                agenda[every, k] = candidates(ids[every, k], ids[every, k + 1], at[every, k], at[every, k + 1], base)
+        kept = done >= 0
+        packed, ends = done[kept].astype("<i4").tobytes(), np.cumsum(kept.sum(1) * 4).tolist()
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; the space that encoding put in front is taken off."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def _segments(text: str | None) -> list[str]:
+    """A text cut where no piece can cross, the space in front included; none for an empty text."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or text[-1] == " ":
+        return _SEGMENT.findall(" " + text)
+    return [" " + s for s in text.split(" ")]
+
+
 class _Segments(dict):
     """Segment text to its ids as packed 32-bit numbers, worked out on first use."""
 
@@ -116,10 +182,19 @@ class _Segments(dict):
     def __missing__(self, text: str) -> bytes:
         ids = self.model.segment(text, self.dropout, self.key)
         packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(text) < 40:
+        if len(text) <= _SHORT:
             self[text] = packed
         return packed
 
+    def learn(self, texts: Iterable[str]) -> None:
+        """Work out the short texts that are new, all at once; those with odd characters wait."""
+        have = self.model.id_of.keys()
+        new = [t for t in texts if t not in self and 0 < len(t) <= _SHORT and have >= set(t)]
+        new.sort(key=len)  # texts merged together take the room of the longest
+        for i in range(0, len(new), 2_000):
+            part = new[i : i + 2_000]
+            self.update(zip(part, self.model.segment_many(part, self.dropout, self.key)))
+
 
 def read_model(path: str) -> bytes:
     """A model file of this machine, to be sent to the tasks (half a megabyte or so)."""
@@ -142,19 +217,17 @@ def encode(
     def cut(texts: pa.Array, variant: pa.Array) -> pa.Array:
         state = _model_state(model, dropout, seed, variants)
         packed, sizes = [], []
-        for value, v in zip(texts, variant.to_pylist()):
-            value, known = value.as_py(), state[v]
-            if not value:
-                sizes.append(0)
-                continue
-            if "  " in value or value[0] == " " or value[-1] == " ":
-                segments = _SEGMENT.findall(" " + value)
-            else:
-                segments = [" " + s for s in value.split(" ")]
-            ids = b"".join(map(known.__getitem__, segments))
-            packed.append(ids), sizes.append(len(ids) // 4)
-            if len(known) > _KNOWN_SEGMENTS // variants:
-                known.clear()
+        chosen = variant.to_pylist()
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = range(first, min(first + _TEXTS_AT_ONCE, len(texts)))
+            segments = [_segments(texts[i].as_py()) for i in some]
+            for v, known in enumerate(state):
+                if len(known) > _KNOWN_SEGMENTS // variants:
+                    known.clear()
+                known.learn(set().union(*(s for i, s in zip(some, segments) if chosen[i] == v)))
+            for i, own in zip(some, segments):
+                packed.append(b"".join(map(state[chosen[i]].__getitem__, own)))
+                sizes.append(len(packed[-1]) // 4)
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), ids, mask=texts.is_null())
@@ -187,8 +260,9 @@ def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "t
     @F.arrow_udf("string")
     def join(ids: pa.Array) -> pa.Array:
         pieces = _pieces(model)
-        return pa.array(
-            [None if x is None else pieces.decode(x) for x in (value.as_py() for value in ids)], pa.string())
+        numbers, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+        texts = [pieces.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return docs.withColumn(into, join(named(docs, ids)))
 

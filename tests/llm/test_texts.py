@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,11 @@ def test_pieces_without_dropout_equal_the_library(spark, model):
     plain = sentencepiece.SentencePieceProcessor(model_proto=model)
     got = by_id(pieces.encode(documents(spark, texts), model, "doc_id", dropout=0.0), "piece_ids")
     assert got == {i: (plain.encode(t),) for i, t in enumerate(texts)}
+
+
+def test_segments_merged_together_equal_single_ones(model):
+    rng, cutter = random.Random(7), pieces.PieceModel(model)
+    texts = [" " + sentence(rng, 2).replace(" ", "") for _ in range(300)] + [" ", " a", "   "]
+    for dropout in (0.0, 0.1, 0.5):
+        together = [np.frombuffer(x, np.int32).tolist() for x in cutter.segment_many(texts, dropout, 99)]
+        assert together == [cutter.segment(t, dropout, 99) for t in texts]
