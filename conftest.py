@@ -10,6 +10,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+# Python workers import the library from here, whatever the working folder is.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.abspath(__file__)), os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="pinlake-test-ckpt-")

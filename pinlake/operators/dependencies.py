@@ -32,14 +32,14 @@ def table_edges(runs: DataFrame) -> DataFrame:
     )
 
 
-def table_upstream_closure(runs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def table_upstream_closure(runs: DataFrame) -> DataFrame:
     """Every (table, upstream table) pair reachable, with the fewest steps."""
     edges = cut_lineage(table_edges(runs).select("table_name", "upstream_table").distinct())
     step = small_side(edges.select(F.col("table_name").alias("via"),
                                    F.col("upstream_table").alias("next")))
     known = edges.withColumn("distance", F.lit(1))
     frontier = known
-    for _ in range(max_rounds):
+    while True:  # until a round reaches nothing new
         nxt = (
             frontier.join(step, frontier.upstream_table == step.via)
             .select("table_name", F.col("next").alias("upstream_table"),
@@ -67,8 +67,7 @@ c(table_name, upstream_table, distance) AS (
 SELECT table_name, upstream_table, CAST(min(distance) AS INT) AS distance FROM c GROUP BY ALL"""
 
 
-def table_downstream_impact(runs: DataFrame, source_table: str,
-                            max_rounds: int = 10_000) -> DataFrame:
+def table_downstream_impact(runs: DataFrame, source_table: str) -> DataFrame:
     """Tables reachable forward from ``source_table``, their distance and writing transforms."""
     edges = cut_lineage(table_edges(runs))
     step = small_side(edges.select(F.col("upstream_table").alias("via"),
@@ -76,7 +75,7 @@ def table_downstream_impact(runs: DataFrame, source_table: str,
     spark = runs.sparkSession
     frontier = spark.createDataFrame([(source_table, 0)], "table_name string, distance int")
     reached = None
-    for _ in range(max_rounds):
+    while True:  # until a round reaches nothing new
         nxt = (
             frontier.join(step, frontier.table_name == step.via)
             .select(F.col("next").alias("table_name"), (F.col("distance") + 1).alias("distance"))
@@ -131,7 +130,7 @@ FROM d"""
 TABLE_DOWNSTREAM_IMPACT_SQL = table_downstream_impact_sql("datalake.core.events_raw")
 
 
-def rerun_chain_roots(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def rerun_chain_roots(runs: DataFrame) -> DataFrame:
     """Original run, depth and breakage of every run's rerun chain.
 
     Pointer jumping: every run points at its furthest known ancestor and
@@ -153,7 +152,7 @@ def rerun_chain_roots(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.coalesce("parent", "run_id").alias("anc"),
         F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("long").alias("dist"),
     ))
-    for _ in range(max_rounds):
+    while True:  # distances double, so this ends even in a cycle
         look = state.select(F.col("run_id").alias("a_id"), F.col("anc").alias("a_anc"),
                             F.col("dist").alias("a_dist"))
         moved = state.join(look, state.anc == look.a_id).select(

@@ -16,14 +16,14 @@ from pinlake.streaming import lineage_stream
 T0 = dt.datetime(2026, 9, 1, 12, 0, 0)
 
 
-def run(run_id, transform="agg_daily", status="succeeded", inputs=(), out="lakehouse.analytics.out",
-        snap="555", url="sc://spark.example:15002", rerun_of=None, minute=0, kind="sql", error=None):
+def run(run_id, transform="fold_clicks", status="succeeded", inputs=(), out="shop.marts.clicks_by_page",
+        snap="90210", url="sc://cluster-a.example:7077", rerun_of=None, minute=0, kind="sql", error=None):
     # Made-up ledger records for the test.
     at = T0 + dt.timedelta(minutes=minute)
     return {"run_id": run_id, "transform": transform, "kind": kind, "status": status, "error": error,
             "inputs": [{"table": t, "as_of_version": v} for t, v in inputs], "output_table": out,
             "output_mode": "append", "output_snapshot_id": snap if status == "succeeded" else None,
-            "row_count": 3 if status == "succeeded" else None, "submitted_at": at,
+            "row_count": 17 if status == "succeeded" else None, "submitted_at": at,
             "completed_at": at + dt.timedelta(seconds=30), "rerun_of": rerun_of, "remote_url": url,
             "body": "SELECT 1", "recorded_at": at + dt.timedelta(seconds=31)}
 
@@ -33,18 +33,18 @@ def frame(spark, rows):
 
 
 def test_one_run_makes_six_nodes_and_five_edges(spark):
-    runs = frame(spark, [run("run-1", inputs=[("lakehouse.raw.src", "111")])])
+    runs = frame(spark, [run("run-1", inputs=[("shop.landing.clicks", "90107")])])
     nodes = lineage.latest_nodes(lineage.graph_nodes(runs))
     edges = lineage.all_edges(runs)
     assert nodes.count() == 6 and edges.count() == 5
     ids = {r["node_id"] for r in nodes.collect()}
-    assert "spark:DatasetVersion:lakehouse.analytics.out.555" in ids
-    assert "spark:SparkApplication:spark.example:15002" in ids
+    assert "spark:DatasetVersion:shop.marts.clicks_by_page.90210" in ids
+    assert "spark:SparkApplication:cluster-a.example:7077" in ids
     assert {r["relationship"] for r in edges.collect()} == set(lineage.EDGE_TYPES)
 
 
 def test_unpinned_run_without_output_has_no_version_edges(spark):
-    runs = frame(spark, [run("run-2", inputs=[("lakehouse.raw.src", None), ("lakehouse.raw.b", "")],
+    runs = frame(spark, [run("run-2", inputs=[("shop.landing.clicks", None), ("shop.landing.pages", "")],
                              snap=None, status="failed", error="boom")])
     assert lineage.latest_nodes(lineage.graph_nodes(runs)).count() == 4
     assert lineage.all_edges(runs).count() == 3
