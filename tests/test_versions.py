@@ -37,6 +37,23 @@ def test_pinned_read_never_changes_after_commits(store):
     assert o["snapshot_id"] > c["snapshot_id"]
 
 
+def test_old_pins_keep_rows_and_columns_after_an_overwrite_with_others(store):
+    added = store.write(store.read(T).drop("table_name", "snapshot_id").limit(2), T, "append")
+    pins = [str(r["snapshot_id"]) for r in
+            store.snapshots().where(F.col("table_name") == T).orderBy("snapshot_id").collect()]
+    pins = [pins[0], pins[-2], str(added["snapshot_id"])]
+    before = [(store.read(T, p).columns, _rows(store.read(T, p))) for p in pins]
+    new = store.write(store.spark.range(4).select(F.col("id").alias("only")), T, "overwrite")
+    more = store.write(store.spark.range(3).select(F.col("id").alias("only")), T, "append")
+    reopened = VersionedStore(store.spark, store.base_snapshots, store.base_rows, store.root)
+    for s in (store, reopened):
+        assert [(s.read(T, p).columns, _rows(s.read(T, p))) for p in pins] == before
+        assert s.read(T, str(new["snapshot_id"])).count() == 4
+        assert s.read(T).count() == 7 and s.read(T).columns[-1] == "only"
+        assert s.schema_of(T) == [("only", "bigint")]
+    assert more["rows_written"] == 3
+
+
 def test_unknown_or_bad_pins_raise(store):
     with pytest.raises(PinlakeError) as e:
         store.read(T, "1")
