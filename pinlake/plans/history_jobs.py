@@ -144,7 +144,7 @@ def history_task_stream_windows(spark: SparkSession, data_dir: str,
     from pinlake.streaming import eventlog_stream
     root = root or work_dir(spark, "task-windows")
     return eventlog_stream.task_windows(
-        spark, table_path(data_dir, "event_log_lines"), f"{root}/result", f"{root}/checkpoint")
+        spark, table_path(data_dir, "event_log_lines"), f"{root}/task-ends", f"{root}/checkpoint")
 
 
 def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

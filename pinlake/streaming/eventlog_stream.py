@@ -5,11 +5,10 @@ ingest and appends it; rows already stored for the same line and landing
 are filtered out first, so a replayed batch or a re-landed file adds
 nothing, and readers keep the latest landing per line.
 
-``task_windows`` is a stateful aggregation: duplicates are dropped within a
-watermark on landing time, TaskEnd events are counted per application and
-UTC hour of their finish, and the complete result is rewritten after every
-batch. The checkpoint holds both states, so a restart neither loses nor
-double counts.
+``task_windows`` keeps one small row per TaskEnd line of every batch and
+counts them per application and UTC hour of their finish when read, each line
+once. However late a file lands, or lands again, the counts equal those of a
+batch run; a batch replayed after a restart only adds rows that are known.
 """
 
 from __future__ import annotations
@@ -67,49 +66,42 @@ def incremental_ingest(spark: SparkSession, lines_path: str, root: str, checkpoi
     return batch_ingest.event_rows(spark, root)
 
 
-def task_window_counts(lines: DataFrame, dedupe_delay: str = "30 days") -> DataFrame:
-    """Streaming (or batch) aggregate of TaskEnd events per application and finish hour."""
-    if lines.isStreaming:
-        deduped = lines.withWatermark("ingested_at", dedupe_delay).dropDuplicatesWithinWatermark(
-            ["log_path", "line_no"])
-    else:
-        deduped = lines.dropDuplicates(["log_path", "line_no"])
-    ev = deduped.where(F.col("line").contains("SparkListenerTaskEnd")).withColumn(
+def task_ends(lines: DataFrame) -> DataFrame:
+    """One row per TaskEnd line: where it stands, its application, finish, failure and run time."""
+    ev = lines.where(F.col("line").contains("SparkListenerTaskEnd")).withColumn(
         "event_full", event_name(F.col("line"))).where(
         F.regexp_replace("event_full", r"^.*\.", "") == "SparkListenerTaskEnd")
     schema = ("`Task Info` STRUCT<`Finish Time`: BIGINT, `Failed`: BOOLEAN, `Killed`: BOOLEAN>, "
               "`Task Metrics` STRUCT<`Executor Run Time`: BIGINT>")
-    t = ev.select(path_columns(F.col("log_path"))[0], F.from_json("line", schema).alias("e"))
+    t = ev.select("log_path", "line_no", path_columns(F.col("log_path"))[0],
+                  F.from_json("line", schema).alias("e"))
     failed = (F.coalesce(F.col("e.`Task Info`.`Failed`"), F.lit(False))
               & ~F.coalesce(F.col("e.`Task Info`.`Killed`"), F.lit(False)))
-    t = t.select("app_id", F.timestamp_millis("e.`Task Info`.`Finish Time`").alias("finished"),
-                 failed.alias("failed"),
-                 F.coalesce(F.col("e.`Task Metrics`.`Executor Run Time`"), F.lit(0)).alias("rt"))
-    return t.groupBy("app_id", F.window("finished", "1 hour").alias("w")).agg(
-        F.count("*").alias("tasks"), F.count_if("failed").alias("failed_tasks"),
-        F.sum("rt").cast("long").alias("executor_run_time_ms"))
+    return t.select(
+        "log_path", "line_no", "app_id", F.timestamp_millis("e.`Task Info`.`Finish Time`").alias("finished"),
+        failed.alias("failed"), F.coalesce(F.col("e.`Task Metrics`.`Executor Run Time`"), F.lit(0)).alias("rt"))
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    return df.select("app_id", F.col("w.start").alias("window_start"), "tasks", "failed_tasks",
-                     "executor_run_time_ms")
+def hourly_tasks(ends: DataFrame) -> DataFrame:
+    """Tasks, failures and run time per application and finish hour; repeated lines count once."""
+    return ends.dropDuplicates(["log_path", "line_no"]).groupBy(
+        "app_id", F.window("finished", "1 hour").alias("w")).agg(
+        F.count("*").alias("tasks"), F.count_if("failed").alias("failed_tasks"),
+        F.sum("rt").cast("long").alias("executor_run_time_ms")).select(
+        "app_id", F.col("w.start").alias("window_start"), "tasks", "failed_tasks", "executor_run_time_ms")
 
 
-def task_windows(spark: SparkSession, lines_path: str, out_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, dedupe_delay: str = "30 days") -> DataFrame:
-    """Run the windowed task counts over all landed files, then return the result table."""
+def task_windows(spark: SparkSession, lines_path: str, ends_path: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store the task ends of all newly landed files under ``ends_path``, then count all stored ones."""
     stream = read_landing(spark, lines_path, max_files_per_trigger)
-    agg = task_window_counts(stream, dedupe_delay)
-
-    def publish(df, _id):
-        _finish(df).write.mode("overwrite").parquet(out_path)
-
-    q = (agg.writeStream.outputMode("complete").foreachBatch(publish)
+    q = (stream.writeStream
+         .foreachBatch(lambda batch, _id: task_ends(batch).write.mode("append").parquet(ends_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out_path)
+    return hourly_tasks(spark.read.parquet(ends_path))
 
 
 def task_windows_batch(lines: DataFrame) -> DataFrame:
-    """The same aggregate in batch, over de-duplicated lines."""
-    return _finish(task_window_counts(lines))
+    """The same counts in batch."""
+    return hourly_tasks(task_ends(lines))

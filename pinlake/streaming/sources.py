@@ -23,7 +23,8 @@ def stream_path(path: str) -> str:
 def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landing path, oldest file first, with the batch schema."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    # By default the source skips files a week older than the newest one; late files count here.
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(path))

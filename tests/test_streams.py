@@ -1,6 +1,7 @@
 """Event-log streams: restarts and replays end where the batch jobs end."""
 
 import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pinlake.sources.tables import load
 from pinlake.streaming import eventlog_stream
 from tests.oracle import rows_of
 
+COUNTS = ["app_id", "window_start", "tasks", "failed_tasks", "executor_run_time_ms"]
+
 
 def _land(spark, lines, folder, parts):
     """Split the landed lines into files in landing-time order, one folder per part."""
@@ -64,3 +67,29 @@ def test_task_windows_restart_counts_once(spark, sf001, tmp_path):
         got = eventlog_stream.task_windows(spark, landing, out, ck)
     want = eventlog_stream.task_windows_batch(lines)
     assert rows_of(got.toPandas(), got.columns) == rows_of(want.toPandas(), want.columns)
+
+
+def test_task_windows_count_late_and_repeated_files_once(spark, sf0001, tmp_path):
+    """Landing times and file times are set far apart for the test."""
+    lines = load(spark, sf0001, "event_log_lines")
+    first, late = _land(spark, lines, str(tmp_path / "parts"), 2)
+    landing, out, ck = (str(tmp_path / d) for d in ("landing", "out", "ck"))
+    os.makedirs(landing)
+
+    def land(rows, name, file_days_ago=0):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        made = next(f for f in os.listdir(tmp_path / name) if f.endswith(".parquet"))
+        at = time.time() - file_days_ago * 86_400
+        os.utime(tmp_path / name / made, (at, at))
+        os.link(tmp_path / name / made, os.path.join(landing, f"{name}.parquet"))
+        return rows_of(eventlog_stream.task_windows(spark, landing, out, ck).toPandas(), COUNTS)
+
+    def want(rows):
+        return rows_of(eventlog_stream.task_windows_batch(rows).toPandas(), COUNTS)
+
+    one, two = spark.read.parquet(first), spark.read.parquet(late)
+    assert land(one, "first") == want(one)
+    again = one.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 60 DAYS"))
+    assert land(again, "again") == want(one)
+    old = two.withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 400 DAYS"))
+    assert land(old, "old", file_days_ago=90) == want(lines)
