@@ -27,7 +27,8 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 150_000
+_STRETCH = 1 << 16
 
 
 class WordTokens(dict):
@@ -53,6 +54,13 @@ class WordTokens(dict):
             return np.array(self.encoder.encode_ordinary(text), np.uint32).tobytes()
         if len(self) > _KNOWN_WORDS:
             self.clear()
+        out, at = [], 0
+        while (cut := text.find(" ", at + _STRETCH)) >= 0:  # a long text is never split into words as a whole
+            out.append(self._words(text[at:cut]))
+            at = cut
+        return b"".join([*out, self._words(text[at:])])
+
+    def _words(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
 
@@ -60,6 +68,25 @@ class WordTokens(dict):
 _tokens: dict[int, WordTokens] = {}
 
 
+def cut_texts(texts: pa.Array, known: WordTokens, capacity: int) -> pa.Array:
+    """Lists of (start, tokens) for a column of texts; the ids of all texts share one buffer."""
+    end = np.uint32(END_OF_TEXT).tobytes()
+    starts, bounds, offsets, ids = [], [0], [0], bytearray()
+    for value in texts:
+        before = len(ids)
+        ids += known.encode(value.as_py() or "")
+        ids += end
+        first = (len(ids) - before - 1) % (4 * capacity) + 1
+        ends = range(before + first, len(ids) + 1, 4 * capacity)
+        starts += [0, *((e - before) // 4 for e in ends[:-1])]
+        bounds += ends
+        offsets.append(len(starts))
+    tokens = pa.Array.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer(np.array(bounds, np.int32)), pa.py_buffer(ids)])
+    rows = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), tokens], ["start", "tokens"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
+
+
 def token_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Tokenize each text, end it with id 0, and cut it into pieces of at most ``capacity``.
 
@@ -72,18 +99,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text", capacit
     def cut(texts: pa.Array) -> pa.Array:
         if not _tokens:
             _tokens[0] = WordTokens(vocabulary)
-        known, end = _tokens[0], np.uint32(END_OF_TEXT).tobytes()
-        starts, pieces, offsets = [], [], [0]
-        for value in texts:
-            ids = known.encode(value.as_py() or "") + end
-            first = (len(ids) - 1) % (4 * capacity) + 1
-            cuts = [0, *range(first, len(ids) + 1, 4 * capacity)]
-            starts += [a // 4 for a in cuts[:-1]]
-            pieces += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-            offsets.append(len(pieces))
-        rows = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())], ["start", "tokens"])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
+        return cut_texts(texts, _tokens[0], capacity)
 
     made = {text.lower(), "piece", "start", "length", "tokens"}
     kept = [named(docs, c) for c in docs.columns if c.lower() not in made]

@@ -216,6 +216,13 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(documents(spark, texts).limit(0), vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_long_texts_are_tokenized_in_stretches_without_a_trace():
+    known = packing.WordTokens(vocabulary("byte_bpe_50k.tiktoken"))
+    text = " ".join(f"word{i % 700}\nné{i % 11}" for i in range(20_000))
+    assert len(text) > 3 * packing._STRETCH
+    assert np.frombuffer(known.encode(text), np.uint32).tolist() == known.encoder.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_equals_best_fit_piece_by_piece(seed):
     rng = random.Random(seed)
