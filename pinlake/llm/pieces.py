@@ -178,8 +178,12 @@ class _Segments(dict):
 
     def __init__(self, model: PieceModel, dropout: float, key: int):
         self.model, self.dropout, self.key = model, dropout, key
+        # Nothing merges with a line break that is no piece: the words around it are looked up singly.
+        self.line_break = None if "\n" in model.id_of else struct.pack("<i", model.byte_ids[10])
 
     def __missing__(self, text: str) -> bytes:
+        if self.line_break and "\n" in text:
+            return self.line_break.join([self[part] for part in text.split("\n")])
         ids = self.model.segment(text, self.dropout, self.key)
         packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(text) <= _SHORT:
@@ -189,7 +193,11 @@ class _Segments(dict):
     def learn(self, texts: Iterable[str]) -> None:
         """Work out the short texts that are new, all at once; those with odd characters wait."""
         have = self.model.id_of.keys()
-        new = [t for t in texts if t not in self and 0 < len(t) <= _SHORT and have >= set(t)]
+        new = {t for t in texts if t not in self}
+        if self.line_break:
+            lines = {t for t in new if "\n" in t}
+            new = (new - lines).union(*(t.split("\n") for t in lines)) - self.keys()
+        new = [t for t in new if 0 < len(t) <= _SHORT and have >= set(t)]
         new.sort(key=len)  # texts merged together take the room of the longest
         for i in range(0, len(new), 2_000):
             part = new[i : i + 2_000]
