@@ -75,20 +75,27 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
                        "ingested_at")
 
 
+def json_objects(line: Column, schema: str) -> Column:
+    """The JSON objects of a line as an array; null if anything else stands between or after them.
+
+    The parser stops at the end of a value. Brackets around the line make it read all of it.
+    """
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>")
+
+
 def event_name(line: Column) -> Column:
     """The full Event name of a valid event line, else null.
 
     The line must parse as one JSON object (nothing before or after it) whose
     ``Event`` field is text.
     """
-    parsed = F.from_json(line, "Event STRING").getField("Event")
-    return F.when(shaped(line), parsed)
-
+    def name(objects: Column) -> Column:
+        event = F.get(objects, F.lit(0)).getField("Event")
+        return F.when((F.size(objects) == 1) & (F.schema_of_variant(event) == "STRING"),
+                      F.try_variant_get(event, "$", "string"))
 
-def shaped(line: Column) -> Column:
-    """Text that starts with '{', ends with '}' and has a text ``Event`` field."""
-    return (line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
-            & line.rlike(r"\"Event\"\s*:\s*\""))
+    # Inside the function the parsed line has a name, so it is parsed once.
+    return F.get(F.transform(F.array(json_objects(line, "`Event` VARIANT")), name), F.lit(0))
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -283,9 +290,10 @@ class EventLog:
         for n in names:
             c = F.col("line").contains(n)
             hint = c if hint is None else hint | c
-        d = self.lines_for_decode().where(hint & shaped(F.col("line")))
-        parsed = F.from_json("line", f"`Event` STRING, {schema}")
-        ev = d.select(*KEYS, F.inline(F.array(F.struct(parsed.alias("e")))))
+        d = self.lines_for_decode().where(hint)
+        parsed = json_objects(F.col("line"), f"`Event` STRING, {schema}")
+        ev = d.select(*KEYS, F.inline(F.array(F.struct(parsed.alias("objects")))))
+        ev = ev.where(F.size("objects") == 1).withColumn("e", F.get("objects", F.lit(0)))
         ev = ev.withColumn("event", short_event(F.col("e.Event")))
         return ev.where(F.col("event").isin(*names)).select(*KEYS, "event", "e")
 

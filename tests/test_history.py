@@ -5,8 +5,11 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from pinlake.plans import history_jobs as H
 from pinlake.streaming import eventlog_stream
+from pinlake.sources.eventlog import event_name
 from pinlake.sources.tables import load
 from tests import history_bruteforce as R
 from tests.oracle import rows_of
@@ -132,3 +135,15 @@ def test_application_filters_and_task_page_offset(spark, sf001):
     assert first["rank"].between(1, 5).all() and second["rank"].between(6, 10).all()
     keys = ["app_id", "stage_id", "stage_attempt_id", "task_id"]
     assert first.merge(second, on=keys).empty
+
+
+def test_an_event_line_is_one_whole_json_object(spark):
+    """Broken lines are made up for the test."""
+    lines = {
+        '{"Event":"A","x":{"Event":1}}': "A", ' {"Event":"A"} ': "A", '{"Event":"A","Event":"B"}': "B",
+        '{"Event":"A"}{"Event":"B"}': None, '{"Event":"A"},{"Event":"B"}': None, '{"Event":"A"} junk }': None,
+        '{"Event":1,"n":{"Event":"x"}}': None, '[{"Event":"A"}]': None, '{"Event":"A","b":': None,
+        '{"x":1}': None, '{"Event":null}': None, "": None,
+    }
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", event_name(F.col("line")))
+    assert {r[0]: r[1] for r in found.collect()} == lines
