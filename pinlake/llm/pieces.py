@@ -174,10 +174,15 @@ def _segments(text: str | None) -> list[str]:
 
 
 class _Segments(dict):
-    """Segment text to its ids as packed 32-bit numbers, worked out on first use."""
+    """Segment text to its ids as packed 32-bit numbers, worked out on first use.
 
-    def __init__(self, model: PieceModel, dropout: float, key: int):
-        self.model, self.dropout, self.key = model, dropout, key
+    When there are more than ``room``, they are set aside; those met again
+    before the next time come back, the others are forgotten.
+    """
+
+    def __init__(self, model: PieceModel, dropout: float, key: int, room: int):
+        self.model, self.dropout, self.key, self.room = model, dropout, key, room
+        self.aside: dict[str, bytes] = {}
         # Nothing merges with a line break that is no piece: the words around it are looked up singly.
         self.line_break = None if "\n" in model.id_of else struct.pack("<i", model.byte_ids[10])
 
@@ -192,12 +197,18 @@ class _Segments(dict):
 
     def learn(self, texts: Iterable[str]) -> None:
         """Work out the short texts that are new, all at once; those with odd characters wait."""
-        have = self.model.id_of.keys()
-        new = {t for t in texts if t not in self}
+        if len(self) > self.room:
+            self.aside = dict(self)
+            self.clear()
+        new = set(texts).difference(self)
         if self.line_break:
             lines = {t for t in new if "\n" in t}
-            new = (new - lines).union(*(t.split("\n") for t in lines)) - self.keys()
-        new = [t for t in new if 0 < len(t) <= _SHORT and have >= set(t)]
+            new = (new - lines).union(*(t.split("\n") for t in lines)).difference(self)
+        again = self.aside.keys() & new
+        self.update((t, self.aside[t]) for t in again)
+        new -= again
+        odd = set().union(*new).difference(self.model.id_of)
+        new = [t for t in new if 0 < len(t) <= _SHORT and odd.isdisjoint(t)]
         new.sort(key=len)  # texts merged together take the room of the longest
         for i in range(0, len(new), 2_000):
             part = new[i : i + 2_000]
@@ -230,8 +241,6 @@ def encode(
             some = range(first, min(first + _TEXTS_AT_ONCE, len(texts)))
             segments = [_segments(texts[i].as_py()) for i in some]
             for v, known in enumerate(state):
-                if len(known) > _KNOWN_SEGMENTS // variants:
-                    known.clear()
                 known.learn(set().union(*(s for i, s in zip(some, segments) if chosen[i] == v)))
             for i, own in zip(some, segments):
                 packed.append(b"".join(map(state[chosen[i]].__getitem__, own)))
@@ -258,7 +267,9 @@ def _model_state(model: bytes, dropout: float, seed: int, variants: int) -> list
     key = (zlib.crc32(model), len(model), dropout, seed, variants)
     if key not in _state:
         _state.clear()
-        _state[key] = [_Segments(_pieces(model), dropout, seed * 1_000_003 + v) for v in range(variants)]
+        _state[key] = [
+            _Segments(_pieces(model), dropout, seed * 1_000_003 + v, _KNOWN_SEGMENTS // variants)
+            for v in range(variants)]
     return _state[key]
 
 
