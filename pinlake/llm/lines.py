@@ -1,13 +1,16 @@
 """Removal of repeated runs of lines, with Spark expressions only.
 
-Each text is cut into chunks of lines where its own content says so: a chunk
-ends after a line if a hash over that line and the one before it is divisible
-by ``lines_per_chunk``. A passage that moves within a text, or into another,
-is therefore cut at the same lines again. Chunks of two or more lines that
-occur anywhere a second time are removed, all but the first.
-
-Hashes only nominate chunks. What is removed was compared byte by byte, as the
-grouping and the join that decide run on the chunk's text itself.
+Every two lines of a text that follow each other form a pair. A pair that an
+earlier place holds too is removed, and so a repeated passage of two or more
+lines goes as a whole, wherever it starts and whatever stands around it. Of one
+line repeated many times in a row, a single line stays. A line whose neighbours
+differ each time is no passage and stays.
+
+Blank lines form no pairs of their own: a pair is two lines with a word and the
+blank lines between them, and blank lines after a removed pair go with it.
+
+Hashes only nominate pairs. What is removed was compared byte by byte, as the
+grouping and the join that decide run on the pair's text itself.
 """
 
 from __future__ import annotations
@@ -20,8 +23,6 @@ from pyspark.sql import functions as F
 from pinlake.llm.columns import free_name, named
 from pinlake.session import work_dir
 
-LINES_PER_CHUNK = 4
-
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often ``body`` uses it.
@@ -32,69 +33,77 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def with_chunks(docs: DataFrame, text: str, into: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Add the chunks of each text, as an array of arrays of lines; null for a null text."""
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    def starts(hashes: Column) -> Column:
-        def opens(_, i):
-            before = F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-            return F.when((i == 0) | (F.pmod(before, F.lit(lines_per_chunk)) == 0), i)
 
-        return F.filter(F.transform(hashes, opens), lambda i: i.isNotNull())
+def line_pairs(text: Column) -> Column:
+    """The pairs of a text: places of both lines, of the last blank line after them, and a hash."""
 
-    def chunks(lines: Column) -> Column:
-        def between(starts: Column) -> Column:
-            return F.transform(starts, lambda i, k: F.slice(
-                lines, i + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - i))
+    def pairs(lines: Column) -> Column:
+        def following(full: Column) -> Column:
+            def pair(i: Column, k: Column) -> Column:
+                second = F.get(full, k + 1)
+                return F.when(second.isNotNull(), F.struct(
+                    i.alias("first"), second.alias("second"),
+                    (F.coalesce(F.get(full, k + 2), F.size(lines)) - 1).alias("last"),
+                    F.xxhash64(F.slice(lines, i + 1, second - i + 1)).alias("hash")))
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _bound(_bound(hashes, starts), between)
+            return F.filter(F.transform(full, pair), lambda p: p.isNotNull())
 
-    return docs.withColumn(into, _bound(F.split(named(docs, text).cast("string"), "\n", -1), chunks))
+        full = F.transform(lines, lambda line, i: F.when(F.length(F.trim(line)) > 0, i))
+        return _bound(F.filter(full, lambda i: i.isNotNull()), following)
 
+    return _bound(_lines(text), pairs)
 
-def remove_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
-    """Documents without the chunks that an earlier place holds, and ``n_removed_lines``.
 
-    Places are ordered by ``key`` and, within a text, from the top. A chunk
-    needs two lines with a word to count. Texts that lose nothing come back
-    unchanged, null and empty ones too; one that loses everything is empty.
-    Rows with equal key and text count as one document: they keep or lose the
-    same lines. A column named ``n_removed_lines`` is replaced.
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Documents without the pairs of lines that an earlier place holds, and ``n_removed_lines``.
+
+    Places are ordered by ``key`` and, within a text, from the top. The first
+    place of every line stays. Texts that lose nothing come back unchanged, null
+    and empty ones too; one that loses everything is empty. Rows with equal key
+    and text count as one document: they keep or lose the same lines. A column
+    named ``n_removed_lines`` is replaced.
     """
     spark = docs.sparkSession
-    doc = [named(docs, key).alias("key"), F.xxhash64(named(docs, text).cast("string")).alias("version")]
-    chunks = (
-        with_chunks(docs.select(*doc, named(docs, text).cast("string").alias("text")), "text", "chunks", lines_per_chunk)
-        .select("key", "version", F.posexplode_outer("chunks").alias("place", "lines"))
-        .filter(F.size(F.filter("lines", lambda line: F.length(F.trim(line)) > 0)) > 1)
-        .withColumn("hash", F.xxhash64("lines"))
-    )
-    repeated = chunks.groupBy("hash").count().filter("count > 1").select("hash")
-    path = work_dir(spark, "repeated-chunks")
-    chunks.join(repeated, "hash", "left_semi").select(
-        "key", "version", "place", "hash", F.array_join("lines", "\n").alias("chunk")).write.parquet(path)
+    body = named(docs, text).cast("string")
+    slim = docs.select(named(docs, key).alias("key"), F.xxhash64(body).alias("version"), body.alias("text"))
+    path = work_dir(spark, "line-pairs")
+    slim.select("key", "version", F.inline(line_pairs(F.col("text")))).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    repeated = pairs.groupBy("hash").count().filter("count > 1").select("hash")
+    places = (
+        pairs.join(repeated, "hash", "left_semi")
+        .groupBy(F.col("key").alias("of_key"), F.col("version").alias("of_version"))
+        .agg(F.collect_set(F.struct("first", "second", "last", "hash")).alias("places")))
+
+    def with_text(lines: Column) -> Column:
+        return F.transform("places", lambda p: F.struct(
+            p.first.alias("first"), p.last.alias("last"), p.hash.alias("hash"),
+            F.array_join(F.slice(lines, p.first + 1, p.second - p.first + 1), "\n").alias("pair")))
+
+    path = work_dir(spark, "repeated-pairs")
+    slim.join(places, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("version") == F.col("of_version"))).select(
+        "key", "version", F.inline(_bound(_lines(F.col("text")), with_text))).write.parquet(path)
     nominated = spark.read.parquet(path)
-    place = F.struct("key", "version", "place")
-    first = nominated.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
+    place = F.struct("key", "version", "first")
+    earliest = nominated.groupBy("hash", "pair").agg(F.min(place).alias("earliest"))
+    names = {x: free_name(docs, x) for x in ("key", "version", "removed")}
     removed = (
-        nominated.join(first, ["hash", "chunk"])
-        .filter(~place.eqNullSafe(F.col("first")))
-        .groupBy("key", "version").agg(F.collect_set("place").alias("removed"))
-    )
-    names = {x: free_name(docs, x) for x in ("key", "version", "removed", "chunks")}
-    removed = removed.select(*(F.col(x).alias(names[x]) for x in ("key", "version", "removed")))
+        nominated.join(earliest, ["hash", "pair"])
+        .filter(~place.eqNullSafe(F.col("earliest")))
+        .groupBy(F.col("key").alias(names["key"]), F.col("version").alias(names["version"]))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias(names["removed"])))
     joined = docs.join(
-        removed, named(docs, key).eqNullSafe(F.col(names["key"]))
-        & (F.xxhash64(named(docs, text).cast("string")) == F.col(names["version"])), "left")
-    cut = with_chunks(joined, text, names["chunks"], lines_per_chunk)
-    every = F.sequence(F.lit(0), F.size(names["chunks"]) - 1)
-    kept = F.transform(F.array_except(every, names["removed"]), lambda i: F.get(names["chunks"], i))
-    lost = F.aggregate(names["removed"], F.lit(0), lambda n, i: n + F.size(F.get(names["chunks"], i)))
-    touched = F.col(names["removed"]).isNotNull()
+        removed, named(docs, key).eqNullSafe(F.col(names["key"])) & (F.xxhash64(body) == F.col(names["version"])), "left")
+    gone = F.col(names["removed"])
+
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
     columns = [
-        F.when(touched, F.array_join(F.flatten(kept), "\n")).otherwise(named(docs, text)).alias(text)
+        F.when(gone.isNotNull(), _bound(_lines(body), kept)).otherwise(named(docs, text)).alias(text)
         if c == text else named(docs, c) for c in docs.columns if c.lower() != "n_removed_lines"]
-    return cut.select(*columns, F.when(touched, lost).otherwise(0).cast("long").alias("n_removed_lines"))
+    return joined.select(*columns, F.when(gone.isNotNull(), F.size(gone)).otherwise(0).cast("long").alias("n_removed_lines"))

@@ -129,14 +129,42 @@ def test_repeated_lines(spark):
     assert len(got) == len(texts)
     for i in (0, 2, *range(3, 12)):
         assert i == 12 or "same line" in (texts[i] or "") or got[i]["text"] == texts[i]
-    assert got[1]["text"].startswith("\n".join(own[1])) and got[1]["text"].endswith("\n".join(own[2]))
-    for i in (1, len(texts) - 1):  # the first and last chunk of a passage may differ by what stands around them
-        assert 30 <= got[i]["n_removed_lines"] <= 60
-        assert len(got[i]["text"].split("\n")) == len(texts[i].split("\n")) - got[i]["n_removed_lines"]
+    assert (got[1]["text"], got[1]["n_removed_lines"]) == ("\n".join(own[1] + own[2]), 60)
+    assert (got[len(texts) - 1]["text"], got[len(texts) - 1]["n_removed_lines"]) == ("", 60)
     assert got[0]["chunks"] == "kept"
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def plain_removal(texts):
+    """What is left of texts without blank lines, pair by pair, and how many lines went."""
+    seen, out = set(), []
+    for text in texts:
+        rows, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(rows, rows[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        out.append(("\n".join(x for i, x in enumerate(rows) if i not in gone), len(gone)))
+    return out
+
+
+def test_short_repeated_passages_and_runs_of_one_line_go_whole(spark):
+    rng = random.Random(16)
+    shared = [[sentence(rng, 6) for _ in range(n)] for n in (2, 3, 4, 5) * 5]
+    texts = ["\n".join([sentence(rng, 5), *passage, sentence(rng, 5)]) for passage in shared * 2]
+    texts += ["\n".join([sentence(rng, 5), *["over and over"] * 30, sentence(rng, 5)]), "x\ny\nx\ny\nx", "lone\na", "lone\nb"]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_removal(texts)
+    assert all(got[20 + i][1] == len(passage) for i, passage in enumerate(shared))
+    assert got[40][0].split("\n").count("over and over") == 1
+    assert {x for t in texts for x in t.split("\n")} == {x for t, _ in got.values() for x in t.split("\n")}
+
+
+def test_blank_lines_go_with_the_pair_before_them(spark):
+    texts = ["one\n\ntwo\n\nthree", "a\n\none\n\ntwo\n\nb", "one\n\ntwo\n\n", "one\ntwo"]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "a\n\nb", 2: "", 3: "one\ntwo"}
+
+
 def test_conversations_read_back_exactly(spark):
     rng = random.Random(7)
     # Made-up turns full of control strings, with nulls, gaps, ties and repeated rows.
