@@ -1,11 +1,14 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 A text is segmented by merging neighbouring pieces, best score first. With
-dropout, each candidate merge is skipped or not by a keyed hash, so a word is
-cut in different ways, all of which decode to the same text. The hash depends
-on the seed, on the variant of the text (one of ``variants``, by a hash of its
-key) and on the place of the merge in its word: the same call gives the same
-ids on every machine and retry, and a word met before is not worked out again.
+dropout, each merge that comes up is skipped or not by a draw of its own, so a
+word is cut in different ways from place to place, all of which decode to the
+same text. Draws are a hash of the seed, the key of the text and the place of
+the word in it: the same call gives the same ids on every machine and retry.
+
+The number of merges tried before the next skip is drawn at once. What a word
+becomes then depends only on which of its merges were skipped, and that is
+remembered, so few words have to be merged anew.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ import heapq
 import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -24,17 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinlake.llm.columns import named
+from pinlake.llm.words import mix
 
 SPACE = "▁"
 #: Spaces lead the word they belong to; only runs at the end of a text stand alone.
 _SEGMENT = re.compile(" *[^ ]+| +")
-_KNOWN_SEGMENTS = 300_000
-_TEXTS_AT_ONCE = 1000
-
-
-_NOISE_ARRAY = np.random.default_rng(77).integers(0, 2**32, 1 << 16)
-_NOISE = _NOISE_ARRAY.tolist()
-_SHORT = 64  # characters of a segment that is merged together with others
+_KNOWN_SEGMENTS = 500_000
+_TEXTS_AT_ONCE = 250
+_SHORT = 64  # characters of a segment that is remembered
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceModel:
@@ -60,29 +62,31 @@ class PieceModel:
             for piece, i in plain.items() for k in range(1, len(piece))
             if piece[:k] in plain and piece[k:] in plain
         }
-        pairs = sorted(self.merges)
-        self.merge_pairs = np.array(pairs, np.int64)
-        self.merge_places, self.merge_ids = np.array([self.merges[p] for p in pairs], np.int64).T.copy()
-        self.id_of_point = np.full(0x110000, -1, np.int32)
-        for char, i in self.id_of.items():
-            self.id_of_point[ord(char)] = i
-
-    def segment(self, text: str, dropout: float, key: int) -> list[int]:
-        """Ids of one segment, by an agenda of merges: best score first, then leftmost."""
+        # The same as one number each: the smallest is the best merge, unless several pieces share its score.
+        self.merge_codes = {pair: at << 20 | i for pair, (at, i) in self.merges.items()}
+        shared = Counter(at for at, _ in set(self.merges.values()))
+        self.tied = {at for at, n in shared.items() if n > 1}
+        self.joined = pa.array(self.bytes_of, pa.binary())
+        # Nothing merges with a line break that is no piece.
+        self.splits_lines = "\n" not in self.id_of
+
+    def segment(self, text: str, skipped: Collection[int] = ()) -> tuple[list[int], int]:
+        """Ids of one segment, and how many merges were tried; those numbered in ``skipped`` are not made.
+
+        Merges are tried by an agenda: best score first, then leftmost.
+        """
         n, merges = len(text), self.merges
         # A literal space mark has no id here and goes byte by byte, or it would turn into a space.
         ids = [self.id_of.get(c, -1) for c in text]
         left, right = list(range(-1, n - 1)), [*range(1, n), n]
         bits = n.bit_length()
         low = (1 << bits) - 1
-        base = zlib.crc32(text.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF)
-        limit = int(dropout * 2**32)
-        agenda = []
+        agenda, tried = [], 0
         fresh = [(i, i + 1) for i in range(n - 1)]
         while True:
             for i, j in fresh:
                 merge = merges.get(ids[i] << 20 | ids[j])
-                if merge and _NOISE[(base + 7919 * i + 104729 * j + merge[1]) & 0xFFFF] >= limit:
+                if merge:
                     heapq.heappush(agenda, (merge[0] << bits | i) << bits | j)
             if not agenda:
                 break
@@ -94,6 +98,9 @@ class PieceModel:
             merge = merges.get(ids[i] << 20 | ids[j])
             if not merge or merge[0] != top >> 2 * bits:
                 continue  # one of the two has grown since
+            tried += 1
+            if tried - 1 in skipped:
+                continue
             ids[i], right[i], right[j] = merge[1], right[j], -1
             after, before = right[i], left[i]
             fresh = []
@@ -109,110 +116,117 @@ class PieceModel:
             else:
                 out += [self.byte_ids[b] for b in text[i].encode()]
             i = right[i]
-        return out
-
-    def segment_many(self, texts: list[str], dropout: float, key: int) -> Iterator[bytes]:
-        """What ``segment`` gives for each of some short texts, as packed 32-bit ids.
+        return out, tried
 
-        All texts are merged at once: each round carries out the best merge of every text.
-        """
-        size = np.fromiter(map(len, texts), np.int64, len(texts))
-        points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        row = np.repeat(np.arange(len(texts)), size)
-        column = np.arange(len(points)) - np.repeat(np.cumsum(size) - size, size)
-        ids = np.full((len(texts), int(size.max()) + 1), -1, np.int64)
-        ids[row, column] = self.id_of_point[points]
-        base = np.array([zlib.crc32(t.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF) for t in texts])
-        at = np.tile(np.arange(ids.shape[1]), (len(texts), 1))
-        none, limit = np.int64(1 << 60), int(dropout * 2**32)
-
-        def candidates(left, right, left_at, right_at, base):
-            pair = left << 20 | right
-            found = np.minimum(np.searchsorted(self.merge_pairs, pair), len(self.merge_pairs) - 1)
-            merged = self.merge_ids[found]
-            noise = _NOISE_ARRAY[(base + 7919 * left_at + 104729 * right_at + merged) & 0xFFFF]
-            known = (self.merge_pairs[found] == pair) & (noise >= limit)
-            return np.where(known, self.merge_places[found] << 20 | merged, none)
-
-        agenda = candidates(ids[:, :-1], ids[:, 1:], at[:, :-1], at[:, 1:], base[:, None])
-        done, rows, places = ids.copy(), np.arange(len(texts)), np.arange(ids.shape[1])
-        while len(rows):
-            i = agenda.argmin(1)
-            best = agenda[np.arange(len(rows)), i]
-            more = best != none
-            done[rows[~more]] = ids[~more]
-            ids, at, agenda, rows, base, i, best = (x[more] for x in (ids, at, agenda, rows, base, i, best))
-            if not len(rows):
-                break
-            every = np.arange(len(rows))
-            ids[every, i] = best & 0xFFFFF
-            # Take out the right one of the two pieces, and the slot of their pair.
-            move = np.minimum(places + (places > i[:, None]), len(places) - 1)
-            ids, at = np.take_along_axis(ids, move, 1), np.take_along_axis(at, move, 1)
-            ids[:, -1] = -1
-            move = np.minimum(places[:-1] + (places[:-1] >= i[:, None]), len(places) - 2)
-            agenda = np.take_along_axis(agenda, move, 1)
-            agenda[:, -1] = none
-            for k in (np.maximum(i - 1, 0), np.minimum(i, len(places) - 2)):
-                agenda[every, k] = candidates(ids[every, k], ids[every, k + 1], at[every, k], at[every, k + 1], base)
-        kept = done >= 0
-        packed, ends = done[kept].astype("<i4").tobytes(), np.cumsum(kept.sum(1) * 4).tolist()
-        return (packed[a:b] for a, b in zip([0, *ends], ends))
+    def segment_short(self, text: str, skipped: Collection[int] = ()) -> tuple[list[int], int]:
+        """What ``segment`` gives, sooner for a short text: its pairs are looked through at each step."""
+        ids = [self.id_of.get(c, -1) for c in text]
+        if -1 in ids:
+            return self.segment(text, skipped)
+        code, none, tried = self.merge_codes.get, 1 << 60, 0
+        pairs = [code(a << 20 | b, none) for a, b in zip(ids, ids[1:])]
+        pairs.append(none)
+        while (best := min(pairs)) != none:
+            if best >> 20 in self.tied:
+                return self.segment(text, skipped)
+            i = pairs.index(best)
+            tried += 1
+            if tried - 1 in skipped:
+                pairs[i] = none
+                continue
+            ids[i] = merged = best & 0xFFFFF
+            del ids[i + 1], pairs[i]
+            if i:
+                pairs[i - 1] = code(ids[i - 1] << 20 | merged, none)
+            if i + 1 < len(ids):
+                pairs[i] = code(merged << 20 | ids[i + 1], none)
+        return ids, tried
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; the space that encoding put in front is taken off."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def _segments(text: str | None) -> list[str]:
-    """A text cut where no piece can cross, the space in front included; none for an empty text."""
+def _segments(text: str | None, splits_lines: bool) -> list[str]:
+    """A text cut where no piece can cross; none for an empty text.
+
+    Each segment starts with a space, which is left out, or with a line break if these split.
+    """
     if not text:
         return []
     if "  " in text or text[0] == " " or text[-1] == " ":
-        return _SEGMENT.findall(" " + text)
-    return [" " + s for s in text.split(" ")]
+        found = [s[1:] for s in _SEGMENT.findall(" " + text)]
+        if not splits_lines:
+            return found
+        return [("\n" if k else "") + part for s in found for k, part in enumerate(s.split("\n"))]
+    return (text.replace("\n", " \n") if splits_lines else text).split(" ")
 
 
-class _Segments(dict):
-    """Segment text to its ids as packed 32-bit numbers, worked out on first use.
+def _gaps(draws: np.ndarray, nth: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many merges are made before the ``nth`` next skip, for the draws of some words."""
+    mixed = mix(draws + np.asarray(nth + 1).astype(np.uint64) * _STEP)
+    share = ((mixed >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log(share) / np.log1p(-dropout), 1 << 30).astype(np.int64)
 
-    When there are more than ``room``, they are set aside; those met again
-    before the next time come back, the others are forgotten.
+
+class Segments(dict):
+    """Segments met so far, by text, and what they become when merges are skipped.
+
+    Values are numbers of forms. The form of ``n`` with its merge ``k`` skipped
+    too is found under ``n << 8 | k``; a short segment tries fewer than 256.
     """
 
-    def __init__(self, model: PieceModel, dropout: float, key: int, room: int):
-        self.model, self.dropout, self.key, self.room = model, dropout, key, room
-        self.aside: dict[str, bytes] = {}
-        # Nothing merges with a line break that is no piece: the words around it are looked up singly.
-        self.line_break = None if "\n" in model.id_of else struct.pack("<i", model.byte_ids[10])
-
-    def __missing__(self, text: str) -> bytes:
-        if self.line_break and "\n" in text:
-            return self.line_break.join([self[part] for part in text.split("\n")])
-        ids = self.model.segment(text, self.dropout, self.key)
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(text) <= _SHORT:
-            self[text] = packed
-        return packed
-
-    def learn(self, texts: Iterable[str]) -> None:
-        """Work out the short texts that are new, all at once; those with odd characters wait."""
-        if len(self) > self.room:
-            self.aside = dict(self)
-            self.clear()
-        new = set(texts).difference(self)
-        if self.line_break:
-            lines = {t for t in new if "\n" in t}
-            new = (new - lines).union(*(t.split("\n") for t in lines)).difference(self)
-        again = self.aside.keys() & new
-        self.update((t, self.aside[t]) for t in again)
-        new -= again
-        odd = set().union(*new).difference(self.model.id_of)
-        new = [t for t in new if 0 < len(t) <= _SHORT and odd.isdisjoint(t)]
-        new.sort(key=len)  # texts merged together take the room of the longest
-        for i in range(0, len(new), 2_000):
-            part = new[i : i + 2_000]
-            self.update(zip(part, self.model.segment_many(part, self.dropout, self.key)))
+    def __init__(self, model: PieceModel, dropout: float):
+        self.model, self.dropout = model, dropout
+        self.forms: list[tuple[str, tuple[int, ...]]] = []
+        self.packed: list[bytes] = []
+        self.tried: list[int] = []
+
+    def __missing__(self, key: str | int) -> int:
+        if isinstance(key, str):
+            if len(key) >= _SHORT:
+                return -1
+            text, skipped = key, ()
+        else:
+            text, skipped = self.forms[key >> 8]
+            skipped = (*skipped, key & 255)
+        packed, tried = self._merge(text, skipped)
+        self.forms.append((text, skipped))
+        self.packed.append(packed)
+        self.tried.append(tried)
+        self[key] = len(self.forms) - 1
+        return self[key]
+
+    def _merge(self, segment: str, skipped: Collection[int]) -> tuple[bytes, int]:
+        own_start = self.model.splits_lines and segment[:1] == "\n"
+        cut = self.model.segment_short if len(segment) < _SHORT else self.model.segment
+        ids, tried = cut(segment if own_start else " " + segment, skipped)
+        return struct.pack(f"<{len(ids)}i", *ids), tried
+
+    def merge_drawn(self, segment: str, draw: np.uint64) -> bytes:
+        """Packed 32-bit ids of one segment, worked out on its own."""
+        most = 3 * len(segment) + 3  # merges that can come up
+        gaps = _gaps(np.full(most, draw), np.arange(most), self.dropout) if self.dropout else np.zeros(0, np.int64)
+        return self._merge(segment, set((np.cumsum(gaps + 1) - 1).tolist()))[0]
+
+    def encode(self, segments: list[str], draws: np.ndarray) -> list[bytes]:
+        """Packed 32-bit ids of each segment, with a draw for each."""
+        if len(self.forms) > _KNOWN_SEGMENTS:
+            for held in (self, self.forms, self.packed, self.tried):
+                held.clear()
+        form = np.fromiter(map(self.__getitem__, segments), np.int64, len(segments))
+        left, start, nth = np.flatnonzero(form >= 0) if self.dropout else np.zeros(0, np.int64), 0, 0
+        while len(left):
+            skip = start + _gaps(draws[left], nth, self.dropout)
+            more = skip < np.array(self.tried)[form[left]]
+            left, skip = left[more], skip[more]
+            form[left] = np.fromiter(map(self.__getitem__, (form[left] << 8 | skip).tolist()), np.int64, len(left))
+            start, nth = skip + 1, nth + 1
+        out = [self.packed[n] if n >= 0 else b"" for n in form.tolist()]
+        for i in np.flatnonzero(form < 0).tolist():
+            out[i] = self.merge_drawn(segments[i], draws[i])
+        return out
 
 
 def read_model(path: str) -> bytes:
@@ -223,35 +237,37 @@ def read_model(path: str) -> bytes:
 
 def encode(
     docs: DataFrame, model: bytes, key: str, text: str = "text", into: str = "piece_ids",
-    dropout: float = 0.1, seed: int = 0, variants: int = 4,
+    dropout: float = 0.1, seed: int = 0,
 ) -> DataFrame:
     """Add the piece ids of every text; null for a null text, none for an empty one.
 
-    ``key`` names the column that picks a text's variant, such as its id. With
+    ``key`` names the column that sets a text's draws, such as its id. With
     ``dropout`` 0 the ids are the model's own best segmentation. A column that
     is already named ``into`` is replaced.
     """
 
     @F.arrow_udf("array<int>")
-    def cut(texts: pa.Array, variant: pa.Array) -> pa.Array:
-        state = _model_state(model, dropout, seed, variants)
+    def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        known = _known_segments(model, dropout)
         packed, sizes = [], []
-        chosen = variant.to_pylist()
+        own = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = range(first, min(first + _TEXTS_AT_ONCE, len(texts)))
-            segments = [_segments(texts[i].as_py()) for i in some]
-            for v, known in enumerate(state):
-                known.learn(set().union(*(s for i, s in zip(some, segments) if chosen[i] == v)))
-            for i, own in zip(some, segments):
-                packed.append(b"".join(map(state[chosen[i]].__getitem__, own)))
+            some = [_segments(t, known.model.splits_lines) for t in texts.slice(first, _TEXTS_AT_ONCE).to_pylist()]
+            counts = np.array([len(s) for s in some])
+            ends = np.cumsum(counts)
+            place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+            draws = mix(np.repeat(own[first : first + len(some)], counts) + place.astype(np.uint64) * _STEP)
+            found = known.encode([s for segments in some for s in segments], draws)
+            for end, n in zip(ends.tolist(), counts.tolist()):
+                packed.append(b"".join(found[end - n : end]))
                 sizes.append(len(packed[-1]) // 4)
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), ids, mask=texts.is_null())
 
-    variant = F.pmod(F.xxhash64(named(docs, key).cast("string"), F.lit(seed)), F.lit(variants)).cast("int")
     # Declared so, Spark runs it once even if several columns build on its result.
-    return docs.withColumn(into, cut.asNondeterministic()(named(docs, text).cast("string"), variant))
+    return docs.withColumn(into, cut.asNondeterministic()(
+        named(docs, text).cast("string"), F.xxhash64(named(docs, key).cast("string"), F.lit(seed))))
 
 
 @lru_cache(maxsize=2)
@@ -262,14 +278,12 @@ def _pieces(model: bytes) -> PieceModel:
 _state: dict = {}
 
 
-def _model_state(model: bytes, dropout: float, seed: int, variants: int) -> list[_Segments]:
+def _known_segments(model: bytes, dropout: float) -> Segments:
     """The segments known so far, kept between the batches of a Python worker."""
-    key = (zlib.crc32(model), len(model), dropout, seed, variants)
+    key = (zlib.crc32(model), len(model), dropout)
     if key not in _state:
         _state.clear()
-        _state[key] = [
-            _Segments(_pieces(model), dropout, seed * 1_000_003 + v, _KNOWN_SEGMENTS // variants)
-            for v in range(variants)]
+        _state[key] = Segments(_pieces(model), dropout)
     return _state[key]
 
 
@@ -279,8 +293,14 @@ def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "t
     @F.arrow_udf("string")
     def join(ids: pa.Array) -> pa.Array:
         pieces = _pieces(model)
-        numbers, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
-        texts = [pieces.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        texts = []
+        for first in range(0, len(ids), _TEXTS_AT_ONCE):
+            part = ids.slice(first, _TEXTS_AT_ONCE)
+            joined = pieces.joined.take(part.flatten())
+            ends = np.frombuffer(joined.buffers()[1], np.int32)
+            ends = ends[np.cumsum([0, *(n or 0 for n in part.value_lengths().to_pylist())])].tolist()
+            data = memoryview(joined.buffers()[2] or b"")
+            texts += [str(data[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return docs.withColumn(into, join(named(docs, ids)))

@@ -149,9 +149,33 @@ def test_pieces_without_dropout_equal_the_library(spark, model):
     assert got == {i: (plain.encode(t),) for i, t in enumerate(texts)}
 
 
-def test_segments_merged_together_equal_single_ones(model):
+def test_remembered_segments_equal_single_ones(model):
     rng, cutter = random.Random(7), pieces.PieceModel(model)
-    texts = [" " + sentence(rng, 2).replace(" ", "") for _ in range(300)] + [" ", " a", "   "]
-    for dropout in (0.0, 0.1, 0.5):
-        together = [np.frombuffer(x, np.int32).tolist() for x in cutter.segment_many(texts, dropout, 99)]
-        assert together == [cutter.segment(t, dropout, 99) for t in texts]
+    texts = [sentence(rng, 2).replace(" ", "") for _ in range(300)] * 3 + ["", "a", "  ", "\nword", "x" * 200]
+    draws = np.random.default_rng(7).integers(0, 2**64, len(texts), np.uint64)
+    for dropout in (0.0, 0.1, 0.5, 1.0):
+        known = pieces.Segments(cutter, dropout)
+        assert known.encode(texts, draws) == [known.merge_drawn(t, d) for t, d in zip(texts, draws)]
+
+
+def test_short_segments_equal_the_agenda(model):
+    rng, cutter = random.Random(8), pieces.PieceModel(model)
+    for _ in range(1000):
+        text, skipped = " " + sentence(rng, 2).replace(" ", ""), {k for k in range(60) if rng.random() < 0.2}
+        assert cutter.segment_short(text, skipped) == cutter.segment(text, skipped)
+
+
+def test_each_place_of_a_word_has_its_own_draws(spark, model):
+    docs = documents(spark, ["international " * 2000 + "end"] * 2)
+    one, two = (ids for (ids,) in by_id(pieces.encode(docs, model, "doc_id"), "piece_ids").values())
+    assert one != two
+    cutter, forms = pieces.PieceModel(model), [[]]
+    for i in one:
+        if cutter.bytes_of[i].startswith(b" "):
+            forms.append([])
+        forms[-1].append(i)
+    assert len(set(map(tuple, forms))) > 20
+    # A single merge joins these two characters, so it is skipped at the rate asked for.
+    assert cutter.segment(" a")[1] == 1
+    (ids,) = by_id(pieces.encode(documents(spark, ["a " * 20_000 + "a"]), model, "doc_id"), "piece_ids")[0]
+    assert 0.09 < len(ids) / 20_001 - 1 < 0.11
