@@ -27,6 +27,8 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The one special token of the vocabulary, which has the id after its last merge.
+MARK = "<|endoftext|>"
 _KNOWN_WORDS = 150_000
 _STRETCH = 1 << 16
 
@@ -34,13 +36,15 @@ _STRETCH = 1 << 16
 class WordTokens(dict):
     """A word with the space before it, to its token ids as packed 32-bit numbers.
 
-    The vocabulary never joins a space to what stands before it, so a text can
-    be cut before each single space and the parts looked up on their own.
+    The vocabulary joins a space to what stands before it only between no-break
+    spaces. Any other text can be cut before each single space, and the parts
+    looked up on their own.
     """
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
         self.encoder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.mark = np.uint32(max(ranks.values()) + 1).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encoder.encode_ordinary(word), np.uint32).tobytes()
@@ -49,8 +53,12 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Packed ids of a text. Marks of special tokens are ordinary text."""
-        if "  " in text:  # a run of spaces is split in a way that depends on all of it
+        """Packed ids of a text. The mark of the vocabulary's special token is that token."""
+        return self.mark.join(map(self._encode_ordinary, text.split(MARK)))
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        # How a run of spaces is split and merged can depend on all of it.
+        if "  " in text or "\u00a0" in text:
             return np.array(self.encoder.encode_ordinary(text), np.uint32).tobytes()
         if len(self) > _KNOWN_WORDS:
             self.clear()

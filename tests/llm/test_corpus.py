@@ -217,9 +217,8 @@ def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(9)
-    texts = [*odd_texts(rng), "<|endoftext|> a", "it's  2 spaces", *(sentence(rng, rng.randint(1, 900)) for _ in range(40)), *["copy"] * 30]
+    texts = [*odd_texts(rng), "<|endoftext|> a", "x  <|endoftext|><|endoftext|>\ny", "a \u00a0 \u00a0 b", "it's  2 spaces", *(sentence(rng, rng.randint(1, 900)) for _ in range(40)), *["copy"] * 30]
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     got = packing.pack_documents(documents(spark, texts), vocabulary("byte_bpe_50k.tiktoken")).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
