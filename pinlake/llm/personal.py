@@ -12,7 +12,8 @@ Kinds, in the order in which equal starts are listed:
 * ``card``     12 to 19 digits, single spaces or hyphens between, Luhn checksum
 * ``phone``    plus sign and 9 to 15 digits with usual punctuation
 * ``address``  an address with a user name (``scheme://user@host...``)
-* ``account``  the identifier after a cue: 6 or more characters, at least one digit
+* ``account``  the identifier after a cue in any case: 6 or more characters, at least one
+  digit; after "IBAN" also groups of four with single spaces between
 
 Within a kind, matches run from left to right and never overlap; a match that
 fails validation is dropped and its characters are not tried again.
@@ -44,6 +45,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_ADDRESS = re.compile(r"://[^\s/@:\"'<>]+(?::[^\s/@\"'<>]*)?@[^\s\"'<>]+")
 _IDENTIFIER = re.compile(r"\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_./+-]{5,})")
+_GROUPS = re.compile(r"\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z]{2}[0-9]{2}(?:[ \u00a0][A-Za-z0-9]{4}){2,7}(?:[ \u00a0][A-Za-z0-9]{1,3})?)\b")
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -52,8 +54,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(sign, (sign if sign in "@+" else "0", 1))
     found.add_word("://", ("/", 3))
     for cue in CUES:
-        for form in (cue, cue.upper(), cue.capitalize(), cue.title()):
-            found.add_word(form, ("c", len(form)))
+        found.add_word(cue, ("iban" if cue == "iban" else "c", len(cue)))
     found.make_automaton()
     return found
 
@@ -64,11 +65,34 @@ def luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _lower(text: str) -> str:
+    """The text in lower case, every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
+def _grouped_end(number: str) -> int:
+    """Where an account number in groups ends, if words may follow it; 0 if it is none.
+
+    The longest part whose checksum holds is the number. If none does, it ends
+    with the last group that has a digit, before any word in small letters.
+    """
+    groups = re.split("[ \u00a0]", number)
+    for n in range(len(groups), 2, -1):
+        joined = "".join(groups[:n])
+        if int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1:
+            return len(" ".join(groups[:n]))
+    n = next((i for i, g in enumerate(groups) if g.isalpha() and g.islower()), len(groups))
+    while n and groups[n - 1].isalpha():
+        n -= 1
+    return len(" ".join(groups[:n])) if n > 2 else 0
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every span, sorted; kind is a place in ``KINDS``."""
     spans = []
     done = [0] * len(KINDS)  # per kind: nothing before this place is looked at again
-    for last, (sign, length) in anchors.iter(text):
+    for last, (sign, length) in anchors.iter(_lower(text)):
         at = last - length + 1
         if sign == "0":
             if at >= done[1]:
@@ -103,8 +127,11 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
             if at > start and (m := _USER_ADDRESS.match(text, at)):
                 done[4] = m.end()
                 spans.append((start, 4, m.end()))
-        elif at >= done[5] and not (at and text[at - 1].isalnum()) and (m := _IDENTIFIER.match(text, last + 1)):
-            if any(c.isdigit() for c in m[1]):
+        elif at >= done[5] and not (at and text[at - 1].isalnum()):
+            if sign == "iban" and (m := _GROUPS.match(text, last + 1)) and (length := _grouped_end(m[1])):
+                done[5] = m.start(1) + length
+                spans.append((m.start(1), 5, done[5]))
+            elif (m := _IDENTIFIER.match(text, last + 1)) and any(c.isdigit() for c in m[1]):
                 done[5] = m.end()
                 spans.append((m.start(1), 5, m.end()))
     return sorted(spans)

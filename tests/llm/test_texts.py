@@ -94,6 +94,18 @@ def test_personal_data_equals_plain_scans(spark):
     assert "account:9:21" in got[len(odd_texts(random.Random(3))) + 4]["spans"]
 
 
+@pytest.mark.parametrize("text, value", [  # all made up
+    ("API key: abc123def", "abc123def"), ("İ User ID: u-10293", "u-10293"), ("Customer ID: 99812x", "99812x"),
+    ("Tax ID = 12-345678", "12-345678"), ("pAssWord: hunter22", "hunter22"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 for the rent", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN ES91 2100 0418 4502 0005 1332 and more", "ES91 2100 0418 4502 0005 1332"),
+    ("iban: DE00 1111 2222 3333 4444 55 with that", "DE00 1111 2222 3333 4444 55"), ("IBAN: DE89370400440532013000", "DE89370400440532013000"),
+])
+def test_identifiers_after_cues_in_any_case(text, value):
+    found = [text[a:b] for a, kind, b in personal.find_spans(text, personal._anchors()) if personal.KINDS[kind] == "account"]
+    assert found == [value]
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     texts = [None, "", "plain text", "mail joe@example.com now", "é 4111 1111 1111 1111!"]  # made up
     docs = documents(spark, texts).withColumn("spans", F.lit(1))
