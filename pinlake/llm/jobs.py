@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinlake.llm import language, lines, near, nearest, packing, passages, personal, pieces, quality
+from pinlake.llm import instructions, language, lines, near, nearest, packing, passages, personal, pieces, quality
 from pinlake.sources.tables import load
 
 
@@ -67,3 +67,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return nearest.nearest_report(load(spark, data_dir, "embeddings"))
+
+
+def packed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences that need no padding."""
+    return instructions.pack_examples(
+        load(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), keep_tokens=False).drop("loss_tokens")
