@@ -44,6 +44,11 @@ def last_by_pos(c) -> Column:
     return F.max_by(c, pos())
 
 
+def last_of(event: str, c: Column) -> Column:
+    """The value of the last event of that name; null if there is none."""
+    return F.max_by(c, F.when(F.col("event") == event, pos()))
+
+
 def z(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("long")
 
@@ -60,18 +65,13 @@ def events_per_type(log: EventLog) -> DataFrame:
 
 
 def _attempts(log: EventLog) -> DataFrame:
-    a = log.applications()
-    start = a.where(F.col("event") == "SparkListenerApplicationStart").groupBy(
-        "app_id", "attempt_id").agg(
-        F.min("ts").alias("start_time"), last_by_pos(F.col("app_name")).alias("name"),
-        last_by_pos(F.col("spark_user")).alias("spark_user"))
-    end = a.where(F.col("event") == "SparkListenerApplicationEnd").groupBy(
-        "app_id", "attempt_id").agg(last_by_pos(F.col("ts")).alias("end_time"),
-                                    last_by_pos(F.col("exit_code")).alias("exit_code"))
-    ver = a.where(F.col("event") == "SparkListenerLogStart").groupBy(
-        "app_id", "attempt_id").agg(last_by_pos(F.col("spark_version")).alias("spark_version"))
-    return (keyed(start).join(side(end), ["app_id", ATT], "left")
-            .join(side(ver), ["app_id", ATT], "left").drop(ATT))
+    start, end, version = (f"SparkListener{e}" for e in ("ApplicationStart", "ApplicationEnd", "LogStart"))
+    return log.applications().groupBy("app_id", "attempt_id").agg(
+        F.min(F.when(F.col("event") == start, F.col("ts"))).alias("start_time"),
+        last_of(start, F.struct(F.col("app_name").alias("name"), "spark_user")).alias("s"),
+        last_of(end, F.struct(F.col("ts").alias("end_time"), "exit_code")).alias("e"),
+        last_of(version, F.col("spark_version")).alias("spark_version")).where(F.col("s").isNotNull()).select(
+        "app_id", "attempt_id", "start_time", "s.*", "e.*", "spark_version")
 
 
 def applications(log: EventLog) -> DataFrame:
@@ -122,31 +122,27 @@ def app_attempts(log: EventLog) -> DataFrame:
 # -- jobs and stages ------------------------------------------------------------------
 
 
-def _job_starts(log: EventLog) -> DataFrame:
-    j = log.jobs_raw().where(F.col("event") == "SparkListenerJobStart")
-    return j.groupBy("app_id", "attempt_id", "job_id").agg(
-        last_by_pos(F.struct("submission_time", "stage_ids", "stage_infos", "properties"))
-        .alias("s")).select("app_id", "attempt_id", "job_id", "s.*")
-
-
-def _job_ends(log: EventLog) -> DataFrame:
-    j = log.jobs_raw().where(F.col("event") == "SparkListenerJobEnd")
-    return j.groupBy("app_id", "attempt_id", "job_id").agg(
-        last_by_pos(F.struct("completion_time", "result")).alias("e")).select(
-        "app_id", "attempt_id", "job_id", "e.*")
+def _jobs(log: EventLog) -> DataFrame:
+    """Every started job with what its start and its end say; ``ended`` tells if there is an end."""
+    start = F.struct("submission_time", "stage_ids", "stage_infos", "properties")
+    end = F.struct("completion_time", "result", "message", F.lit(True).alias("ended"))
+    return log.jobs_raw().groupBy("app_id", "attempt_id", "job_id").agg(
+        last_of("SparkListenerJobStart", start).alias("s"),
+        last_of("SparkListenerJobEnd", end).alias("e")).where(F.col("s").isNotNull()).select(
+        "app_id", "attempt_id", "job_id", "s.*", "e.completion_time", "e.result", "e.message",
+        F.coalesce("e.ended", F.lit(False)).alias("ended"))
 
 
 def jobs(log: EventLog) -> DataFrame:
-    s = keyed(_job_starts(log))
-    e = side(_job_ends(log))
-    ends = side(log.attempt_ends())
-    j = s.join(e, ["app_id", ATT, "job_id"], "left").join(ends, ["app_id", ATT], "left")
+    log = log.only("job", "application")
+    ends = side(log.attempt_ends().withColumnRenamed("ended", "attempt_ended"))
+    j = keyed(_jobs(log)).join(ends, ["app_id", ATT], "left")
     last_info = F.element_at(F.col("stage_infos"), -1)
     name = F.coalesce(F.col("properties").getItem("spark.job.description"),
                       last_info.getField("Stage Name"))
     status = (F.when(F.col("result") == "JobSucceeded", "succeeded")
               .when(F.col("result") == "JobFailed", "failed")
-              .when(F.coalesce(F.col("ended"), F.lit(False)), "unknown")
+              .when(F.coalesce(F.col("attempt_ended"), F.lit(False)), "unknown")
               .otherwise("running"))
     tasks = F.aggregate(F.coalesce(F.col("stage_infos"), F.array()), F.lit(0),
                         lambda acc, x: acc + F.coalesce(x.getField("Number of Tasks"), F.lit(0)))
@@ -177,22 +173,20 @@ def _task_counts(tasks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def job_stages(log: EventLog) -> DataFrame:
-    s = keyed(_job_starts(log))
-    ended = side(_job_ends(log).select("app_id", "attempt_id", "job_id",
-                                       F.lit(True).alias("job_ended")))
-    declared = s.join(ended, ["app_id", ATT, "job_id"], "left").select(
-        "app_id", "attempt_id", ATT, "job_id", "job_ended",
+    log = log.only("job", "stage", "task")
+    s = keyed(_jobs(log))
+    declared = s.select(
+        "app_id", "attempt_id", ATT, "job_id", F.col("ended").alias("job_ended"),
         F.explode_outer(F.array_distinct("stage_ids")).alias("stage_id"))
     out = side(_stage_outcomes(log))
     counts = side(_task_counts(log.tasks(), ["app_id", "attempt_id", "stage_id"]))
     d = declared.join(out, ["app_id", ATT, "stage_id"], "left").join(
         counts, ["app_id", ATT, "stage_id"], "left")
-    ended_job = F.coalesce(F.col("job_ended"), F.lit(False))
     per_job = d.groupBy("app_id", "attempt_id", "job_id").agg(
         F.count_if(F.col("ok") == 1).cast("int").alias("completed_stages"),
         F.count_if((F.col("bad") == 1) & ~F.coalesce(F.col("ok") == 1, F.lit(False)))
         .cast("int").alias("failed_stages"),
-        F.count_if(F.col("submitted").isNull() & F.col("stage_id").isNotNull() & ended_job)
+        F.count_if(F.col("submitted").isNull() & F.col("stage_id").isNotNull() & F.col("job_ended"))
         .cast("int").alias("skipped_stages"),
         F.coalesce(F.sum("succeeded_tasks"), F.lit(0)).cast("long").alias("succeeded_tasks"),
         F.coalesce(F.sum("failed_tasks"), F.lit(0)).cast("long").alias("failed_tasks"),
@@ -226,6 +220,7 @@ def stage_attempts(log: EventLog) -> DataFrame:
 
 
 def stages(log: EventLog) -> DataFrame:
+    log = log.only("job", "stage", "task")
     raw = log.stages_raw()
     submitted = F.col("event") == "SparkListenerStageSubmitted"
     completed = F.col("event") == "SparkListenerStageCompleted"
@@ -242,11 +237,8 @@ def stages(log: EventLog) -> DataFrame:
     seen = att.select(*STAGE_KEYS, "name", "num_tasks", "submission_time", "completion_time",
                       status.alias("status"))
     # Declared stages that never ran: pending while a declaring job is open, else skipped.
-    starts = keyed(_job_starts(log))
-    ended = side(_job_ends(log).select("app_id", "attempt_id", "job_id",
-                                       F.lit(True).alias("job_ended")))
-    declared = starts.join(ended, ["app_id", ATT, "job_id"], "left").select(
-        "app_id", "attempt_id", ATT, F.coalesce("job_ended", F.lit(False)).alias("job_ended"),
+    declared = keyed(_jobs(log)).select(
+        "app_id", "attempt_id", ATT, F.col("ended").alias("job_ended"),
         F.explode("stage_infos").alias("i"))
     declared = declared.select(
         "app_id", "attempt_id", ATT, "job_ended",
@@ -350,6 +342,7 @@ def task_page(log: EventLog, offset: int = 0, length: int = 20, sort_by: str = "
 
 def stage_skew(log: EventLog, threshold: float = 5.0) -> DataFrame:
     """Each job's most skewed stage attempt by max / median successful task run time."""
+    log = log.only("job", "task")
     t = log.tasks().where(F.col("is_success")).select(*STAGE_KEYS, F.col("run_time").alias("v"))
     part = Window.partitionBy(*STAGE_KEYS)
     r = t.withColumn("rn", F.row_number().over(part.orderBy("v")) - 1) \
@@ -362,7 +355,7 @@ def stage_skew(log: EventLog, threshold: float = 5.0) -> DataFrame:
     per = per.withColumn("ratio", F.when(F.col("median_run_time_ms") != 0,
                                          F.col("max_run_time_ms") / F.col("median_run_time_ms")))
     per = per.where(F.col("ratio") >= threshold)
-    js = _job_starts(log).select("app_id", "attempt_id", "job_id",
+    js = _jobs(log).select("app_id", "attempt_id", "job_id",
                                  F.explode(F.array_distinct("stage_ids")).alias("stage_id"))
     j = keyed(js).join(side(per), ["app_id", ATT, "stage_id"])
     best = F.max_by(F.struct("stage_id", "stage_attempt_id", "tasks", "median_run_time_ms",
@@ -386,6 +379,7 @@ def failed_task_reasons(log: EventLog) -> DataFrame:
 
 
 def spill_stages(log: EventLog) -> DataFrame:
+    log = log.only("stage", "task")
     t = log.tasks()
     g = t.groupBy(*STAGE_KEYS).agg(
         F.sum("memory_spilled").cast("long").alias("memory_spilled"),
@@ -423,6 +417,7 @@ def concurrency_peak(log: EventLog, bucket_ms: int = 3_600_000) -> DataFrame:
     prefixed per attempt (a small table), then each bucket is scanned in its
     own window partition from that offset, so no attempt is one partition.
     """
+    log = log.only("executor", "task")
     t = log.tasks().where(F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull())
     deltas = t.select("app_id", "attempt_id", F.inline(F.array(
         F.struct(F.col("launch_ms").alias("t"), F.lit(1).alias("d")),
@@ -461,21 +456,13 @@ def _task_totals_by_executor(log: EventLog) -> DataFrame:
 
 
 def executors(log: EventLog) -> DataFrame:
-    x = log.executors_raw()
-    added = x.where(F.col("event") == "SparkListenerExecutorAdded").groupBy(
-        "app_id", "attempt_id", "executor_id").agg(
-        last_by_pos(F.struct("host", "total_cores", "ts")).alias("a"))
-    bm = x.where(F.col("event") == "SparkListenerBlockManagerAdded").groupBy(
-        "app_id", "attempt_id", "executor_id").agg(
-        last_by_pos(F.struct("host", "ts", "max_memory")).alias("b"))
-    removed = x.where(F.col("event") == "SparkListenerExecutorRemoved").groupBy(
-        "app_id", "attempt_id", "executor_id").agg(
-        last_by_pos(F.struct("ts", "remove_reason")).alias("r"))
-    ids = added.select("app_id", "attempt_id", "executor_id").unionByName(
-        bm.select("app_id", "attempt_id", "executor_id")).distinct()
-    k = ["app_id", ATT, "executor_id"]
-    j = (keyed(ids).join(side(added), k, "left").join(side(bm), k, "left")
-         .join(side(removed), k, "left").join(side(_task_totals_by_executor(log)), k, "left"))
+    log = log.only("executor", "task")
+    known = log.executors_raw().groupBy("app_id", "attempt_id", "executor_id").agg(
+        last_of("SparkListenerExecutorAdded", F.struct("host", "total_cores", "ts")).alias("a"),
+        last_of("SparkListenerBlockManagerAdded", F.struct("host", "ts", "max_memory")).alias("b"),
+        last_of("SparkListenerExecutorRemoved", F.struct("ts", "remove_reason")).alias("r")).where(
+        F.col("a").isNotNull() | F.col("b").isNotNull())
+    j = keyed(known).join(side(_task_totals_by_executor(log)), ["app_id", ATT, "executor_id"], "left")
     return j.select(
         "app_id", "attempt_id", "executor_id",
         F.coalesce("a.host", "b.host").alias("host"),
@@ -493,6 +480,7 @@ def executors(log: EventLog) -> DataFrame:
 
 def _held_blocks(log: EventLog) -> DataFrame:
     """Blocks of RDDs still persisted: last state per (block, executor), RDD not unpersisted."""
+    log = log.only("block")
     b = log.blocks_raw()
     upd = b.where((F.col("event") == "SparkListenerBlockUpdated")
                   & F.col("block_id").rlike(r"^rdd_[0-9]+_[0-9]+$"))
@@ -562,15 +550,12 @@ def unredacted_secrets(log: EventLog) -> DataFrame:
 
 
 def sql_executions(log: EventLog) -> DataFrame:
-    q = log.sql_raw()
-    start = q.where(F.col("event") == "SparkListenerSQLExecutionStart").groupBy(
-        "app_id", "attempt_id", "execution_id").agg(
-        last_by_pos(F.struct("description", "ts")).alias("s"))
-    end = q.where(F.col("event") == "SparkListenerSQLExecutionEnd").groupBy(
-        "app_id", "attempt_id", "execution_id").agg(
-        last_by_pos(F.struct("ts", "error_message")).alias("e"))
-    j = keyed(_job_starts(log)).join(side(_job_ends(log)), ["app_id", ATT, "job_id"], "left")
-    j = j.select("app_id", "attempt_id", "job_id", "result", F.col("properties").getItem(
+    log = log.only("execution", "job")
+    known = log.executions_raw().groupBy("app_id", "attempt_id", "execution_id").agg(
+        last_of("SparkListenerSQLExecutionStart", F.struct("description", "ts")).alias("s"),
+        last_of("SparkListenerSQLExecutionEnd", F.struct("ts", "error_message")).alias("e")).where(
+        F.col("s").isNotNull())
+    j = _jobs(log).select("app_id", "attempt_id", "job_id", "result", F.col("properties").getItem(
         "spark.sql.execution.id").try_cast("bigint").alias("execution_id")).where(
         F.col("execution_id").isNotNull())
     jobs_of = j.groupBy("app_id", "attempt_id", "execution_id").agg(
@@ -580,8 +565,7 @@ def sql_executions(log: EventLog) -> DataFrame:
         .alias("failed_jobs"),
         F.array_sort(F.collect_list(F.when(F.col("result").isNull(), F.col("job_id"))))
         .alias("running_jobs"))
-    k = ["app_id", ATT, "execution_id"]
-    out = keyed(start).join(side(end), k, "left").join(side(jobs_of), k, "left")
+    out = keyed(known).join(side(jobs_of), ["app_id", ATT, "execution_id"], "left")
     status = (F.when(F.col("e").isNull(), "running")
               .when(F.coalesce(F.length("e.error_message"), F.lit(0)) > 0, "failed")
               .otherwise("completed"))
@@ -640,6 +624,7 @@ def sql_metrics(log: EventLog) -> DataFrame:
     small vectorised Python helper per plan; the accumulator sums are plain
     aggregations over task and driver updates, joined on accumulator id.
     """
+    log = log.only("sql", "accumulator")
     q = log.sql_raw()
     plans = q.where(F.col("event").isin("SparkListenerSQLExecutionStart",
                                         "SparkListenerSQLAdaptiveExecutionUpdate"))
@@ -650,8 +635,8 @@ def sql_metrics(log: EventLog) -> DataFrame:
     nodes = final.select("app_id", "attempt_id", "execution_id",
                          F.explode(plan_flattener()("plan_json")).alias("n")).select(
         "app_id", "attempt_id", "execution_id", "n.*")
-    task_acc = log.tasks().select("app_id", "attempt_id", F.explode("accumulables").alias("a"))         .select("app_id", "attempt_id", F.col("a.ID").alias("accumulator_id"),
-                F.col("a.Update").try_cast("bigint").alias("v"))
+    task_acc = log.accumulator_updates().select(
+        "app_id", "attempt_id", "accumulator_id", F.col("update").try_cast("bigint").alias("v"))
     driver_acc = q.where(F.col("event") == "SparkListenerDriverAccumUpdates").select(
         "app_id", "attempt_id", F.explode("accum_updates").alias("u")).select(
         "app_id", "attempt_id", F.col("u")[0].alias("accumulator_id"), F.col("u")[1].alias("v"))
@@ -671,20 +656,15 @@ def processes(log: EventLog) -> DataFrame:
 
 def executor_health(log: EventLog) -> DataFrame:
     """Executors (not the driver) that were removed or whose last exclusion event excludes them."""
-    x = log.executors_raw().where(F.col("executor_id") != "driver")
-    removed = x.where(F.col("event") == "SparkListenerExecutorRemoved").groupBy(
-        "app_id", "attempt_id", "executor_id").agg(
-        last_by_pos(F.col("remove_reason")).alias("remove_reason"),
-        F.lit(True).alias("removed"))
-    excl = x.where(F.col("event").isin("SparkListenerExecutorExcluded",
-                                       "SparkListenerExecutorUnexcluded")).groupBy(
+    log = log.only("executor", "task")
+    excluded = "SparkListenerExecutorExcluded"
+    exclusion = F.when(F.col("event").isin(excluded, "SparkListenerExecutorUnexcluded"), pos())
+    known = log.executors_raw().where(F.col("executor_id") != "driver").groupBy(
         "app_id", "attempt_id", "executor_id").agg(
-        last_by_pos(F.col("event") == "SparkListenerExecutorExcluded").alias("excluded"))
-    k = ["app_id", ATT, "executor_id"]
-    ids = removed.select("app_id", "attempt_id", "executor_id").unionByName(
-        excl.where("excluded").select("app_id", "attempt_id", "executor_id")).distinct()
-    j = (keyed(ids).join(side(removed), k, "left").join(side(excl), k, "left")
-         .join(side(_task_totals_by_executor(log)), k, "left"))
+        last_of("SparkListenerExecutorRemoved", F.struct("remove_reason", F.lit(True).alias("removed"))).alias("r"),
+        F.max_by(F.col("event") == excluded, exclusion).alias("excluded")).where(
+        F.col("r").isNotNull() | F.col("excluded")).select("app_id", "attempt_id", "executor_id", "r.*", "excluded")
+    j = keyed(known).join(side(_task_totals_by_executor(log)), ["app_id", ATT, "executor_id"], "left")
     tasks = z("tasks")
     return j.select(
         "app_id", "attempt_id", "executor_id",
@@ -694,13 +674,9 @@ def executor_health(log: EventLog) -> DataFrame:
         F.when(tasks > 0, z("failed_tasks") / tasks).alias("failed_rate"))
 
 
-TIME_FIELDS = ("Timestamp", "time", "Submission Time", "Completion Time", "Launch Time",
-               "Finish Time")
-
-
 def app_summary(log: EventLog) -> DataFrame:
     """Per attempt: jobs, failures, stage attempts, tasks, executor time, executors, time span."""
-    e = log.summary_facts()
+    e = log.lines("facts").where(F.col("event").isNotNull())
     is_task = F.col("event") == "SparkListenerTaskEnd"
     g = e.groupBy("app_id", "attempt_id").agg(
         F.count_if(F.col("event") == "SparkListenerJobStart").alias("jobs"),
@@ -719,13 +695,13 @@ def app_summary(log: EventLog) -> DataFrame:
 
 def bad_lines(log: EventLog) -> DataFrame:
     """Lines that are not events: a cut tail of a running attempt's last file, or corruption."""
-    cl = log.classified
-    bad = cl.where(F.col("event_full").isNull())
-    last_file = cl.groupBy("app_id", "attempt_id").agg(F.max("file_index").alias("last_file"))
-    last_line = cl.groupBy("log_path").agg(F.max("line_no").alias("last_line"))
-    ended = side(log.attempt_ends())
-    j = (keyed(bad).join(side(last_file), ["app_id", ATT], "left")
-         .join(last_line, "log_path", "left").join(ended, ["app_id", ATT], "left"))
+    lines = log.only("bad_line").lines("bad_line")
+    attempts = side(lines.groupBy("app_id", "attempt_id").agg(
+        F.max("file_index").alias("last_file"),
+        F.max(F.coalesce(F.col("event") == "SparkListenerApplicationEnd", F.lit(False))).alias("ended")))
+    last_line = lines.groupBy("log_path").agg(F.max("line_no").alias("last_line"))
+    bad = keyed(lines.where(F.col("event").isNull()))
+    j = bad.join(attempts, ["app_id", ATT], "left").join(last_line, "log_path", "left")
     tail = ((F.col("file_index") == F.col("last_file")) & (F.col("line_no") == F.col("last_line"))
             & ~F.coalesce(F.col("ended"), F.lit(False)))
     return j.select("log_path", "line_no", "line",
@@ -774,6 +750,7 @@ def executor_utilization(log: EventLog) -> DataFrame:
     is the sum of its tasks' Finish - Launch. Low values point at idle
     capacity, values near 1 at saturated executors.
     """
+    log = log.only("executor", "task", "facts")
     ex = executors(log).where(F.col("executor_id") != "driver")
     span = app_summary(log).select("app_id", "attempt_id", "last_event_time")
     j = keyed(ex).join(side(span), ["app_id", ATT], "left")

@@ -1,39 +1,30 @@
 """Event-log ingest: landed lines -> typed event tables, quarantine and tolerated tails.
 
-One pass over the lines writes a single table partitioned by event family::
+Each batch of lines is parsed once and written under its own number, so that a
+batch that runs again replaces what it wrote before::
 
-    root/events/family=<application|job|stage|task|executor|block|environment|sql|other>/
-    root/events/family=_bad/          lines that are not events, with the text and a reason
+    root/<application|job|stage|task|accumulator|executor|block|environment|sql>/batch=<n>/
+    root/lines/batch=<n>/       every line: event name, summary facts, text of bad lines
+    root/quarantine/            bad lines with their text and a reason
+    root/tolerated_tails/       the cut last lines of logs that are still running
 
-Each family partition carries its own typed struct column, decoded with the
-family's explicit schema, so reading one family reads only its partition and
-its column. Afterwards the small set of bad lines is split, using per-file
-and per-attempt facts read back from the written table, into
-``root/quarantine`` (corruption) and ``root/tolerated_tails`` (the cut last
-line of a log that is still running).
+The table of a family has the columns of its own explicit schema and is sorted
+by application, so a view reads the files of its families only, and of those
+the row groups of the application it asks for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinlake.sources.eventlog import FAMILIES, KEYS, SUMMARY_COLUMNS, classify, summary_columns
+from pinlake.session import work_dir
+from pinlake.sources.eventlog import EVERY_LINE, KEYS, TABLES, EventLog, decode, latest_landing
 
-BAD = "_bad"
-OUTPUT_COLUMNS = ("app_id", "attempt_id", "log_path", "line_no", "file_index", "event",
-                  "ingested_at")
+OUTPUT_COLUMNS = ("app_id", "attempt_id", "log_path", "line_no", "file_index", "event", "ingested_at")
 
 
-def family_of(event) -> "F.Column":
-    expr = None
-    for name, (events, _) in FAMILIES.items():
-        cond = event.isin(*events)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("other"))
-
-
-def bad_reason(line) -> "F.Column":
+def bad_reason(line: Column) -> Column:
     t = F.trim(line)
     return (F.when(line.isNull() | (t == ""), "blank")
             .when(F.regexp_replace(line, r"[\s\x{FEFF}]", "") == "", "byte_order_mark")
@@ -43,69 +34,61 @@ def bad_reason(line) -> "F.Column":
             .otherwise("no_event_name"))
 
 
-def decode(classified: DataFrame) -> DataFrame:
-    """Rows of the events table: keys, family, typed struct per family, bad-line text."""
-    is_event = F.col("event_full").isNotNull()
-    fam = F.when(is_event, family_of(F.col("event"))).otherwise(F.lit(BAD))
-    typed = [F.when(fam == name, F.from_json("line", schema)).alias(name)
-             for name, (_, schema) in FAMILIES.items()]
-    summary = summary_columns(F.col("line"), F.col("event"))
-    facts = [F.when(is_event, summary[c]).alias(c) for c in SUMMARY_COLUMNS]
-    return classified.select(
-        *KEYS, "event", "ingested_at", fam.alias("family"), *typed, *facts,
-        F.when(~is_event, F.col("line")).alias("bad_line"),
-        F.when(~is_event, bad_reason(F.col("line"))).alias("reason"))
+def _table_of(event: Column) -> Column:
+    """The family an event belongs to; tasks also have rows in the table of their accumulators."""
+    found = F.when(event.isNull(), F.lit("bad"))
+    for name, (events, _) in TABLES.items():
+        found = found.when(event.isin(*events), F.lit(name))
+    return found.otherwise(F.lit("other"))
+
+
+def store_batch(lines: DataFrame, root: str, batch: int) -> None:
+    """Decode landed lines once and write them to the tables under ``root`` as one batch."""
+    spark = lines.sparkSession
+    staged_at = work_dir(spark, "decoded-events")
+    decoded = latest_landing(decode(lines, (*TABLES, *EVERY_LINE))).select("r.*")
+    decoded.withColumn("family", _table_of(F.col("event"))).write.partitionBy("family").parquet(staged_at)
+    staged = spark.read.schema(decoded.schema.add("family", "string")).parquet(staged_at)
+    keys = [*KEYS, "ingested_at", "event"]
+    for name, (events, _) in TABLES.items():
+        own = staged.where(F.col("family") == ("task" if name == "accumulator" else name))
+        _write(own.select(*keys, f"{name}.*"), f"{root}/{name}/batch={batch}")
+    _write(staged.select(*keys, *EVERY_LINE), f"{root}/lines/batch={batch}")
 
 
-def write_events(decoded: DataFrame, root: str, mode: str = "overwrite") -> None:
-    decoded.write.mode(mode).partitionBy("family").parquet(f"{root}/events")
+def _write(rows: DataFrame, path: str) -> None:
+    rows.sortWithinPartitions("app_id", "log_path", "line_no").write.mode("overwrite").parquet(path)
 
 
-def split_bad_lines(spark, root: str) -> tuple[DataFrame, DataFrame]:
-    """(quarantine, tolerated_tails) from a written events table.
+def bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All bad lines stored so far, with a reason and whether each is a ``tail``.
 
-    A bad line is a tolerated tail when it is the last line of its attempt's
-    last file and the attempt logged no ApplicationEnd; any other is corrupt.
+    A tail is the last line of the last file of an attempt that has not ended.
     """
-    ev = spark.read.parquet(f"{root}/events")
-    att = F.coalesce(F.col("attempt_id"), F.lit(""))
-    last_file = ev.groupBy("app_id", att.alias("_att")).agg(
-        F.max("file_index").alias("last_file"),
-        F.max((F.col("event") == "SparkListenerApplicationEnd").cast("int")).alias("ended"))
-    last_line = ev.groupBy("log_path").agg(F.max("line_no").alias("last_line"))
-    bad = ev.where(F.col("family") == BAD).withColumn("_att", att)
-    j = bad.join(last_file, ["app_id", "_att"], "left").join(last_line, "log_path", "left")
-    tail = ((F.col("file_index") == F.col("last_file"))
-            & (F.col("line_no") == F.col("last_line"))
-            & (F.coalesce(F.col("ended"), F.lit(0)) == 0))
-    cols = ["log_path", "line_no", F.col("bad_line").alias("line"), "reason", "ingested_at"]
-    return j.where(~tail).select(*cols), j.where(tail).select(*cols)
+    from pinlake.operators import history
+
+    found = history.bad_lines(EventLog.from_ingested(spark, root))
+    return found.select("log_path", "line_no", "line", bad_reason(F.col("line")).alias("reason"),
+                        (F.col("kind") == "cut_tail").alias("tail"))
+
+
+def split_bad_lines(spark: SparkSession, root: str) -> None:
+    """Write ``quarantine`` and ``tolerated_tails`` anew: a later file can turn a tail into corruption."""
+    found = bad_lines(spark, root)
+    found.where(~F.col("tail")).drop("tail").write.mode("overwrite").parquet(f"{root}/quarantine")
+    found.where(F.col("tail")).drop("tail").write.mode("overwrite").parquet(f"{root}/tolerated_tails")
 
 
 def ingest(lines: DataFrame, root: str) -> DataFrame:
     """Batch ingest of all landed lines into ``root``; returns the event rows written.
 
-    A full rebuild: running it again on the same lines writes the same tables.
+    ``root`` must be new or hold what this function wrote before, which it replaces.
     """
-    spark = lines.sparkSession
-    write_events(decode(classify(lines)), root, "overwrite")
-    quarantine, tails = split_bad_lines(spark, root)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    tails.write.mode("overwrite").parquet(f"{root}/tolerated_tails")
-    return event_rows(spark, root)
+    store_batch(lines, root, 0)
+    split_bad_lines(lines.sparkSession, root)
+    return event_rows(lines.sparkSession, root)
 
 
-def event_rows(spark, root: str) -> DataFrame:
+def event_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per ingested event line, the latest landing of each (log_path, line_no)."""
-    ev = spark.read.parquet(f"{root}/events").where(F.col("family") != BAD)
-    best = F.max_by(F.struct(*[c for c in OUTPUT_COLUMNS if c not in ("log_path", "line_no")]),
-                    "ingested_at")
-    return ev.groupBy("log_path", "line_no").agg(best.alias("r")).select(
-        "r.app_id", "r.attempt_id", "log_path", "line_no", "r.file_index", "r.event",
-        "r.ingested_at")
-
-
-def family_table(spark, root: str, family: str) -> DataFrame:
-    """One typed family table: keys, event name and the family's decoded struct ``e``."""
-    ev = spark.read.parquet(f"{root}/events").where(F.col("family") == family)
-    return ev.select(*KEYS, "event", "ingested_at", F.col(family).alias("e"))
+    return EventLog.from_ingested(spark, root).lines("bad_line").where(F.col("event").isNotNull()).select(*OUTPUT_COLUMNS)

@@ -9,8 +9,9 @@ from pinlake.sources.eventlog import EventLog
 from pinlake.sources.tables import load
 
 
-def event_log(spark: SparkSession, data_dir: str) -> EventLog:
-    return EventLog.from_lines(load(spark, data_dir, "event_log_lines"))
+def event_log(spark: SparkSession, data_dir: str, app_id: str | None = None) -> EventLog:
+    """The landed event log, of one application if ``app_id`` is given."""
+    return EventLog.from_lines(load(spark, data_dir, "event_log_lines"), app_id)
 
 
 def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +152,10 @@ def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.executor_utilization(event_log(spark, data_dir))
 
 
-def ingested_event_log(spark: SparkSession, root: str) -> EventLog:
+def ingested_event_log(spark: SparkSession, root: str, app_id: str | None = None) -> EventLog:
     """The typed views over tables an earlier ``event_log_ingest`` wrote to ``root``.
 
-    Every ``history_*`` operator accepts this log as well; it reads each
-    family's partition and struct column and parses nothing again.
+    Every operator of ``pinlake.operators.history`` accepts this log as well; it
+    reads the tables of the families it needs and parses nothing again.
     """
-    return EventLog.from_ingested(spark, root)
+    return EventLog.from_ingested(spark, root, app_id)

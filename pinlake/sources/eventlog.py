@@ -1,4 +1,4 @@
-"""Spark event logs landed as lines: de-duplication, path parsing, validation, typed decoding.
+"""Spark event logs landed as lines: path parsing, validation and typed decoding in one pass.
 
 A landed line is ``(log_path, line_no, line, ingested_at)``. The application
 id and attempt come only from the path:
@@ -7,22 +7,21 @@ id and attempt come only from the path:
 * single files  ``.../<app>[_<attempt>][.codec][.inprogress]``
 
 A line is an event when it is one JSON object with a text ``Event`` field.
-Each event family is decoded with its own explicit schema; nothing is
-inferred. Event order within an attempt is ``(file_index, line_no)``.
+Event order within an attempt is ``(file_index, line_no)``.
 
-At scale the only shuffle of raw text is for files that hold a repeated
-line (a file that landed twice): repeats are found on a small key per line,
-lines of all other files pass straight through, and only the repeated files
-are de-duplicated per line.
+A view names the event families it needs with ``EventLog.only``. Lines of other
+families are dropped by a substring test, the rest is parsed once with an
+explicit schema, and what was decoded is dealt out by line so that a line that
+landed twice counts once. Everything the view then groups or joins starts from
+that one exchange, so the log is read once and raw text is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from pinlake.operators.joins import small_side
-from pinlake.session import cut_lineage
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ROLLED = r"/eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$"
 _SINGLE = r"/([^/.]+)[^/]*$"
@@ -52,128 +51,107 @@ def path_columns(path: Column) -> list[Column]:
             index.alias("file_index")]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each (log_path, line_no) once, from its latest landing, with path columns.
+def whole_object(line: Column, fields: dict[str, str]) -> Column:
+    """What a line holds if it is exactly one JSON object: ``event_full`` and the decoded ``e``.
 
-    Repeats are found on a 16-byte key per line (a 64-bit hash of the path
-    and the line number), so the full text is shuffled only for the few
-    files that hold a repeated line; every other line passes through
-    without a shuffle. A hash collision between two paths only sends more
-    lines through the exact de-duplication, never fewer.
-    """
-    h = F.xxhash64("log_path").alias("path_hash")
-    repeated = (lines.select(h, "line_no").groupBy("path_hash", "line_no").count()
-                .where(F.col("count") > 1).select("path_hash").distinct())
-    rep = small_side(cut_lineage(repeated))
-    hashed = lines.withColumn("path_hash", F.xxhash64("log_path"))
-    once = hashed.join(rep, "path_hash", "left_anti")
-    again = hashed.join(rep, "path_hash", "left_semi").groupBy("log_path", "line_no").agg(
-        F.max_by(F.struct("line", "ingested_at"), "ingested_at").alias("l")
-    ).select("log_path", "line_no", "l.line", "l.ingested_at")
-    both = once.select("log_path", "line_no", "line", "ingested_at").unionByName(again)
-    return both.select(*path_columns(F.col("log_path")), "log_path", "line_no", "line",
-                       "ingested_at")
-
-
-def json_objects(line: Column, schema: str) -> Column:
-    """The JSON objects of a line as an array; null if anything else stands between or after them.
-
-    The parser stops at the end of a value. Brackets around the line make it read all of it.
+    ``event_full`` is null if anything stands before or after the object, or if
+    its ``Event`` is not text. The JSON parser stops at the end of a value, so
+    the line is put into a list in front of its own hash: only a line that does
+    not end the list itself leaves the hash as the second and last element.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>")
+    own_hash = F.xxhash64(line)
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {"Event": "VARIANT", **fields, "line_hash": "BIGINT"}.items())
+    listed = F.concat(F.lit("["), line, F.lit(',{"line_hash":'), own_hash.cast("string"), F.lit("}]"))
 
+    def checked(items: Column) -> Column:
+        first, last = F.get(items, F.lit(0)), F.get(items, F.lit(1))
+        event = first.getField("Event")
+        whole = (F.size(items) == 2) & (last.getField("line_hash") == own_hash) & (F.schema_of_variant(event) == "STRING")
+        return F.struct(F.when(whole, F.try_variant_get(event, "$", "string")).alias("event_full"), first.alias("e"))
 
-def event_name(line: Column) -> Column:
-    """The full Event name of a valid event line, else null.
+    # Inside the function the parsed line has a name, so it is parsed once.
+    return F.get(F.transform(F.array(F.from_json(listed, f"ARRAY<STRUCT<{schema}>>")), checked), F.lit(0))
 
-    The line must parse as one JSON object (nothing before or after it) whose
-    ``Event`` field is text.
-    """
-    def name(objects: Column) -> Column:
-        event = F.get(objects, F.lit(0)).getField("Event")
-        return F.when((F.size(objects) == 1) & (F.schema_of_variant(event) == "STRING"),
-                      F.try_variant_get(event, "$", "string"))
 
-    # Inside the function the parsed line has a name, so it is parsed once.
-    return F.get(F.transform(F.array(json_objects(line, "`Event` VARIANT")), name), F.lit(0))
-
-
-def classify(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``event_full`` (null for a bad line) and the short ``event``."""
-    d = distinct_lines(lines)
-    d = d.withColumn("event_full", event_name(F.col("line")))
-    return d.withColumn("event", short_event(F.col("event_full")))
-
-
-# Explicit schemas of the event families, as Spark DDL.
-APPLICATION_SCHEMA = ("`App Name` STRING, `App ID` STRING, `Timestamp` BIGINT, `User` STRING, "
-                      "`ExitCode` INT, `Spark Version` STRING")
-JOB_SCHEMA = (
-    "`Job ID` INT, `Submission Time` BIGINT, `Completion Time` BIGINT, `Stage IDs` ARRAY<INT>, "
-    "`Stage Infos` ARRAY<STRUCT<`Stage ID`: INT, `Stage Attempt ID`: INT, `Stage Name`: STRING, "
-    "`Number of Tasks`: INT>>, `Properties` MAP<STRING, STRING>, "
-    "`Job Result` STRUCT<`Result`: STRING>"
-)
-STAGE_SCHEMA = (
-    "`Stage Info` STRUCT<`Stage ID`: INT, `Stage Attempt ID`: INT, `Stage Name`: STRING, "
-    "`Number of Tasks`: INT, `Submission Time`: BIGINT, `Completion Time`: BIGINT, "
-    "`Failure Reason`: STRING>"
-)
-TASK_SCHEMA = (
-    "`Stage ID` INT, `Stage Attempt ID` INT, "
-    "`Task End Reason` STRUCT<`Reason`: STRING, `Class Name`: STRING>, "
-    "`Task Info` STRUCT<`Task ID`: BIGINT, `Index`: INT, `Attempt`: INT, `Executor ID`: STRING, "
-    "`Host`: STRING, `Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN, "
-    "`Killed`: BOOLEAN, `Accumulables`: ARRAY<STRUCT<`ID`: BIGINT, `Name`: STRING, "
-    "`Update`: STRING>>>, "
-    "`Task Metrics` STRUCT<`Executor Run Time`: BIGINT, `Executor CPU Time`: BIGINT, "
-    "`JVM GC Time`: BIGINT, `Result Size`: BIGINT, `Peak Execution Memory`: BIGINT, "
-    "`Memory Bytes Spilled`: BIGINT, `Disk Bytes Spilled`: BIGINT, "
-    "`Input Metrics`: STRUCT<`Bytes Read`: BIGINT, `Records Read`: BIGINT>, "
-    "`Shuffle Read Metrics`: STRUCT<`Remote Bytes Read`: BIGINT, `Local Bytes Read`: BIGINT, "
-    "`Total Records Read`: BIGINT>, "
-    "`Shuffle Write Metrics`: STRUCT<`Shuffle Bytes Written`: BIGINT, "
-    "`Shuffle Records Written`: BIGINT>>"
-)
-EXECUTOR_SCHEMA = (
-    "`Executor ID` STRING, `Timestamp` BIGINT, "
-    "`Executor Info` STRUCT<`Host`: STRING, `Total Cores`: INT>, `Removed Reason` STRING, "
-    "`Block Manager ID` STRUCT<`Executor ID`: STRING, `Host`: STRING, `Port`: INT>, "
-    "`Maximum Memory` BIGINT, `executorId` STRING, `time` BIGINT, `taskFailures` INT, "
-    "`processId` STRING, `info` STRUCT<`hostPort`: STRING, `cores`: INT>"
-)
-BLOCK_SCHEMA = (
-    "`Block Updated Info` STRUCT<`Block Manager ID`: STRUCT<`Executor ID`: STRING, "
-    "`Host`: STRING, `Port`: INT>, `Block ID`: STRING, `Memory Size`: BIGINT, "
-    "`Disk Size`: BIGINT>, `RDD ID` INT"
-)
-ENVIRONMENT_SCHEMA = (
-    "`JVM Information` MAP<STRING, STRING>, `Spark Properties` MAP<STRING, STRING>, "
-    "`Hadoop Properties` MAP<STRING, STRING>, `System Properties` MAP<STRING, STRING>, "
-    "`Metrics Properties` MAP<STRING, STRING>, `Classpath Entries` MAP<STRING, STRING>"
-)
-SQL_SCHEMA = (
-    "`executionId` BIGINT, `description` STRING, `time` BIGINT, `errorMessage` STRING, "
-    "`sparkPlanInfo` STRING, `accumUpdates` ARRAY<ARRAY<BIGINT>>"
-)
-
-FAMILIES = {
-    "application": (("SparkListenerApplicationStart", "SparkListenerApplicationEnd",
-                     "SparkListenerLogStart"), APPLICATION_SCHEMA),
-    "job": (("SparkListenerJobStart", "SparkListenerJobEnd"), JOB_SCHEMA),
-    "stage": (("SparkListenerStageSubmitted", "SparkListenerStageCompleted"), STAGE_SCHEMA),
-    "task": (("SparkListenerTaskEnd",), TASK_SCHEMA),
-    "executor": (("SparkListenerExecutorAdded", "SparkListenerExecutorRemoved",
-                  "SparkListenerBlockManagerAdded", "SparkListenerExecutorExcluded",
-                  "SparkListenerExecutorUnexcluded", "SparkListenerMiscellaneousProcessAdded"),
-                 EXECUTOR_SCHEMA),
-    "block": (("SparkListenerBlockUpdated", "SparkListenerUnpersistRDD"), BLOCK_SCHEMA),
-    "environment": (("SparkListenerEnvironmentUpdate",), ENVIRONMENT_SCHEMA),
-    "sql": (("SparkListenerSQLExecutionStart", "SparkListenerSQLExecutionEnd",
-             "SparkListenerSQLAdaptiveExecutionUpdate", "SparkListenerDriverAccumUpdates"),
-            SQL_SCHEMA),
+def event_name(line: Column) -> Column:
+    """The full Event name of a valid event line, else null."""
+    return whole_object(line, {}).getField("event_full")
+
+
+_BLOCK_MANAGER = "STRUCT<`Executor ID`: STRING, `Host`: STRING, `Port`: INT>"
+_TEXTS = "MAP<STRING, STRING>"
+#: Types of the top-level event fields that are decoded; none is inferred.
+FIELDS = {
+    "App Name": "STRING", "App ID": "STRING", "Timestamp": "BIGINT", "User": "STRING", "ExitCode": "INT",
+    "Spark Version": "STRING",
+    "Job ID": "INT", "Submission Time": "BIGINT", "Completion Time": "BIGINT", "Stage IDs": "ARRAY<INT>",
+    "Stage Infos": "ARRAY<STRUCT<`Stage ID`: INT, `Stage Attempt ID`: INT, `Stage Name`: STRING, "
+                   "`Number of Tasks`: INT>>",
+    "Properties": _TEXTS, "Job Result": "STRUCT<`Result`: STRING, `Exception`: STRUCT<`Message`: STRING>>",
+    "Stage Info": "STRUCT<`Stage ID`: INT, `Stage Attempt ID`: INT, `Stage Name`: STRING, `Number of Tasks`: INT, "
+                  "`Submission Time`: BIGINT, `Completion Time`: BIGINT, `Failure Reason`: STRING>",
+    "Stage ID": "INT", "Stage Attempt ID": "INT",
+    "Task End Reason": "STRUCT<`Reason`: STRING, `Class Name`: STRING>",
+    "Task Info": "STRUCT<`Task ID`: BIGINT, `Index`: INT, `Attempt`: INT, `Executor ID`: STRING, `Host`: STRING, "
+                 "`Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN, `Killed`: BOOLEAN>",
+    "Task Metrics": "STRUCT<`Executor Run Time`: BIGINT, `Executor CPU Time`: BIGINT, `JVM GC Time`: BIGINT, "
+                    "`Result Size`: BIGINT, `Peak Execution Memory`: BIGINT, `Memory Bytes Spilled`: BIGINT, "
+                    "`Disk Bytes Spilled`: BIGINT, `Input Metrics`: STRUCT<`Bytes Read`: BIGINT, `Records Read`: BIGINT>, "
+                    "`Shuffle Read Metrics`: STRUCT<`Remote Bytes Read`: BIGINT, `Local Bytes Read`: BIGINT, "
+                    "`Total Records Read`: BIGINT>, `Shuffle Write Metrics`: STRUCT<`Shuffle Bytes Written`: BIGINT, "
+                    "`Shuffle Records Written`: BIGINT>>",
+    "Executor ID": "STRING", "Executor Info": "STRUCT<`Host`: STRING, `Total Cores`: INT>",
+    "Removed Reason": "STRING", "Block Manager ID": _BLOCK_MANAGER, "Maximum Memory": "BIGINT",
+    "executorId": "STRING", "time": "BIGINT", "taskFailures": "INT", "processId": "STRING",
+    "info": "STRUCT<`hostPort`: STRING, `cores`: INT>",
+    "Block Updated Info": f"STRUCT<`Block Manager ID`: {_BLOCK_MANAGER}, `Block ID`: STRING, `Memory Size`: BIGINT, "
+                          "`Disk Size`: BIGINT>",
+    "RDD ID": "INT",
+    "JVM Information": _TEXTS, "Spark Properties": _TEXTS, "Hadoop Properties": _TEXTS, "System Properties": _TEXTS,
+    "Metrics Properties": _TEXTS, "Classpath Entries": _TEXTS,
+    "executionId": "BIGINT", "description": "STRING", "errorMessage": "STRING",
+    "physicalPlanDescription": "STRING", "sparkPlanInfo": "STRING", "accumUpdates": "ARRAY<ARRAY<BIGINT>>",
 }
 
+#: Part of ``Task Info``. It is larger than all the rest of a task, so only those who ask for it carry it along.
+UPDATES = "Accumulables"
+_WITH_UPDATES = FIELDS["Task Info"][:-1] + f", `{UPDATES}`: ARRAY<STRUCT<`ID`: BIGINT, `Name`: STRING, `Update`: STRING>>>"
+
+_SQL_PLANS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
+#: Event families that are stored as tables: their events and fields.
+TABLES = {
+    "application": (("SparkListenerApplicationStart", "SparkListenerApplicationEnd", "SparkListenerLogStart"),
+                    ("App Name", "App ID", "Timestamp", "User", "ExitCode", "Spark Version")),
+    "job": (("SparkListenerJobStart", "SparkListenerJobEnd"),
+            ("Job ID", "Submission Time", "Completion Time", "Stage IDs", "Stage Infos", "Properties", "Job Result")),
+    "stage": (("SparkListenerStageSubmitted", "SparkListenerStageCompleted"), ("Stage Info",)),
+    "task": (("SparkListenerTaskEnd",),
+             ("Stage ID", "Stage Attempt ID", "Task End Reason", "Task Info", "Task Metrics")),
+    "accumulator": (("SparkListenerTaskEnd",), (UPDATES,)),
+    "executor": (("SparkListenerExecutorAdded", "SparkListenerExecutorRemoved", "SparkListenerBlockManagerAdded",
+                  "SparkListenerExecutorExcluded", "SparkListenerExecutorUnexcluded",
+                  "SparkListenerMiscellaneousProcessAdded"),
+                 ("Executor ID", "Timestamp", "Executor Info", "Removed Reason", "Block Manager ID", "Maximum Memory",
+                  "executorId", "time", "taskFailures", "processId", "info")),
+    "block": (("SparkListenerBlockUpdated", "SparkListenerUnpersistRDD"), ("Block Updated Info", "RDD ID")),
+    "environment": (("SparkListenerEnvironmentUpdate",),
+                    ("JVM Information", "Spark Properties", "Hadoop Properties", "System Properties",
+                     "Metrics Properties", "Classpath Entries")),
+    "sql": ((*_SQL_PLANS, "SparkListenerSQLExecutionEnd", "SparkListenerDriverAccumUpdates"),
+            ("executionId", "description", "time", "errorMessage", "physicalPlanDescription", "sparkPlanInfo",
+             "accumUpdates")),
+}
+#: Smaller parts of those tables that some views get by with: the table, its events and fields.
+PARTS = {
+    "execution": ("sql", ("SparkListenerSQLExecutionStart", "SparkListenerSQLExecutionEnd"),
+                  ("executionId", "description", "time", "errorMessage")),
+    "plan_text": ("sql", _SQL_PLANS, ("executionId", "description", "physicalPlanDescription")),
+} | {name: (name, *of) for name, of in TABLES.items()}
+#: Parts that every line has: what an attempt summary adds up, and the text of lines that are no events.
+EVERY_LINE = ("facts", "bad_line")
+FACT_FIELDS = ("Timestamp", "time", "Submission Time", "Completion Time", "Job Result", "Stage Info", "Task Info",
+               "Task Metrics", "Executor ID")
+
 
 def _ms(c: Column) -> Column:
     return F.timestamp_millis(c)
@@ -184,121 +162,156 @@ def z(path: str) -> Column:
     return F.coalesce(F.col(path), F.lit(0)).cast("long")
 
 
-SUMMARY_SCHEMA = (
-    "`Timestamp` BIGINT, `time` BIGINT, `Submission Time` BIGINT, `Completion Time` BIGINT, "
-    "`Job Result` STRUCT<`Result`: STRING>, "
-    "`Stage Info` STRUCT<`Submission Time`: BIGINT, `Completion Time`: BIGINT>, "
-    "`Task Info` STRUCT<`Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN, "
-    "`Killed`: BOOLEAN>, `Task Metrics` STRUCT<`Executor Run Time`: BIGINT>, `Executor ID` STRING"
-)
-SUMMARY_COLUMNS = ("job_failed", "task_failed", "task_run_time", "executor_added", "t_min", "t_max")
-
-
-def summary_columns(line: Column, event: Column) -> dict[str, Column]:
+def summary_facts(event: Column, e: Column) -> Column:
     """Per event line: the facts an attempt summary adds up, and its earliest and latest time.
 
     Times are the ``Timestamp``, ``time``, ``Submission Time`` and ``Completion
     Time`` fields, also inside ``Stage Info``, and ``Launch Time`` and ``Finish
     Time`` inside ``Task Info``; zero means unset.
     """
-    e = F.from_json(line, SUMMARY_SCHEMA)
+    info = e.getField("Task Info")
     stamps = F.filter(F.array(
         e.getField("Timestamp"), e.getField("time"), e.getField("Submission Time"),
         e.getField("Completion Time"), e.getField("Stage Info").getField("Submission Time"),
         e.getField("Stage Info").getField("Completion Time"),
-        e.getField("Task Info").getField("Launch Time"),
-        e.getField("Task Info").getField("Finish Time")), lambda v: v.isNotNull() & (v > 0))
-    info = e.getField("Task Info")
+        info.getField("Launch Time"), info.getField("Finish Time")), lambda v: v.isNotNull() & (v > 0))
     is_task = event == "SparkListenerTaskEnd"
-    return {
-        "job_failed": (event == "SparkListenerJobEnd")
-        & (e.getField("Job Result").getField("Result") == "JobFailed"),
-        "task_failed": is_task & F.coalesce(info.getField("Failed"), F.lit(False))
-        & ~F.coalesce(info.getField("Killed"), F.lit(False)),
-        "task_run_time": F.when(is_task, e.getField("Task Metrics").getField("Executor Run Time")),
-        "executor_added": F.when(event == "SparkListenerExecutorAdded", e.getField("Executor ID")),
-        "t_min": F.array_min(stamps),
-        "t_max": F.array_max(stamps),
+    return F.struct(
+        ((event == "SparkListenerJobEnd") & (e.getField("Job Result").getField("Result") == "JobFailed"))
+        .alias("job_failed"),
+        (is_task & F.coalesce(info.getField("Failed"), F.lit(False)) & ~F.coalesce(info.getField("Killed"), F.lit(False)))
+        .alias("task_failed"),
+        F.when(is_task, e.getField("Task Metrics").getField("Executor Run Time")).alias("task_run_time"),
+        F.when(event == "SparkListenerExecutorAdded", e.getField("Executor ID")).alias("executor_added"),
+        F.array_min(stamps).alias("t_min"), F.array_max(stamps).alias("t_max"))
+
+
+def decode(lines: DataFrame, parts: tuple[str, ...]) -> DataFrame:
+    """Lines with their path columns, ``event`` and a struct for each of ``parts``, parsed once.
+
+    Unless a part covers every line, lines of other events are left out.
+    """
+    every = any(p in EVERY_LINE for p in parts)
+    events = {e for p in parts if p in PARTS for e in PARTS[p][1]}
+    names = {f for p in parts if p in PARTS for f in PARTS[p][2]} | set(FACT_FIELDS if "facts" in parts else ())
+    if not every:
+        mentioned = F.lit(False)
+        for event in sorted(events):
+            mentioned = mentioned | F.col("line").contains(event)
+        lines = lines.where(mentioned)
+    # The generator keeps later tests on the parsed line from being pushed below it, where they would parse it again.
+    fields = {f: FIELDS[f] for f in FIELDS if f in names}
+    if UPDATES in names:
+        fields["Task Info"] = _WITH_UPDATES
+    parsed = lines.select("log_path", "line_no", "ingested_at", "line",
+                          F.inline(F.array(whole_object(F.col("line"), fields))))
+    parsed = parsed.withColumn("event", short_event(F.col("event_full")))
+    if not every:
+        parsed = parsed.where(F.col("event").isin(*events))
+    event, e = F.col("event"), F.col("e")
+
+    def field(name: str) -> Column:
+        if name == UPDATES:
+            return e.getField("Task Info").getField(UPDATES).alias(name)
+        value = e.getField(name)
+        return (value.dropFields(UPDATES) if name == "Task Info" and UPDATES in names else value).alias(name)
+
+    made = {
+        "facts": lambda: F.when(event.isNotNull(), summary_facts(event, e)),
+        "bad_line": lambda: F.when(event.isNull(), F.struct("line")),
     }
+    return parsed.select(*path_columns(F.col("log_path")), "log_path", "line_no", "ingested_at", "event", *[
+        (made[p]() if p in made else F.when(event.isin(*PARTS[p][1]), F.struct(*map(field, PARTS[p][2]))))
+        .alias(p) for p in parts])
+
+
+def latest_landing(decoded: DataFrame) -> DataFrame:
+    """Each (log_path, line_no) once, as it landed last, in a struct ``r``.
+
+    The struct is built before the exchange and taken apart after it, so all
+    readers of the result share one exchange, whichever columns and rows they use.
+    """
+    return decoded.repartition("log_path", "line_no").groupBy("log_path", "line_no").agg(
+        F.max_by(F.struct(*decoded.columns), "ingested_at").alias("r")).select("r")
+
+
+def of_application(rows: DataFrame, app_id: str | None) -> DataFrame:
+    """The lines of one application, told by their path before anything is parsed."""
+    if app_id is None:
+        return rows
+    path = F.col("log_path")
+    return rows.where(path.contains(app_id) & (path_columns(path)[0] == app_id))
 
 
 class EventLog:
     """Typed views of one set of landed event-log lines.
 
-    Built from raw lines (``from_lines``), or from the tables a previous
-    ingest wrote (``from_ingested``), in which case nothing is parsed again:
-    each family is read from its own partition and struct column. Every
-    method returns a lazy frame keyed by ``app_id, attempt_id`` plus the
-    position ``file_index, line_no``.
+    Built from raw lines (``from_lines``), or from the tables a previous ingest
+    wrote (``from_ingested``), in which case nothing is parsed again and only the
+    tables of the families asked for are read. With ``app_id`` it covers that
+    application alone. Every method returns a lazy frame keyed by ``app_id,
+    attempt_id`` plus the position ``file_index, line_no``.
     """
 
-    def __init__(self, classified: DataFrame, ingested: DataFrame | None = None):
-        self.classified = classified
-        self.ingested = ingested
+    def __init__(self, read: Callable[[tuple[str, ...]], DataFrame], parts: tuple[str, ...] = ()):
+        self._read = read
+        self._parts = parts
+        self._rows = latest_landing(read(parts)) if parts else None
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "EventLog":
-        return cls(classify(lines))
+    def from_lines(cls, lines: DataFrame, app_id: str | None = None) -> "EventLog":
+        return cls(lambda parts: decode(of_application(lines, app_id), parts))
 
     @classmethod
-    def from_ingested(cls, spark, root: str) -> "EventLog":
-        """Views over ``root/events`` as written by the batch or streaming ingest.
-
-        A line landed more than once keeps its latest landing, as in the
-        raw-line views.
-        """
-        ev = spark.read.parquet(f"{root}/events")
-        latest = F.max("ingested_at").over(Window.partitionBy("log_path", "line_no"))
-        ev = ev.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")) \
-            .drop("_latest").dropDuplicates(["log_path", "line_no"])
-        classified = ev.select(
-            *KEYS, "ingested_at", F.col("bad_line").alias("line"),
-            F.when(F.col("family") != "_bad", F.col("event")).alias("event_full"),
-            F.when(F.col("family") != "_bad", F.col("event")).alias("event"),
-            *[F.col(c) for c in SUMMARY_COLUMNS])
-        return cls(classified, ev)
-
-    def summary_facts(self) -> DataFrame:
-        """Per event line: app, attempt, event and the columns of ``summary_columns``."""
-        ev = self.events()
-        if self.ingested is not None:
-            return ev.select("app_id", "attempt_id", "event", *SUMMARY_COLUMNS)
-        facts = summary_columns(F.col("line"), F.col("event"))
-        return ev.select("app_id", "attempt_id", "event",
-                         *[facts[c].alias(c) for c in SUMMARY_COLUMNS])
+    def from_ingested(cls, spark: SparkSession, root: str, app_id: str | None = None) -> "EventLog":
+        """Views over the tables that the batch or streaming ingest wrote under ``root``."""
+
+        def table(name: str) -> DataFrame:
+            return of_application(spark.read.parquet(f"{root}/{name}"), app_id)
+
+        def read(parts: tuple[str, ...]) -> DataFrame:
+            keys = [*KEYS, "ingested_at", "event"]
+            every = [p for p in parts if p in EVERY_LINE]
+            found = [table("lines").select(*keys, *every)] if every else []
+            for p in (p for p in parts if p in PARTS):
+                name, events, fields = PARTS[p]
+                found.append(table(name).where(F.col("event").isin(*events)).select(
+                    *keys, F.struct(*[F.col(f"`{f}`") for f in fields]).alias(p)))
+            rows = found[0]
+            for other in found[1:]:
+                rows = rows.unionByName(other, allowMissingColumns=True)
+            events = [e for p in parts if p in PARTS for e in PARTS[p][1]]
+            if len(found) == 1 or (not every and len(events) == len(set(events))):
+                return rows
+            # A line in several of these tables has a part of it in each.
+            return rows.groupBy(*keys).agg(*[F.first(p, ignorenulls=True).alias(p) for p in parts])
+
+        return cls(read)
+
+    def only(self, *parts: str) -> "EventLog":
+        """The log narrowed to some parts, which all views built on it read in one pass."""
+        if self._rows is None:
+            return EventLog(self._read, parts)
+        if not set(parts) <= set(self._parts):
+            raise ValueError(f"a log narrowed to {self._parts} does not hold {parts}")
+        return self
+
+    def lines(self, part: str) -> DataFrame:
+        """Every line with its event name (null if it is no event) and the columns of one part."""
+        return self.only(part)._rows.select(
+            *[F.col(f"r.{k}") for k in (*KEYS, "ingested_at", "event")], F.col(f"r.{part}.*"))
 
     def events(self) -> DataFrame:
-        return self.classified.where(F.col("event_full").isNotNull())
+        return self.lines("bad_line").where(F.col("event").isNotNull()).drop("line")
 
     def bad_lines(self) -> DataFrame:
-        return self.classified.where(F.col("event_full").isNull())
+        return self.lines("bad_line").where(F.col("event").isNull())
 
     def family(self, name: str) -> DataFrame:
-        """Events of one family, decoded once with the family's schema (plus ``Event``).
-
-        A cheap substring test runs first, so lines of other families never
-        reach the JSON parser. The decoded struct is produced by a generator,
-        which keeps the later test on its ``Event`` field from being pushed
-        below it, so each line is parsed once. The test matches what
-        ``classify`` calls an event: one JSON object with a text ``Event``.
-        """
-        names, schema = FAMILIES[name]
-        if self.ingested is not None:
-            ing = self.ingested.where(F.col("family") == name)
-            return ing.select(*KEYS, "event", F.col(name).alias("e"))
-        hint = None
-        for n in names:
-            c = F.col("line").contains(n)
-            hint = c if hint is None else hint | c
-        d = self.lines_for_decode().where(hint)
-        parsed = json_objects(F.col("line"), f"`Event` STRING, {schema}")
-        ev = d.select(*KEYS, F.inline(F.array(F.struct(parsed.alias("objects")))))
-        ev = ev.where(F.size("objects") == 1).withColumn("e", F.get("objects", F.lit(0)))
-        ev = ev.withColumn("event", short_event(F.col("e.Event")))
-        return ev.where(F.col("event").isin(*names)).select(*KEYS, "event", "e")
-
-    def lines_for_decode(self) -> DataFrame:
-        return self.classified.drop("event_full", "event")
+        """The events of one part, with its decoded fields in ``e``."""
+        rows = self.only(name)._rows
+        return rows.where(F.col("r.event").isin(*PARTS[name][1])).select(
+            *[F.col(f"r.{k}") for k in (*KEYS, "event")], F.col(f"r.{name}").alias("e"))
 
     # -- decoded families --------------------------------------------------------
 
@@ -318,7 +331,8 @@ class EventLog:
                         F.col("e.`Stage IDs`").alias("stage_ids"),
                         F.col("e.`Stage Infos`").alias("stage_infos"),
                         F.col("e.`Properties`").alias("properties"),
-                        F.col("e.`Job Result`.`Result`").alias("result"))
+                        F.col("e.`Job Result`.`Result`").alias("result"),
+                        F.col("e.`Job Result`.`Exception`.`Message`").alias("message"))
 
     def stages_raw(self) -> DataFrame:
         f = self.family("stage")
@@ -353,7 +367,6 @@ class EventLog:
             (reason == "Success").alias("is_success"),
             (failed & ~killed).alias("is_failed"),
             killed.alias("is_killed"),
-            F.col(f"{i}.`Accumulables`").alias("accumulables"),
             F.col(f"{m}.`Executor Run Time`").alias("run_time_raw"),
             z(f"{m}.`Executor Run Time`").alias("run_time"),
             z(f"{m}.`Executor CPU Time`").alias("cpu_time"),
@@ -408,15 +421,31 @@ class EventLog:
                         F.col("e.`Metrics Properties`").alias("metrics"),
                         F.col("e.`Classpath Entries`").alias("classpath"))
 
-    def sql_raw(self) -> DataFrame:
-        f = self.family("sql")
+    def executions_raw(self) -> DataFrame:
+        f = self.family("execution")
         return f.select(*KEYS, "event", F.col("e.executionId").alias("execution_id"),
                         F.col("e.description").alias("description"),
                         _ms(F.col("e.time")).alias("ts"),
-                        F.col("e.errorMessage").alias("error_message"),
+                        F.col("e.errorMessage").alias("error_message"))
+
+    def plans_raw(self) -> DataFrame:
+        f = self.family("plan_text")
+        return f.select(*KEYS, "event", F.col("e.executionId").alias("execution_id"),
+                        F.col("e.description").alias("description"),
+                        F.col("e.physicalPlanDescription").alias("plan"))
+
+    def sql_raw(self) -> DataFrame:
+        f = self.family("sql")
+        return f.select(*KEYS, "event", F.col("e.executionId").alias("execution_id"),
                         F.col("e.sparkPlanInfo").alias("plan_json"),
                         F.col("e.accumUpdates").alias("accum_updates"))
 
+    def accumulator_updates(self) -> DataFrame:
+        """The accumulables of every ended task."""
+        f = self.family("accumulator")
+        return f.select(*KEYS, F.explode(f"e.`{UPDATES}`").alias("a")).select(
+            *KEYS, F.col("a.ID").alias("accumulator_id"), F.col("a.Update").alias("update"))
+
     def attempt_ends(self) -> DataFrame:
         """(app_id, attempt_id, ended): whether the attempt logged an ApplicationEnd."""
         a = self.applications()

@@ -1,9 +1,8 @@
 """Event logs as a stream: incremental ingest and hourly task throughput.
 
-``incremental_ingest`` decodes each micro-batch exactly like the batch
-ingest and appends it; rows already stored for the same line and landing
-are filtered out first, so a replayed batch or a re-landed file adds
-nothing, and readers keep the latest landing per line.
+``incremental_ingest`` stores each micro-batch exactly like the batch ingest,
+under the number of the batch, so a replayed batch replaces itself. Readers keep
+the latest landing of each line, so a file that lands again adds nothing.
 
 ``task_windows`` keeps one small row per TaskEnd line of every batch and
 counts them per application and UTC hour of their finish when read, each line
@@ -16,42 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinlake.operators import ingest as batch_ingest
-from pinlake.sources.eventlog import classify, event_name, path_columns
+from pinlake.operators import ingest
+from pinlake.sources.eventlog import event_name, path_columns
 from pinlake.streaming.sources import read_landing
 
 
-def _stored_keys(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame | None:
-    try:
-        ev = spark.read.parquet(f"{root}/events")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or \
-                "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return ev.select("log_path", "line_no", F.col("ingested_at").alias("stored_at")).join(
-        F.broadcast(paths), "log_path", "left_semi")
-
-
-def ingest_batch(batch: DataFrame, root: str) -> int:
-    """Decode one batch of landed lines and append what is not stored yet. Safe to replay."""
-    spark = batch.sparkSession
-    classified = classify(batch)
-    paths = batch.select("log_path").distinct()
-    stored = _stored_keys(spark, root, paths)
-    if stored is not None:
-        classified = classified.join(
-            stored, ["log_path", "line_no"], "left").where(
-            F.col("stored_at").isNull() | (F.col("ingested_at") > F.col("stored_at"))
-        ).drop("stored_at")
-    decoded = batch_ingest.decode(classified).cache()
-    n = decoded.count()
-    if n:
-        batch_ingest.write_events(decoded, root, "append")
-    decoded.unpersist()
-    return n
-
-
 def incremental_ingest(spark: SparkSession, lines_path: str, root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None):
     """Ingest every landed file not yet processed, then stop (``availableNow``).
@@ -60,10 +28,11 @@ def incremental_ingest(spark: SparkSession, lines_path: str, root: str, checkpoi
     were processed.
     """
     stream = read_landing(spark, lines_path, max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, root))
+    q = (stream.writeStream.foreachBatch(lambda batch, number: ingest.store_batch(batch, root, number))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return batch_ingest.event_rows(spark, root)
+    ingest.split_bad_lines(spark, root)
+    return ingest.event_rows(spark, root)
 
 
 def task_ends(lines: DataFrame) -> DataFrame:

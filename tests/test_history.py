@@ -104,6 +104,25 @@ def test_executor_utilization_is_busy_over_capacity(spark, sf001):
     assert ((m.utilization[ok] - expect).abs() < 1e-9).all()
 
 
+def scanned_files(df):
+    """Scans in the plan that ran, and the files that they read."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in plan.split("\n") if "FileScan" in line or "Scan parquet" in line]
+
+
+@pytest.mark.parametrize("name", ["history_jobs", "history_stages", "history_executors", "history_sql_executions",
+                                  "history_sql_metrics", "executor_utilization", "stage_runtime_anomaly",
+                                  "event_log_bad_lines"])
+def test_a_view_reads_the_log_once_and_runs_no_job_before(spark, sf001, name):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(name, name)
+    df = getattr(H, name)(spark, sf001)
+    started = tracker.getJobIdsForGroup(name)
+    assert len(started) <= 1  # the schema of the table is read from one of its files
+    assert len(scanned_files(df)) == 1
+
+
 @pytest.mark.parametrize("name", ["history_jobs", "history_stages", "history_stage_attempts",
                                   "history_executors", "history_app_summary", "history_events",
                                   "history_cached_rdds", "history_sql_metrics",
@@ -143,6 +162,7 @@ def test_an_event_line_is_one_whole_json_object(spark):
         '{"Event":"A","x":{"Event":1}}': "A", ' {"Event":"A"} ': "A", '{"Event":"A","Event":"B"}': "B",
         '{"Event":"A"}{"Event":"B"}': None, '{"Event":"A"},{"Event":"B"}': None, '{"Event":"A"} junk }': None,
         '{"Event":1,"n":{"Event":"x"}}': None, '[{"Event":"A"}]': None, '{"Event":"A","b":': None,
+        '{"Event":"A"}] [{}': None, '{"Event":"A"},{"line_hash":1}] junk': None, '{"Event":"A"}}': None,
         '{"x":1}': None, '{"Event":null}': None, "": None,
     }
     found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", event_name(F.col("line")))

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pinlake.operators import ingest
+from pinlake.sources.eventlog import TABLES
 from pinlake.sources.tables import load
 from pinlake.streaming import eventlog_stream
 from tests.oracle import rows_of
@@ -45,17 +46,23 @@ def test_incremental_ingest_restarts_equal_batch(spark, sf001, tmp_path):
     batch = ingest.ingest(lines, str(tmp_path / "batch"))
     cols = list(batch.columns)
     assert rows_of(streamed.select(*cols).toPandas(), cols) == rows_of(batch.toPandas(), cols)
-    stored = spark.read.parquet(f"{root}/events")
-    keys = stored.select("log_path", "line_no", "ingested_at")
+    keys = streamed.select("log_path", "line_no")
     assert keys.count() == keys.distinct().count()
+    for table in ("quarantine", "tolerated_tails", *TABLES):
+        one, two = (spark.read.parquet(f"{at}/{table}") for at in (root, tmp_path / "batch"))
+        if table in TABLES:
+            one, two = (x.drop("batch").dropDuplicates(["log_path", "line_no"]) for x in (one, two))
+        assert one.count() == two.count(), table
 
 
-def test_replayed_batch_adds_nothing(spark, sf001, tmp_path):
-    lines = load(spark, sf001, "event_log_lines")
+def test_replayed_batch_adds_nothing(spark, sf0001, tmp_path):
+    lines = load(spark, sf0001, "event_log_lines")
     root = str(tmp_path / "store")
-    first = eventlog_stream.ingest_batch(lines, root)
-    again = eventlog_stream.ingest_batch(lines, root)
-    assert first > 0 and again == 0
+    sizes = []
+    for _ in range(2):
+        ingest.store_batch(lines, root, 3)
+        sizes.append([spark.read.parquet(f"{root}/{t}").count() for t in ("lines", *TABLES)])
+    assert sizes[0] == sizes[1] and sizes[0][0] > 0
 
 
 def test_task_windows_restart_counts_once(spark, sf001, tmp_path):
