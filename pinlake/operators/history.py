@@ -122,13 +122,16 @@ def app_attempts(log: EventLog) -> DataFrame:
 # -- jobs and stages ------------------------------------------------------------------
 
 
-def _jobs(log: EventLog) -> DataFrame:
-    """Every started job with what its start and its end say; ``ended`` tells if there is an end."""
+def started_jobs(log: EventLog, with_start: bool = True) -> DataFrame:
+    """Every started job with what its start and its end say; ``ended`` tells if there is an end.
+
+    Without ``with_start``, jobs whose start is missing from the log count too.
+    """
     start = F.struct("submission_time", "stage_ids", "stage_infos", "properties")
     end = F.struct("completion_time", "result", "message", F.lit(True).alias("ended"))
     return log.jobs_raw().groupBy("app_id", "attempt_id", "job_id").agg(
         last_of("SparkListenerJobStart", start).alias("s"),
-        last_of("SparkListenerJobEnd", end).alias("e")).where(F.col("s").isNotNull()).select(
+        last_of("SparkListenerJobEnd", end).alias("e")).where(F.col("s").isNotNull() | ~F.lit(with_start)).select(
         "app_id", "attempt_id", "job_id", "s.*", "e.completion_time", "e.result", "e.message",
         F.coalesce("e.ended", F.lit(False)).alias("ended"))
 
@@ -136,7 +139,7 @@ def _jobs(log: EventLog) -> DataFrame:
 def jobs(log: EventLog) -> DataFrame:
     log = log.only("job", "application")
     ends = side(log.attempt_ends().withColumnRenamed("ended", "attempt_ended"))
-    j = keyed(_jobs(log)).join(ends, ["app_id", ATT], "left")
+    j = keyed(started_jobs(log)).join(ends, ["app_id", ATT], "left")
     last_info = F.element_at(F.col("stage_infos"), -1)
     name = F.coalesce(F.col("properties").getItem("spark.job.description"),
                       last_info.getField("Stage Name"))
@@ -174,7 +177,7 @@ def _task_counts(tasks: DataFrame, keys: list[str]) -> DataFrame:
 
 def job_stages(log: EventLog) -> DataFrame:
     log = log.only("job", "stage", "task")
-    s = keyed(_jobs(log))
+    s = keyed(started_jobs(log))
     declared = s.select(
         "app_id", "attempt_id", ATT, "job_id", F.col("ended").alias("job_ended"),
         F.explode_outer(F.array_distinct("stage_ids")).alias("stage_id"))
@@ -237,7 +240,7 @@ def stages(log: EventLog) -> DataFrame:
     seen = att.select(*STAGE_KEYS, "name", "num_tasks", "submission_time", "completion_time",
                       status.alias("status"))
     # Declared stages that never ran: pending while a declaring job is open, else skipped.
-    declared = keyed(_jobs(log)).select(
+    declared = keyed(started_jobs(log)).select(
         "app_id", "attempt_id", ATT, F.col("ended").alias("job_ended"),
         F.explode("stage_infos").alias("i"))
     declared = declared.select(
@@ -355,7 +358,7 @@ def stage_skew(log: EventLog, threshold: float = 5.0) -> DataFrame:
     per = per.withColumn("ratio", F.when(F.col("median_run_time_ms") != 0,
                                          F.col("max_run_time_ms") / F.col("median_run_time_ms")))
     per = per.where(F.col("ratio") >= threshold)
-    js = _jobs(log).select("app_id", "attempt_id", "job_id",
+    js = started_jobs(log).select("app_id", "attempt_id", "job_id",
                                  F.explode(F.array_distinct("stage_ids")).alias("stage_id"))
     j = keyed(js).join(side(per), ["app_id", ATT, "stage_id"])
     best = F.max_by(F.struct("stage_id", "stage_attempt_id", "tasks", "median_run_time_ms",
@@ -555,7 +558,7 @@ def sql_executions(log: EventLog) -> DataFrame:
         last_of("SparkListenerSQLExecutionStart", F.struct("description", "ts")).alias("s"),
         last_of("SparkListenerSQLExecutionEnd", F.struct("ts", "error_message")).alias("e")).where(
         F.col("s").isNotNull())
-    j = _jobs(log).select("app_id", "attempt_id", "job_id", "result", F.col("properties").getItem(
+    j = started_jobs(log).select("app_id", "attempt_id", "job_id", "result", F.col("properties").getItem(
         "spark.sql.execution.id").try_cast("bigint").alias("execution_id")).where(
         F.col("execution_id").isNotNull())
     jobs_of = j.groupBy("app_id", "attempt_id", "execution_id").agg(

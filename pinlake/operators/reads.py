@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -43,12 +43,6 @@ def filter_rows(df: DataFrame, where: str | None = None) -> DataFrame:
     return df.where(F.expr(where))
 
 
-def query_table(spark: SparkSession, table: str, columns: list[str] | None = None,
-                where: str | None = None) -> DataFrame:
-    """Filter, then project: the condition may use columns the projection drops."""
-    return project(filter_rows(table_scan(spark, table), where), columns)
-
-
 def _order_columns(order_by: list[str]):
     cols = []
     for name in order_by:
@@ -73,6 +67,30 @@ def top_k(df: DataFrame, order_by: list[str], k: int) -> DataFrame:
     return head.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
 
 
+def query_table(spark: SparkSession, table: str, columns: list[str] | None = None, where: str | None = None,
+                order_by: list[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Read a table in one call: a condition, an order, a limit and the columns to keep.
+
+    The condition and the order may use columns that are not kept. With a
+    ``limit`` the rows also carry ``rank``, their position in the order, and
+    ``truncated``, whether more rows qualified: one row more than asked for is
+    selected, and only those few rows are numbered. An unknown table or column
+    raises.
+    """
+    df = filter_rows(table_scan(spark, table), where)
+    missing = [c for c in (c.removeprefix("-") for c in order_by or []) if c not in df.columns]
+    if missing:
+        raise PinlakeError("invalid", f"unknown columns {missing}")
+    if limit is None:
+        return project(df.orderBy(*_order_columns(order_by)) if order_by else df, columns)
+    kept = project(df, columns).columns
+    head = top_k(df, order_by, limit + 1) if order_by else df.limit(limit + 1).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
+    more = F.max("rank").over(Window.partitionBy()) > limit
+    return head.withColumn("truncated", more).where(F.col("rank") <= limit).select(
+        "rank", *[F.col(f"`{c}`") for c in kept], "truncated")
+
+
 def bounded_result(df: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows and ``truncated``: whether more rows exist.
 
@@ -115,21 +133,16 @@ def summarize(df: DataFrame, columns: list[str] | None = None,
             qs = [float(p[:-1]) / 100 for p in pct]
             aggs.append(F.percentile_approx(x, qs, accuracy).alias(f"{c}|pct"))
     wide = df.agg(*aggs)
-    rows = []
-    for s in statistics:
-        vals = []
-        for c in columns:
-            if s in pct:
-                vals.append(F.col(f"`{c}|pct`")[pct.index(s)].alias(c))
-            elif s in ("count", "mean", "stddev", "min", "max"):
-                vals.append(F.col(f"`{c}|{s}`").alias(c))
-            else:
-                raise PinlakeError("invalid", f"unknown statistic {s!r}")
-        rows.append(wide.select(F.lit(s).alias("statistic"), *vals))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+
+    def value(statistic: str, column: str) -> Column:
+        if statistic in pct:
+            return F.col(f"`{column}|pct`")[pct.index(statistic)]
+        if statistic not in ("count", "mean", "stddev", "min", "max"):
+            raise PinlakeError("invalid", f"unknown statistic {statistic!r}")
+        return F.col(f"`{column}|{statistic}`")
+
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("statistic"), *[value(s, c).alias(c) for c in columns]) for s in statistics])))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinlake.errors import PinlakeError
+from pinlake.operators import diagnosis
 from pinlake.operators import history as h
-from pinlake.sources.eventlog import EventLog
+from pinlake.sources.eventlog import EventLog, of_application
 from pinlake.sources.tables import load
 
 
@@ -159,3 +161,30 @@ def ingested_event_log(spark: SparkSession, root: str, app_id: str | None = None
     reads the tables of the families it needs and parses nothing again.
     """
     return EventLog.from_ingested(spark, root, app_id)
+
+
+SHARED_SERVER = "app-20260901000000-0000"
+
+
+def application_timeline(spark: SparkSession, data_dir: str, app_id: str = SHARED_SERVER) -> DataFrame:
+    """The course of one application; one without a landed log raises."""
+    lines = load(spark, data_dir, "event_log_lines")
+    if of_application(lines, app_id).isEmpty():
+        raise PinlakeError("not_found", f"no event log of application {app_id!r}")
+    return diagnosis.application_timeline(EventLog.from_lines(lines, app_id))
+
+
+def job_failure_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.job_failure_diagnosis(event_log(spark, data_dir))
+
+
+def executor_utilization_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.executor_utilization_hourly(event_log(spark, data_dir))
+
+
+def environment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.environment_changes(event_log(spark, data_dir))
+
+
+def history_sql_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnosis.sql_plans(event_log(spark, data_dir))

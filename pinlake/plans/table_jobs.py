@@ -45,6 +45,21 @@ TABLE_TOP_K_SQL = """SELECT CAST(row_number() OVER (ORDER BY row_count DESC NULL
   run_id, transform, row_count FROM transform_runs ORDER BY row_count DESC NULLS LAST, run_id NULLS FIRST LIMIT 100"""
 
 
+def query_table(spark: SparkSession, data_dir: str, table: str = "orders",
+                columns: tuple[str, ...] = ("o_orderkey", "o_custkey", "o_totalprice"),
+                where: str = "o_orderpriority = '1-URGENT'",
+                order_by: tuple[str, ...] = ("-o_totalprice", "o_orderkey"), limit: int = 100) -> DataFrame:
+    """The urgent orders of highest price, and whether there are more."""
+    register(spark, data_dir, [table])
+    return reads.query_table(spark, table, list(columns), where, list(order_by), limit)
+
+
+QUERY_TABLE_SQL = """SELECT CAST(row_number() OVER w AS INT) AS rank, o_orderkey, o_custkey, o_totalprice,
+  count(*) OVER () > 100 AS truncated
+FROM orders WHERE o_orderpriority = '1-URGENT'
+WINDOW w AS (ORDER BY o_totalprice DESC NULLS LAST, o_orderkey NULLS FIRST) ORDER BY rank LIMIT 100"""
+
+
 def bounded_result(spark: SparkSession, data_dir: str,
                    table_name: str = "datalake.core.events_raw", limit: int = 1000) -> DataFrame:
     snaps = _scan(spark, data_dir, "table_snapshots").where(F.col("table_name") == table_name)

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("event_log_lines", "transform_runs", "table_snapshots", "versioned_rows",
-          "transform_requests")
+          "transform_requests", "orders")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
