@@ -266,3 +266,26 @@ def test_plan_equals_best_fit_piece_by_piece(seed):
             room.append(best - length)
     used = {first + k // each for _, _, n, each, first, _ in rows for k in range(n)}
     assert len(used) == len(room)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\t\n"])
+def test_lines_without_a_visible_character_are_blank(spark, end):
+    texts = ["one\n\ntwo\n", "three\n\none\n\nfour\n", "zero\none\n\ntwo\nlast\n"]
+    got = lines.remove_repeated_lines(documents(spark, [t.replace("\n", end) for t in texts])).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [t.replace("\n", end) for t in (*texts[:2], "zero\nlast\n")]
+
+
+def test_chunks_of_a_passage_do_not_depend_on_its_place(spark):
+    rng = random.Random(17)
+    passage = [sentence(rng, 5) for _ in range(200)]
+    texts = ["\n".join([*(sentence(rng, 5) for _ in range(n)), *passage]) for n in (0, 3, 10)]
+    runs = documents(spark, texts).selectExpr("doc_id", "text").select("doc_id", lines.line_runs(F.col("text")).alias("r"))
+    chunks = runs.selectExpr("doc_id", "inline(r)").filter("whole").groupBy("hash").count()
+    sizes = Counter(r["count"] for r in chunks.collect())
+    assert sizes[3] > 15 and sizes[1] + sizes[2] < 12
+
+
+def test_repeated_rows_keep_the_same_lines(spark):
+    docs = documents(spark, ["a b\nc d\ne f", "x\na b\nc d"])
+    got = Counter((r["doc_id"], r["text"]) for r in lines.remove_repeated_lines(docs.union(docs)).collect())
+    assert got == {(0, "a b\nc d\ne f"): 2, (1, "x"): 2}
