@@ -238,6 +238,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     linked to nothing: each keeps its own key as class. Keys are whole numbers;
     rows that share a key are told apart by their texts.
     """
+    return _classified(docs, key, text).select(F.col("doc").alias(key), "class_id", "n_copies", "n_links")
+
+
+def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """What ``near_duplicates`` tells of each row, its text's hashes, and whether it is the ``first`` of its class."""
     spark = docs.sparkSession
     body = named(docs, text).cast("string")
 
@@ -299,20 +304,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     verified = cut_lineage(each_group(in_blocks(sets, "root"), "root", "a long, b long, links long", verify))
     links = verified.groupBy(F.col("a").alias("text")).agg(F.sum("links").alias("n_links"))
     classes = components(verified.select("a", "b"))
-    first = classes.join(texts, "text").groupBy("root").agg(F.min("doc").alias("class_id"))
+    first = classes.join(texts, "text").groupBy("root").agg(F.min(F.struct("doc", "text")).alias("f")).select(
+        "root", F.col("f.doc").alias("class_id"), F.col("f.text").alias("first_text"))
     known = (
         texts.join(classes.join(first, "root"), "text", "left").join(links, "text", "left")
         .select("hash", "check", "n_copies", F.coalesce("class_id", "doc").alias("class_id"),
+                (F.coalesce("first_text", "text") == F.col("text")).alias("leads"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links")))
     wordless = F.col("signature").isNull()
     return signed.join(known, ["hash", "check"], "left").select(
-        F.col("doc").alias(key), F.when(wordless, F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "doc", "hash", "check", F.when(wordless, F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (wordless | (F.col("leads") & F.col("doc").eqNullSafe(F.col("class_id")))).alias("first"))
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest key of every class, with all its columns; repeated rows once."""
-    first = near_duplicates(docs, key, text).filter(F.col(key).eqNullSafe(F.col("class_id"))).select(
-        F.col(key).alias("kept_key")).distinct()
-    kept = docs.join(first, named(docs, key).eqNullSafe(F.col("kept_key")), "left_semi")
+    first = _classified(docs, key, text).filter("first").select(
+        F.col("doc").alias("kept_key"), F.col("hash").alias("kept_hash"), F.col("check").alias("kept_check")).distinct()
+    body = named(docs, text).cast("string")
+    kept = docs.join(
+        first, named(docs, key).eqNullSafe(F.col("kept_key")) & (F.xxhash64(body) == F.col("kept_hash"))
+        & (F.xxhash64(body, F.lit(1)) == F.col("kept_check")), "left_semi")
     return kept.dropDuplicates([key, text])

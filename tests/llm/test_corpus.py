@@ -119,6 +119,14 @@ def test_one_document_of_each_class_stays(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_key_are_told_apart_by_text(spark):
+    rng = random.Random(15)
+    a, b = sentence(rng, 100), sentence(rng, 100)
+    docs = spark.createDataFrame([(3, b), (5, b), (5, a), (5, a + " more"), (7, a)], "doc_id long, text string")
+    kept = sorted((r["doc_id"], r["text"][:60]) for r in near.keep_one_per_class(docs).collect())
+    assert kept == [(3, b[:60]), (5, a[:60])]
+
+
 def test_repeated_lines(spark):
     rng = random.Random(6)
     block = [sentence(rng, 6) for _ in range(60)]

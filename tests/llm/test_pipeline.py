@@ -24,3 +24,24 @@ def test_stages_act_and_keep_the_columns(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         empty_result = stage(spark, empty, str(tmp_path))
         assert empty_result.count() == 0
+
+
+def test_one_of_each_group_of_copies_stays_whole(spark, tmp_path):
+    rng = random.Random(2)
+    good = ["\n".join(sentence(rng, 12) for _ in range(12)) for _ in range(6)]
+    shared = "\n".join(sentence(rng, 12) for _ in range(5))
+    lines = good[4].split("\n")
+    patchwork = "\n".join(good[0].split("\n")[:6] + good[1].split("\n")[6:])
+    texts = [*good, good[0], good[1], good[0], "\n".join([*lines[:5], lines[5] + " more", *lines[6:]]), patchwork,
+             good[2] + "\n" + shared, shared + "\n" + sentence(rng, 80)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = {r["doc_id"]: (r["text"], r["n_chars"]) for r in docs.collect()}
+    assert all(text.strip() for text, _ in left.values())
+    assert {i: left[i] for i in range(6)} == {i: (t, len(t)) for i, t in enumerate(good)}
+    assert not set(left) & {6, 7, 8, 10}
+    assert left[11][0] == shared and left[12][0] == texts[12][len(shared) + 1:]
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.filter("length < 3").count() == 0
