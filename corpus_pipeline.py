@@ -5,7 +5,8 @@ stage before it kept, and its result is written as Parquet and read again
 before the next one starts, so a failed run resumes from whole tables:
 
 1. quality: documents that a quality rule rejects go
-2. repeated lines: runs of lines that an earlier place holds are cut out
+2. repeated lines: runs of lines that an earlier place holds are cut out; copies
+   of whole documents are left to the next stage
 3. near duplicates: one document of each class of nearly equal ones stays
 4. personal data: emails, numbers and accounts are masked
 5. packing: texts are tokenized and packed into sequences of 2048 tokens
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinlake.llm import jobs, lines, near, packing, personal, quality
-from pinlake.session import work_dir
+from pinlake.llm.columns import free_name
+from pinlake.operators.joins import small_side
+from pinlake.session import cut_lineage, work_dir
 from pinlake.sources.tables import load
 
 
@@ -35,7 +38,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _same_columns(lines.remove_repeated_lines(docs), docs)
+    """Cut out repeated runs of lines; a document of which nothing is left goes.
+
+    If another document has the same text, all lines of the later one are
+    repeated. Such copies stay whole, so that the next stage finds them and
+    chooses one. Equal texts are few compared with the documents, and are told
+    by their hashes.
+    """
+    original, copied = free_name(docs, "original"), free_name(docs, "copied")
+    copies = small_side(cut_lineage(docs.groupBy(F.xxhash64("text").alias(copied)).count().filter("count > 1").select(copied)))
+    cut = lines.remove_repeated_lines(docs.withColumn(original, F.col("text")))
+    emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
+    left = cut.join(copies, F.xxhash64(original) == F.col(copied), "left").filter(~emptied | F.col(copied).isNotNull())
+    return _same_columns(left.withColumn("text", F.when(emptied, F.col(original)).otherwise(F.col("text"))), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
