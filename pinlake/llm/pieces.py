@@ -6,20 +6,19 @@ word is cut in different ways from place to place, all of which decode to the
 same text. Draws are a hash of the seed, the key of the text and the place of
 the word in it: the same call gives the same ids on every machine and retry.
 
-The number of merges tried before the next skip is drawn at once. What a word
-becomes then depends only on which of its merges were skipped, and that is
-remembered, so few words have to be merged anew.
+What a word becomes if no merge is skipped is remembered. The words of a batch
+that have one skipped, and those not met before, are merged side by side: each
+step makes the next merge of all of them at once.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-import struct
 import zlib
-from collections import Counter
 from collections.abc import Collection, Iterable
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +32,14 @@ from pinlake.llm.words import mix
 SPACE = "▁"
 #: Spaces lead the word they belong to; only runs at the end of a text stand alone.
 _SEGMENT = re.compile(" *[^ ]+| +")
-_KNOWN_SEGMENTS = 500_000
+_KNOWN_SEGMENTS = 100_000
 _TEXTS_AT_ONCE = 250
-_SHORT = 64  # characters of a segment that is remembered
+_SHORT = 64  # characters of a segment that is merged together with others
+_TOGETHER = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Ids that no piece has: the border of a segment, a letter without a piece, and what went into a merge.
+_BORDER, _UNKNOWN, _MERGED = 0xFFFFF, 0xFFFFE, -1
+_NEVER = np.int32(2**31 - 1)
 
 
 class PieceModel:
@@ -62,10 +65,12 @@ class PieceModel:
             for piece, i in plain.items() for k in range(1, len(piece))
             if piece[:k] in plain and piece[k:] in plain
         }
-        # The same as one number each: the smallest is the best merge, unless several pieces share its score.
-        self.merge_codes = {pair: at << 20 | i for pair, (at, i) in self.merges.items()}
-        shared = Counter(at for at, _ in set(self.merges.values()))
-        self.tied = {at for at, n in shared.items() if n > 1}
+        # The same as arrays, to look up many pairs at once.
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.results = np.array([self.merges[pair] for pair in self.pairs.tolist()], np.int32).reshape(-1, 2)
+        self.letters = np.full(0x110000, _UNKNOWN, np.int32)
+        self.letters[:128] = self.byte_ids[:128]  # a letter of one byte without a piece is that byte
+        self.letters[[ord(c) for c in self.id_of]] = list(self.id_of.values())
         self.joined = pa.array(self.bytes_of, pa.binary())
         # Nothing merges with a line break that is no piece.
         self.splits_lines = "\n" not in self.id_of
@@ -118,29 +123,60 @@ class PieceModel:
             i = right[i]
         return out, tried
 
-    def segment_short(self, text: str, skipped: Collection[int] = ()) -> tuple[list[int], int]:
-        """What ``segment`` gives, sooner for a short text: its pairs are looked through at each step."""
-        ids = [self.id_of.get(c, -1) for c in text]
-        if -1 in ids:
-            return self.segment(text, skipped)
-        code, none, tried = self.merge_codes.get, 1 << 60, 0
-        pairs = [code(a << 20 | b, none) for a, b in zip(ids, ids[1:])]
-        pairs.append(none)
-        while (best := min(pairs)) != none:
-            if best >> 20 in self.tied:
-                return self.segment(text, skipped)
-            i = pairs.index(best)
-            tried += 1
-            if tried - 1 in skipped:
-                pairs[i] = none
-                continue
-            ids[i] = merged = best & 0xFFFFF
-            del ids[i + 1], pairs[i]
-            if i:
-                pairs[i - 1] = code(ids[i - 1] << 20 | merged, none)
-            if i + 1 < len(ids):
-                pairs[i] = code(merged << 20 | ids[i + 1], none)
-        return ids, tried
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place by score and id of the merge of each pair; ``_NEVER`` if there is none."""
+        pair = left.astype(np.int64) << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair)[..., None], self.results[at], _NEVER)
+
+    def segment_many(self, texts: list[str], skips: Skips) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many short segments in a row, how many each has, and how many merges it tried.
+
+        The same as ``segment`` of each, with the merges that ``skips`` names left out.
+        """
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        letters = self.letters[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        first = np.cumsum(sizes) - sizes
+        order = np.argsort(sizes, kind="stable")
+        found, counts, tried = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        for at in range(0, len(order), _TOGETHER):
+            rows = order[at : at + _TOGETHER]
+            width = int(sizes[rows[-1]])
+            inside = np.arange(width) < sizes[rows, None]
+            ids = np.full((len(rows), width + 2), _BORDER, np.int32)
+            ids[:, 1:-1][inside] = letters[(first[rows, None] + np.arange(width))[inside]]
+            tried[rows] = self._merge_all(ids, skips.of(rows))
+            left = (ids != _MERGED) & (ids != _BORDER)
+            counts[rows] = left.sum(1)
+            found.append(ids[left])
+        starts = np.zeros(len(texts), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return _slices(np.concatenate(found or [np.zeros(0, np.int32)]), starts, counts), counts, tried
+
+    def _merge_all(self, ids: np.ndarray, skips: Skips) -> np.ndarray:
+        """Merge each row of ``ids`` in place; returns the number of merges tried."""
+        n, width = ids.shape
+        after, before = (np.tile(np.arange(width) + step, (n, 1)) for step in (1, -1))
+        merges = np.full((n, width, 2), _NEVER)
+        merges[:, :-1] = self._merge_of(ids[:, :-1], ids[:, 1:])
+        place, merged = np.ascontiguousarray(merges[..., 0]), np.ascontiguousarray(merges[..., 1])
+        tried, rows = np.zeros(n, np.int64), np.arange(n)
+        while len(rows):
+            i = place[rows].argmin(1)  # the leftmost of the best
+            some = place[rows, i] != _NEVER
+            rows, i = rows[some], i[some]
+            skip = skips.at(rows, tried[rows])
+            tried[rows] += 1
+            place[rows[skip], i[skip]] = _NEVER
+            r, i = rows[~skip], i[~skip]
+            gone, h = after[r, i], before[r, i]
+            j = after[r, gone]
+            ids[r, i], ids[r, gone], place[r, gone] = merged[r, i], _MERGED, _NEVER
+            after[r, i], before[r, j] = j, i
+            for a, b in ((h, i), (i, j)):
+                new = self._merge_of(ids[r, a], ids[r, b])
+                place[r, a], merged[r, a] = new[:, 0], new[:, 1]
+        return tried
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; the space that encoding put in front is taken off."""
@@ -162,6 +198,12 @@ def _segments(text: str | None, splits_lines: bool) -> list[str]:
     return (text.replace("\n", " \n") if splits_lines else text).split(" ")
 
 
+def _slices(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``values[start : start + count]`` of each start and count, one after the other."""
+    shift = starts - (np.cumsum(counts) - counts)
+    return values[np.repeat(shift, counts) + np.arange(int(counts.sum()))]
+
+
 def _gaps(draws: np.ndarray, nth: int | np.ndarray, dropout: float) -> np.ndarray:
     """How many merges are made before the ``nth`` next skip, for the draws of some words."""
     mixed = mix(draws + np.asarray(nth + 1).astype(np.uint64) * _STEP)
@@ -170,63 +212,86 @@ def _gaps(draws: np.ndarray, nth: int | np.ndarray, dropout: float) -> np.ndarra
         return np.minimum(np.log(share) / np.log1p(-dropout), 1 << 30).astype(np.int64)
 
 
-class Segments(dict):
-    """Segments met so far, by text, and what they become when merges are skipped.
+class Skips:
+    """Which merges of some words are skipped, by the draw of each word; none without draws."""
 
-    Values are numbers of forms. The form of ``n`` with its merge ``k`` skipped
-    too is found under ``n << 8 | k``; a short segment tries fewer than 256.
-    """
+    def __init__(self, draws: np.ndarray | None = None, dropout: float = 0.0):
+        self.draws, self.dropout = draws if dropout else None, dropout
+        if self.draws is not None:
+            self.nth = np.zeros(len(draws), np.int64)
+            self.next = _gaps(draws, 0, dropout)
+
+    def of(self, rows: np.ndarray) -> Skips:
+        return Skips() if self.draws is None else Skips(self.draws[rows], self.dropout)
+
+    def at(self, rows: np.ndarray, tried: np.ndarray) -> np.ndarray:
+        """Whether each row skips the merge that comes after ``tried`` others. Called for every merge in turn."""
+        if self.draws is None:
+            return np.zeros(len(rows), bool)
+        skip = self.next[rows] == tried
+        due = rows[skip]
+        self.nth[due] += 1
+        self.next[due] = tried[skip] + 1 + _gaps(self.draws[due], self.nth[due], self.dropout)
+        return skip
+
+
+class Segments:
+    """What segments met so far become without skips. Their ids lie in one array."""
 
     def __init__(self, model: PieceModel, dropout: float):
         self.model, self.dropout = model, dropout
-        self.forms: list[tuple[str, tuple[int, ...]]] = []
-        self.packed: list[bytes] = []
-        self.tried: list[int] = []
-
-    def __missing__(self, key: str | int) -> int:
-        if isinstance(key, str):
-            if len(key) >= _SHORT:
-                return -1
-            text, skipped = key, ()
-        else:
-            text, skipped = self.forms[key >> 8]
-            skipped = (*skipped, key & 255)
-        packed, tried = self._merge(text, skipped)
-        self.forms.append((text, skipped))
-        self.packed.append(packed)
-        self.tried.append(tried)
-        self[key] = len(self.forms) - 1
-        return self[key]
-
-    def _merge(self, segment: str, skipped: Collection[int]) -> tuple[bytes, int]:
-        own_start = self.model.splits_lines and segment[:1] == "\n"
-        cut = self.model.segment_short if len(segment) < _SHORT else self.model.segment
-        ids, tried = cut(segment if own_start else " " + segment, skipped)
-        return struct.pack(f"<{len(ids)}i", *ids), tried
-
-    def merge_drawn(self, segment: str, draw: np.uint64) -> bytes:
-        """Packed 32-bit ids of one segment, worked out on its own."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.start, self.count, self.tried = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _text(self, segment: str) -> str:
+        """A segment with the space that was left out in front of it."""
+        return segment if self.model.splits_lines and segment[:1] == "\n" else " " + segment
+
+    def _learn(self, segments: list[str]) -> None:
+        ids, count, tried = self.model.segment_many([self._text(s) for s in segments], Skips())
+        self.number.update(zip(segments, range(len(self.number), len(self.number) + len(segments))))
+        self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(count) - count))
+        self.ids = np.concatenate((self.ids, ids))
+        self.count, self.tried = np.concatenate((self.count, count)), np.concatenate((self.tried, tried))
+
+    def merge_drawn(self, segment: str, draw: np.uint64) -> np.ndarray:
+        """The ids of one segment, worked out on its own; letters without a piece become bytes."""
         most = 3 * len(segment) + 3  # merges that can come up
         gaps = _gaps(np.full(most, draw), np.arange(most), self.dropout) if self.dropout else np.zeros(0, np.int64)
-        return self._merge(segment, set((np.cumsum(gaps + 1) - 1).tolist()))[0]
-
-    def encode(self, segments: list[str], draws: np.ndarray) -> list[bytes]:
-        """Packed 32-bit ids of each segment, with a draw for each."""
-        if len(self.forms) > _KNOWN_SEGMENTS:
-            for held in (self, self.forms, self.packed, self.tried):
-                held.clear()
-        form = np.fromiter(map(self.__getitem__, segments), np.int64, len(segments))
-        left, start, nth = np.flatnonzero(form >= 0) if self.dropout else np.zeros(0, np.int64), 0, 0
-        while len(left):
-            skip = start + _gaps(draws[left], nth, self.dropout)
-            more = skip < np.array(self.tried)[form[left]]
-            left, skip = left[more], skip[more]
-            form[left] = np.fromiter(map(self.__getitem__, (form[left] << 8 | skip).tolist()), np.int64, len(left))
-            start, nth = skip + 1, nth + 1
-        out = [self.packed[n] if n >= 0 else b"" for n in form.tolist()]
-        for i in np.flatnonzero(form < 0).tolist():
-            out[i] = self.merge_drawn(segments[i], draws[i])
-        return out
+        return np.array(self.model.segment(self._text(segment), set((np.cumsum(gaps + 1) - 1).tolist()))[0], np.int32)
+
+    def encode(self, segments: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all segments in a row, and how many each has, with a draw for each."""
+        if len(self.number) > _KNOWN_SEGMENTS:
+            self._forget()
+        if new := [s for s in set(segments) - self.number.keys() if len(s) < _SHORT]:
+            self._learn(new)
+        form = np.fromiter(map(self.number.get, segments, repeat(-1)), np.int64, len(segments))
+        single = form < 0
+        start, count = (np.where(single, 0, values[form]) if len(values) else np.zeros(len(form), np.int64)
+                        for values in (self.start, self.count))
+        parts = [self.ids]
+        if self.dropout and len(self.tried):
+            varied = np.flatnonzero(~single & (_gaps(draws, 0, self.dropout) < self.tried[form]))
+            ids, sizes, _ = self.model.segment_many(
+                [self._text(segments[i]) for i in varied.tolist()], Skips(draws[varied], self.dropout))
+            start[varied], count[varied] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+            parts.append(ids)
+        unknown = np.zeros(len(form), bool)
+        ids = np.concatenate(parts)
+        if (ids == _UNKNOWN).any():
+            whole = np.repeat(np.arange(len(form)), count)
+            unknown[whole[_slices(ids, start, count) == _UNKNOWN]] = True
+        at = len(ids)
+        for i in np.flatnonzero(single | unknown).tolist():
+            parts.append(self.merge_drawn(segments[i], draws[i]))
+            start[i], count[i] = at, len(parts[-1])
+            at += len(parts[-1])
+        return _slices(np.concatenate(parts), start, count), count
 
 
 def read_model(path: str) -> bytes:
@@ -249,7 +314,7 @@ def encode(
     @F.arrow_udf("array<int>")
     def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
         known = _known_segments(model, dropout)
-        packed, sizes = [], []
+        found, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         own = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = [_segments(t, known.model.splits_lines) for t in texts.slice(first, _TEXTS_AT_ONCE).to_pylist()]
@@ -257,13 +322,11 @@ def encode(
             ends = np.cumsum(counts)
             place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
             draws = mix(np.repeat(own[first : first + len(some)], counts) + place.astype(np.uint64) * _STEP)
-            found = known.encode([s for segments in some for s in segments], draws)
-            for end, n in zip(ends.tolist(), counts.tolist()):
-                packed.append(b"".join(found[end - n : end]))
-                sizes.append(len(packed[-1]) // 4)
-        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets), ids, mask=texts.is_null())
+            ids, each = known.encode([s for segments in some for s in segments], draws)
+            found.append(ids)
+            sizes.append(np.diff(np.concatenate(([0], np.cumsum(each)))[np.concatenate(([0], ends))]))
+        offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)), mask=texts.is_null())
 
     # Declared so, Spark runs it once even if several columns build on its result.
     return docs.withColumn(into, cut.asNondeterministic()(

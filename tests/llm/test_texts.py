@@ -167,14 +167,42 @@ def test_remembered_segments_equal_single_ones(model):
     draws = np.random.default_rng(7).integers(0, 2**64, len(texts), np.uint64)
     for dropout in (0.0, 0.1, 0.5, 1.0):
         known = pieces.Segments(cutter, dropout)
-        assert known.encode(texts, draws) == [known.merge_drawn(t, d) for t, d in zip(texts, draws)]
+        for _ in range(2):
+            ids, counts = known.encode(texts, draws)
+            single = [known.merge_drawn(t, d).tolist() for t, d in zip(texts, draws)]
+            assert (ids.tolist(), counts.tolist()) == ([i for own in single for i in own], list(map(len, single)))
 
 
-def test_short_segments_equal_the_agenda(model):
+def test_segments_with_skips_equal_plain_merging(model):
+    """Merging by trying all neighbours, best score first, then leftmost."""
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rng, cutter = random.Random(8), pieces.PieceModel(model)
-    for _ in range(1000):
-        text, skipped = " " + sentence(rng, 2).replace(" ", ""), {k for k in range(60) if rng.random() < 0.2}
-        assert cutter.segment_short(text, skipped) == cutter.segment(text, skipped)
+    for _ in range(300):
+        text, skipped = " " + sentence(rng, 3), {k for k in range(60) if rng.random() < 0.2}
+        parts, passed, tried = [(n, c) for n, c in enumerate(text.replace(" ", pieces.SPACE))], set(), 0
+        while True:
+            merges = []
+            for k, (a, b) in enumerate(zip(parts, parts[1:])):
+                i = library.piece_to_id(a[1] + b[1])
+                if i != library.unk_id() and (a, b) not in passed:
+                    merges.append((-library.get_score(i), k))
+            if not merges:
+                break
+            k = min(merges)[1]
+            if tried in skipped:
+                passed.add((parts[k], parts[k + 1]))
+            else:
+                parts[k : k + 2] = [(parts[k][0], parts[k][1] + parts[k + 1][1])]
+            tried += 1
+        assert cutter.segment(text, skipped) == ([library.piece_to_id(p) for _, p in parts], tried)
+
+
+def test_no_texts_no_pieces_and_no_languages(spark, model):
+    none = documents(spark, [])
+    assert pieces.encoded_documents(none, model).count() == 0
+    assert language.language_report(none).count() == 0
 
 
 def test_each_place_of_a_word_has_its_own_draws(spark, model):
