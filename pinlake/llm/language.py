@@ -22,15 +22,15 @@ from pinlake.llm.columns import named
 UNDETERMINED = "und"
 LEVEL = 6
 PIECE_BYTES = 2048
-#: Texts under this size are compressed harder, from each of their bytes on, and the sizes added.
-SHORT_BYTES, SHORT_LEVEL = 100, 19
+TIE_BYTES = 64
 #: A prediction is ``certain`` if the runner-up needs this share more bytes.
 LEAST_MARGIN = 0.01
 
 
 def letters(text: Column) -> Column:
-    """Lower-case words of letters, one space between them."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case words of letters, one space between them; marks count only if there is a letter."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), words).otherwise("")
 
 
 def learn(
@@ -66,41 +66,39 @@ def learn(
     return model
 
 
-class Encoder:
-    """Sizes of texts compressed with one language's dictionary."""
+@lru_cache(maxsize=1)
+def _encoders(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
+    found = []
+    for dictionary in dictionaries:
+        known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=LEVEL)
+        found.append(zstandard.ZstdCompressor(
+            dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False))
+    return found
 
-    def __init__(self, dictionary: bytes):
-        # The coder leaves a block as it is if it gains too little. A phrase of the dictionary
-        # in front of a short text makes sure of a gain, and costs the same for every text.
-        self.lead = dictionary[len(dictionary) // 2 :][:64] + b" "
-        self.long, self.short = (self._coder(dictionary, level) for level in (LEVEL, SHORT_LEVEL))
 
-    @staticmethod
-    def _coder(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.precompute_compress(level=level)
-        return zstandard.ZstdCompressor(
-            dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
+def coded_size(encoder: zstandard.ZstdCompressor, body: bytes) -> int:
+    return sum(len(encoder.compress(body[i : i + PIECE_BYTES])) for i in range(0, len(body), PIECE_BYTES))
 
-    def size(self, body: bytes) -> int:
-        if len(body) < SHORT_BYTES:  # sizes in whole bytes are too coarse for one try
-            return sum(len(self.short.compress(self.lead + body[i:])) for i in range(len(body)))
-        return sum(len(self.long.compress(body[i : i + PIECE_BYTES])) for i in range(0, len(body), PIECE_BYTES))
 
+def finer_size(encoder: zstandard.ZstdCompressor, phrase: bytes, body: bytes) -> int:
+    """For texts of equal size: the start of the text coded from each of its bytes on, and the sizes added.
 
-@lru_cache(maxsize=1)
-def _encoders(dictionaries: tuple[bytes, ...]) -> list[Encoder]:
-    return [Encoder(d) for d in dictionaries]
+    The coder leaves a text as it is if it gains too little. A phrase of the
+    dictionary in front makes sure of a gain and costs the same every time.
+    """
+    return sum(len(encoder.compress(phrase + body[i:TIE_BYTES])) for i in range(min(len(body), TIE_BYTES)))
 
 
 def identify(docs: DataFrame, model: dict[str, bytes], text: str = "text", into: str = "language") -> DataFrame:
     """Add ``into``: a struct of ``lang``, ``score`` (0 to 1) and ``certain``.
 
     ``lang`` is ``und`` with score 0 if the text is null or has no letter, or
-    if nothing was learned. Equal sizes go to the first name in alphabetical
-    order. ``certain`` is false if the margin over the next language is narrow.
+    if nothing was learned. Equal sizes are told apart by ``finer_size``, then
+    go to the first name in alphabetical order. ``certain`` is false if the margin over the next language is narrow.
     """
     names = sorted(model)
+    phrases = [model[n][len(model[n]) // 2 :][:64] + b" " for n in names]
 
     @F.arrow_udf("struct<lang:string,score:double,certain:boolean>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -111,12 +109,15 @@ def identify(docs: DataFrame, model: dict[str, bytes], text: str = "text", into:
             if not body or not names:
                 langs.append(UNDETERMINED), scores.append(0.0), certain.append(False)
                 continue
-            sizes = [e.size(body) for e in encoders]
+            sizes = [coded_size(e, body) for e in encoders]
             best = min(sizes)
             # Sizes are code lengths: a byte less makes a language 2**8 times as likely. The scale
             # is softened, as the coder's lengths are rough.
             score = 1 / sum(math.exp(max(best - s, -700)) for s in sizes)
-            second = min(sizes[:(k := sizes.index(best))] + sizes[k + 1:], default=math.inf)
+            k = sizes.index(best)
+            if sizes.count(best) > 1:
+                k = min((finer_size(encoders[n], phrases[n], body), n) for n, size in enumerate(sizes) if size == best)[1]
+            second = min(sizes[:k] + sizes[k + 1:], default=math.inf)
             langs.append(names[k]), scores.append(score)
             certain.append(second - best > LEAST_MARGIN * best)
         return pa.StructArray.from_arrays(

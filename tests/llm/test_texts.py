@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pytest
+import regex
+import zstandard
 from pyspark.sql import functions as F
 
 from pinlake.llm import language, personal, pieces, quality
@@ -134,6 +136,28 @@ def test_language_of_odd_texts(spark):
     assert by_id(language.identify(asked, {}).select("doc_id", "language.*"), "lang") == {0: ("und",), 1: ("und",)}
 
 
+def test_languages_equal_plain_compression(spark):
+    """Words of four made-up languages, with marks, digits and symbols between them."""
+    rng = random.Random(14)
+    own = {name: ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(90)]
+           for name, letters in {"a": "abcdeé", "b": "abdfgi", "c": "åkostu", "d": "жзиклм"}.items()}
+    dictionaries = {name: " ".join(rng.choices(words, k=600)).encode() for name, words in own.items()}
+    texts = [" ".join(rng.choices(own[rng.choice("abcd")], k=rng.choice([1, 3, 20, 900]))).title() + " 7!" for _ in range(60)]
+    texts += ["\u2764\ufe0f 12", "\u0301", "12 \u0301", "e\u0301 1", None]
+    got = by_id(language.identify(documents(spark, texts), dictionaries).select("doc_id", "language.lang"), "lang")
+    for i, text in enumerate(texts):
+        body = " ".join(regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())).encode()
+        sizes = []
+        for name in sorted(dictionaries):
+            known = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            coder = zstandard.ZstdCompressor(
+                level=language.LEVEL, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
+            phrase = dictionaries[name][len(dictionaries[name]) // 2 :][:64] + b" "
+            sizes.append((sum(len(coder.compress(body[k : k + 2048])) for k in range(0, len(body), 2048)),
+                          sum(len(coder.compress(phrase + body[k:64])) for k in range(min(64, len(body)))), name))
+        assert got[i] == (min(sizes)[2] if regex.search(r"\p{L}", text or "") else "und",), text
+
+
 @pytest.fixture(scope="module")
 def model():
     return vocabulary("piece_bpe_32k.model")
