@@ -6,23 +6,23 @@ terms only and adds weight times posting to one dense array of scores. The k
 best of a block are selected by partition, and the blocks' lists are merged.
 
 Every query meets every candidate, so the work grows with queries times
-candidates. It is dealt out in blocks of both, and no task holds more than one
-block of each.
+candidates. Candidates are shuffled once, into blocks, and the queries are sent
+to each block; no task holds more than one block and one batch of queries.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinlake.llm.blocks import against_blocks, matrix
 from pinlake.llm.columns import named
+from pinlake.session import work_dir
 
-CANDIDATES_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 1_024
 _OUT = "query_id long, vec_id long, score long"
 
 
@@ -32,49 +32,36 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double"))))
 
 
-def _vectors(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Ids in ascending order and, per row, its weights."""
-    table = table.sort_by("id").combine_chunks()
-    if not table.num_rows:
-        return np.zeros(0, np.int64), []
-    column = table.column("weights").combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    offsets = column.offsets.to_numpy()
-    values = column.values.to_numpy(zero_copy_only=False)
-    return table.column("id").to_numpy(), [values[a:b] for a, b in zip(offsets, offsets[1:])]
-
-
-def best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The k best candidates of one block for each query of another."""
-    query_ids, query_weights = _vectors(queries)
-    ids, weights = _vectors(candidates)
-    terms = max(map(len, weights), default=0)
-    dense = np.zeros((terms, len(ids)), np.int64)
-    for row, w in enumerate(weights):
-        dense[: len(w), row] = w
+def best_of_block(block: pa.Table, k: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function that finds the k best rows of one block of candidates for each of some queries."""
+    ids, column = block.column("id").to_numpy(), block.column("weights").combine_chunks()
     postings = []
-    for weight in dense:
+    for weight in np.ascontiguousarray(matrix(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column).T):
         rows = np.flatnonzero(weight)
         postings.append((slice(None), weight) if len(rows) == len(ids) else (rows, weight[rows]))
     nothing = np.iinfo(np.int64).min
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for query, query_weight in zip(query_ids, query_weights):
-        scores = np.zeros(len(ids), np.int64)
-        for term in np.flatnonzero(query_weight[:terms]):
-            rows, weight = postings[term]
-            scores[rows] += query_weight[term] * weight
-        scores[ids == query] = nothing
-        if len(ids) > k:
-            least = np.partition(scores, len(ids) - k)[len(ids) - k]
-            above = np.flatnonzero(scores > least)
-            # Rows are in order of id, so the first of equal scores have the smallest ids.
-            best = np.concatenate((above, np.flatnonzero(scores == least)[: k - len(above)]))
-        else:
-            best = np.arange(len(ids))
-        best = best[scores[best] != nothing]
-        found.append((np.full(len(best), query), ids[best], scores[best]))
-    columns = [np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found) if found else [()] * 3)]
-    return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+    def answer(queries: pa.RecordBatch) -> pa.RecordBatch:
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 3]
+        for query, query_weight in zip(queries.column("id").to_numpy(), matrix(queries.column("weights"), len(postings))):
+            scores = np.zeros(len(ids), np.int64)
+            for term in np.flatnonzero(query_weight):
+                rows, weight = postings[term]
+                scores[rows] += query_weight[term] * weight
+            scores[ids == query] = nothing
+            if len(ids) > k:
+                least = np.partition(scores, len(ids) - k)[len(ids) - k]
+                above = np.flatnonzero(scores > least)
+                # Rows are in order of id, so the first of equal scores have the smallest ids.
+                best = np.concatenate((above, np.flatnonzero(scores == least)[: k - len(above)]))
+            else:
+                best = np.arange(len(ids))
+            best = best[scores[best] != nothing]
+            found.append((np.full(len(best), query), ids[best], scores[best]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    return answer
 
 
 def top_k(
@@ -86,28 +73,18 @@ def top_k(
     Scores are inner products of quantized vectors, as 64-bit integers; missing
     components of a shorter vector count as 0. Ties go to the smaller id. A
     candidate with the query's own id is left out. Vectors with unusable
-    components take no part; a query without candidates has no rows.
+    components take no part; a query without candidates has no rows. Of rows that
+    share an id, among queries or candidates, the one with the least vector counts.
     """
     spark = candidates.sparkSession
 
     def usable(df: DataFrame) -> DataFrame:
-        return df.select(named(df, key).cast("long").alias("id"), quantize(named(df, vector), scale).alias("weights")) \
-            .filter(F.col("id").isNotNull() & F.col("weights").isNotNull())
-
-    tasks = spark.sparkContext.defaultParallelism
-    n_rows = max(math.ceil(candidates.count() / CANDIDATES_PER_BLOCK), tasks)
-    n_queries = math.ceil(max(queries.count(), 1) / QUERIES_PER_BLOCK)
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
-        """Each row in one block of its own side, once for every block of the other."""
-        every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        return usable(df).select("*", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias(own), every.alias(other))
-
-    left = dealt(queries, "query_block", n_queries, "row_block", n_rows)
-    right = dealt(candidates, "row_block", n_rows, "query_block", n_queries)
-    blocks = ["query_block", "row_block"]
-    found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInArrow(
-        lambda q, c: best_of_block(q, c, k), _OUT)
+        rows = df.select(named(df, key).cast("long").alias("id"), quantize(named(df, vector), scale).alias("weights"))
+        return rows.dropna().groupBy("id").agg(F.min("weights").alias("weights"))
+
+    path = work_dir(spark, "vectors")
+    usable(candidates).write.parquet(path)
+    found = against_blocks(usable(queries), spark.read.parquet(path), _OUT, lambda block: best_of_block(block, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.cast("int").alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 

@@ -207,7 +207,7 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] | None = No
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``measures``: counts of words, their characters, symbols and repetitions."""
+    """Add ``measures``: counts of words, their characters, symbols and repetitions. A column of that name is replaced."""
     kind = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long>"
 
     @F.arrow_udf(kind)
@@ -222,9 +222,12 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
-    """Measures of every document, whether it fails the two basic rules, and the verdict."""
+    """Measures of every document, whether it fails the two basic rules, and the verdict.
+
+    Which rule rejects a document first depends on the order of the rules, so the report leaves it out.
+    """
     m = F.col("measures")
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEAT_WORDS_PERCENT * m.n_words)
     return judge(measures(docs)).select(
         "doc_id", "measures.*", failed.alias("base_failed"),
-        (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
+        (~failed & F.col("rejected_by").isNull()).alias("kept"))

@@ -216,6 +216,8 @@ def test_nearest_equal_full_search(spark):
     for q, found in got.items():
         scores = sorted(((-int(usable[q] @ v), i) for i, v in usable.items() if i != q))[:10]
         assert found == [(i, -s) for s, i in scores]
+    again = df.union(df).union(df.filter("vec_id = 0"))
+    assert sorted(nearest.nearest_report(again).collect()) == sorted(nearest.nearest_report(df).collect())
     few = nearest.top_k(df.filter("vec_id = 1"), df.filter("vec_id < 4"))
     assert [r["rank"] for r in few.orderBy("rank").collect()] == [1, 2, 3]
     assert nearest.nearest_report(df.limit(0)).count() == 0
