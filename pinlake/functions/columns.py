@@ -28,6 +28,25 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sole_object(text: Column, fields: dict[str, str]) -> Column:
+    """Fields of the JSON object that a text is; null unless it is exactly one object.
+
+    ``fields`` gives their types. The JSON parser stops at the end of a value, so
+    the text is put into a list in front of its own hash: only a text that does
+    not end the list itself leaves the hash as the second and last element.
+    """
+    own_hash = F.xxhash64(text)
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, "text_hash": "BIGINT"}.items())
+    listed = F.concat(F.lit("["), text, F.lit(',{"text_hash":'), own_hash.cast("string"), F.lit("}]"))
+
+    def checked(items: Column) -> Column:
+        whole = (F.size(items) == 2) & (F.get(items, F.lit(1)).getField("text_hash") == own_hash)
+        return F.when(whole, F.get(items, F.lit(0)))
+
+    # Inside the function the parsed text has a name, so it is parsed once.
+    return F.get(F.transform(F.array(F.from_json(listed, f"ARRAY<STRUCT<{schema}>>")), checked), F.lit(0))
+
+
 def is_blank(c: str | Column) -> Column:
     """True for null or the empty string; whitespace is a value, not a blank."""
     c = col_of(c)

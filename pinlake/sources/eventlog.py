@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinlake.functions.columns import sole_object
+
 _ROLLED = r"/eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$"
 _SINGLE = r"/([^/.]+)[^/]*$"
 _YARN = r"^(application_[0-9]+_[0-9]+)(?:_(.+))?$"
@@ -55,22 +57,14 @@ def whole_object(line: Column, fields: dict[str, str]) -> Column:
     """What a line holds if it is exactly one JSON object: ``event_full`` and the decoded ``e``.
 
     ``event_full`` is null if anything stands before or after the object, or if
-    its ``Event`` is not text. The JSON parser stops at the end of a value, so
-    the line is put into a list in front of its own hash: only a line that does
-    not end the list itself leaves the hash as the second and last element.
+    its ``Event`` is not text.
     """
-    own_hash = F.xxhash64(line)
-    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {"Event": "VARIANT", **fields, "line_hash": "BIGINT"}.items())
-    listed = F.concat(F.lit("["), line, F.lit(',{"line_hash":'), own_hash.cast("string"), F.lit("}]"))
-
-    def checked(items: Column) -> Column:
-        first, last = F.get(items, F.lit(0)), F.get(items, F.lit(1))
-        event = first.getField("Event")
-        whole = (F.size(items) == 2) & (last.getField("line_hash") == own_hash) & (F.schema_of_variant(event) == "STRING")
-        return F.struct(F.when(whole, F.try_variant_get(event, "$", "string")).alias("event_full"), first.alias("e"))
-
-    # Inside the function the parsed line has a name, so it is parsed once.
-    return F.get(F.transform(F.array(F.from_json(listed, f"ARRAY<STRUCT<{schema}>>")), checked), F.lit(0))
+    def named(e: Column) -> Column:
+        event = e.getField("Event")
+        text = F.when(F.schema_of_variant(event) == "STRING", F.try_variant_get(event, "$", "string"))
+        return F.struct(text.alias("event_full"), e.alias("e"))
+
+    return F.get(F.transform(F.array(sole_object(line, {"Event": "VARIANT", **fields})), named), F.lit(0))
 
 
 def event_name(line: Column) -> Column:
