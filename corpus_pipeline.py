@@ -26,6 +26,10 @@ from pinlake.session import cut_lineage, work_dir
 from pinlake.sources.tables import load
 
 
+#: Near copies are alike in this share of their text.
+COPIED_SHARE = 0.8
+
+
 def _same_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the character count brought up to date."""
     if "n_chars" in docs.columns:
@@ -40,17 +44,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out repeated runs of lines; a document of which nothing is left goes.
 
-    If another document has the same text, all lines of the later one are
-    repeated. Such copies stay whole, so that the next stage finds them and
-    chooses one. Equal texts are few compared with the documents, and are told
+    A copy of another document is repeated as a whole, and a near copy but for
+    the lines that differ. A document that loses ``COPIED_SHARE`` of its text or
+    more, or all of it to a document with the same text, therefore stays whole,
+    so that the next stage finds the copies and chooses one. Equal texts are told
     by their hashes.
     """
     original, copied = free_name(docs, "original"), free_name(docs, "copied")
     copies = small_side(cut_lineage(docs.groupBy(F.xxhash64("text").alias(copied)).count().filter("count > 1").select(copied)))
     cut = lines.remove_repeated_lines(docs.withColumn(original, F.col("text")))
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    left = cut.join(copies, F.xxhash64(original) == F.col(copied), "left").filter(~emptied | F.col(copied).isNotNull())
-    return _same_columns(left.withColumn("text", F.when(emptied, F.col(original)).otherwise(F.col("text"))), docs)
+    is_copy = F.when(emptied, F.col(copied).isNotNull()).otherwise(
+        F.length("text") <= (1 - COPIED_SHARE) * F.length(original))
+    left = cut.join(copies, F.xxhash64(original) == F.col(copied), "left").filter(~emptied | is_copy)
+    return _same_columns(left.withColumn("text", F.when(is_copy, F.col(original)).otherwise(F.col("text"))), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
