@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinlake.llm import words as w
@@ -35,6 +35,8 @@ VALUES = BANDS * BAND_VALUES
 STEP = 32
 TOLERANCE = 1e-6
 TEXTS_PER_BLOCK = 512
+#: Parts that the rows of one key are dealt to where they are joined with a row of their own.
+SHARES = 64
 _SHINGLES_AT_ONCE = 8192
 
 _random = np.random.default_rng(5)
@@ -204,6 +206,22 @@ def _joined(batches: list[pa.RecordBatch | None]) -> list[pa.RecordBatch]:
     return [pa.concat_batches(batches)] if batches else []
 
 
+def share_of(column: str) -> Column:
+    """The share, out of ``SHARES``, that a row of a common key is dealt to."""
+    return F.pmod(F.xxhash64(column), F.lit(SHARES)).cast("int").alias("share")
+
+
+def with_least(rows: DataFrame, key: str, spread: str, least: Column) -> DataFrame:
+    """Every row with ``least``, the minimum over all rows of its key, in a column ``m``.
+
+    The minimum is sent to each share in which the key has rows, so rows of a
+    very common key stay spread over tasks. ``spread`` tells them apart.
+    """
+    dealt = rows.withColumn("share", share_of(spread))
+    found = dealt.groupBy(key).agg(F.min(least).alias("m"), F.collect_set("share").alias("shares"))
+    return dealt.join(found.select(key, "m", F.explode("shares").alias("share")), [key, "share"]).drop("share")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``text`` and ``root``: the smallest text that edges connect it to. Unconnected texts are left out.
 
@@ -215,12 +233,10 @@ def components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        edges = cut_lineage(
-            small.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct())
+        large = with_least(both, "a", "b", F.least("a", "b")).filter("b > a").select(
+            F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        moved = F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))
+        edges = cut_lineage(with_least(large, "a", "b", F.col("b")).select(F.inline(moved)).filter("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("text"), F.col("b").alias("root")).union(
@@ -255,9 +271,10 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), named(docs, key).cast("long").alias("doc"),
         F.xxhash64(body).alias("hash"), F.xxhash64(body, F.lit(1)).alias("check"), sign(body).alias("signature"),
     ).write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = spark.read.parquet(path).withColumn("share", share_of("row"))
     texts = signed.filter(F.col("signature").isNotNull()).groupBy("hash", "check").agg(
-        F.min("row").alias("text"), F.min("doc").alias("doc"), F.count("*").alias("n_copies"))
+        F.min("row").alias("text"), F.min("doc").alias("doc"), F.count("*").alias("n_copies"),
+        F.collect_set("share").alias("shares"))
     texts = cut_lineage(texts)
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
@@ -304,15 +321,15 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
     verified = cut_lineage(each_group(in_blocks(sets, "root"), "root", "a long, b long, links long", verify))
     links = verified.groupBy(F.col("a").alias("text")).agg(F.sum("links").alias("n_links"))
     classes = components(verified.select("a", "b"))
-    first = classes.join(texts, "text").groupBy("root").agg(F.min(F.struct("doc", "text")).alias("f")).select(
-        "root", F.col("f.doc").alias("class_id"), F.col("f.text").alias("first_text"))
+    led = with_least(classes.join(texts.select("text", "doc"), "text"), "root", "text", F.struct("doc", "text")).select(
+        "text", F.col("m.doc").alias("class_id"), F.col("m.text").alias("first_text"))
     known = (
-        texts.join(classes.join(first, "root"), "text", "left").join(links, "text", "left")
-        .select("hash", "check", "n_copies", F.coalesce("class_id", "doc").alias("class_id"),
+        texts.join(led, "text", "left").join(links, "text", "left")
+        .select("hash", "check", F.explode("shares").alias("share"), "n_copies", F.coalesce("class_id", "doc").alias("class_id"),
                 (F.coalesce("first_text", "text") == F.col("text")).alias("leads"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links")))
     wordless = F.col("signature").isNull()
-    return signed.join(known, ["hash", "check"], "left").select(
+    return signed.join(known, ["hash", "check", "share"], "left").select(
         "doc", "hash", "check", F.when(wordless, F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (wordless | (F.col("leads") & F.col("doc").eqNullSafe(F.col("class_id")))).alias("first"))
