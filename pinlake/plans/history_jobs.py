@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pinlake.errors import PinlakeError
-from pinlake.operators import diagnosis
+from pinlake.operators import costs, diagnosis
 from pinlake.operators import history as h
 from pinlake.sources.eventlog import EventLog, of_application
 from pinlake.sources.tables import load
@@ -188,3 +188,11 @@ def environment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_sql_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.sql_plans(event_log(spark, data_dir))
+
+
+def job_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.job_time_breakdown(event_log(spark, data_dir))
+
+
+def sql_execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.sql_execution_costs(event_log(spark, data_dir))

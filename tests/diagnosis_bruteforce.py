@@ -142,3 +142,57 @@ def history_sql_plans(log):
         plan = updates[k][-1] if updates[k] else e["obj"]["physicalPlanDescription"]
         rows.append((*k, position, e["obj"]["description"], plan, len(updates[k])))
     return rows
+
+
+def _started(log):
+    return _last(log.of("SparkListenerJobStart"), lambda e: (e["app"], e["att"], e["obj"]["Job ID"]))
+
+
+def job_time_breakdown(log):
+    ends = _last(log.of("SparkListenerJobEnd"), lambda e: (e["app"], e["att"], e["obj"]["Job ID"]))
+    by_stage = defaultdict(list)
+    for t in tasks(log):
+        by_stage[t["app"], t["att"], t["stage"]].append((t["launch"], t["finish"]))
+    rows = []
+    for k, e in _started(log).items():
+        if k not in ends:
+            continue
+        start, end = e["obj"]["Submission Time"], ends[k]["obj"]["Completion Time"]
+
+        def levels(stages):
+            """Milliseconds for which one task, and several tasks, of the stages ran."""
+            spans = [(max(a, start), min(b, end)) for s in stages for a, b in by_stage[(*k[:2], s)] if min(b, end) > max(a, start)]
+            steps = sorted([(a, 1) for a, _ in spans] + [(b, -1) for _, b in spans])
+            found, running = [0, 0], 0
+            for (t, step), (until, _) in zip(steps, steps[1:]):
+                running += step
+                if running:
+                    found[running > 1] += until - t
+            return found
+
+        stages = set(e["obj"]["Stage IDs"])
+        lone, parallel = levels(stages)
+        busy = {s: sum(levels([s])) for s in stages}
+        slowest = min((s for s in stages if busy[s]), key=lambda s: (-busy[s], s), default=None)
+        rows.append((*k, end - start, end - start - lone - parallel, lone, parallel, slowest, busy.get(slowest)))
+    return rows
+
+
+def sql_execution_costs(log):
+    described = {k: e["obj"].get("description") for k, e in _last(
+        log.of("SparkListenerSQLExecutionStart"), lambda e: (e["app"], e["att"], e["obj"]["executionId"])).items()}
+    sums, owner = {k: [0] * 8 for k in described}, {}
+    for k, e in sorted(_started(log).items(), key=lambda item: item[0][2]):
+        named = (e["obj"].get("Properties") or {}).get("spark.sql.execution.id")
+        execution = (*k[:2], None if named is None else int(named))
+        if named is not None:
+            sums.setdefault(execution, [0] * 8)
+        for stage in e["obj"]["Stage IDs"]:
+            owner.setdefault((*k[:2], stage), execution)
+    for t in tasks(log):
+        k = (t["app"], t["att"])
+        took = t["finish"] - t["launch"]
+        own = (1, took, 0 if t["ok"] else took, t["cpu"], t["ib"], t["srb"], t["swb"], t["ds"])
+        into = owner.get((*k, t["stage"]), (*k, None))
+        sums[into] = [a + b for a, b in zip(sums.get(into, [0] * 8), own)]
+    return [(*k, described.get(k), *v) for k, v in sums.items()]

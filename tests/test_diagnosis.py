@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from pinlake.errors import PinlakeError
-from pinlake.operators import diagnosis
+from pinlake.operators import costs, diagnosis
 from pinlake.plans import history_jobs as H
 from pinlake.sources.eventlog import EventLog
 from tests import diagnosis_bruteforce as B
@@ -20,6 +20,8 @@ CASES = {
     "executor_utilization_hourly": B.executor_utilization_hourly,
     "environment_changes": B.environment_changes,
     "history_sql_plans": B.history_sql_plans,
+    "job_time_breakdown": B.job_time_breakdown,
+    "sql_execution_costs": B.sql_execution_costs,
 }
 
 
@@ -64,3 +66,10 @@ def test_positions_have_no_gaps_between_shares(spark):
     log = made_up_log(spark, [("SQLExecutionStart", {"executionId": i, "physicalPlanDescription": f"plan\n{i}"}) for i in ids])
     found = diagnosis.sql_plans(log, ids_per_share=10).orderBy("position").collect()
     assert [(r["position"], r["execution_id"], r["plan"]) for r in found] == [(n, i, f"plan\n{i}") for n, i in enumerate(ids)]
+
+
+def test_running_time_is_the_same_in_slices_of_any_length(spark):
+    spans = spark.createDataFrame([("a", 0, 100), ("a", 10, 20), ("a", 20, 35), ("a", 250, 260), ("b", 5, 6)], "k string, from long, to long")
+    for slice_ms in (7, 50, 1000):
+        found = costs.running_time(spans, ["k"], slice_ms).groupBy("k", "running").sum("ms").collect()
+        assert {tuple(r) for r in found} == {("a", 1, 85), ("a", 2, 25), ("b", 1, 1)}

@@ -1,13 +1,16 @@
 """Upkeep of versioned tables: against DuckDB, and the laws that each job keeps."""
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinlake.errors import PinlakeError
-from pinlake.operators import reads, upkeep, versions
+from pinlake.operators import periods, pins, reads, requests, upkeep, versions
 from pinlake.plans import table_jobs, upkeep_jobs
 from pinlake.sources.tables import load
+from pinlake.streaming import totals_stream
 from tests.oracle import compare, rows_of
 
 CASES = {
@@ -15,6 +18,9 @@ CASES = {
     "rebuild_plan": (upkeep_jobs.rebuild_plan, upkeep.REBUILD_PLAN_SQL),
     "rerun_output_check": (upkeep_jobs.rerun_output_check, upkeep.RERUN_OUTPUT_CHECK_SQL),
     "table_read_hotspots": (upkeep_jobs.table_read_hotspots, upkeep.TABLE_READ_HOTSPOTS_SQL),
+    "pinned_manifests": (upkeep_jobs.pinned_manifests, pins.PINNED_MANIFESTS_SQL),
+    "record_history": (upkeep_jobs.record_history, periods.RECORD_HISTORY_SQL),
+    "live_table_totals": (upkeep_jobs.live_table_totals, totals_stream.LIVE_TABLE_TOTALS_SQL),
     "query_table": (table_jobs.query_table, table_jobs.QUERY_TABLE_SQL),
 }
 
@@ -79,3 +85,74 @@ def test_one_call_reads_a_table(spark):
             ask(**wrong)
     with pytest.raises(PinlakeError):
         reads.query_table(spark, "no_such_table")
+
+
+def recalled(runs, snapshots, faulty):
+    """Affected commits in plain Python: every round looks at all reads of all runs again."""
+    history = {}
+    for s in sorted(snapshots, key=lambda s: (s["committed_at"], s["snapshot_id"])):
+        history.setdefault(s["table_name"], []).append(s)
+
+    def used(table, at):
+        resets = [i for i in range(at + 1) if history[table][i]["operation"] != "append"]
+        return {s["snapshot_id"] for s in history[table][max(resets, default=0):at + 1]}
+
+    reads = {}
+    for r in runs:
+        if r["status"] == "succeeded":
+            reads[r["run_id"]] = set()
+            for i in r["inputs"]:
+                commits = history.get(i["table"], [])
+                if i["as_of_version"]:
+                    found = [n for n, s in enumerate(commits) if str(s["snapshot_id"]) == i["as_of_version"]]
+                else:
+                    found = [n for n, s in enumerate(commits) if s["committed_at"] <= r["submitted_at"]][-1:]
+                for n in found:
+                    reads[r["run_id"]] |= used(i["table"], n)
+    distance = {s["snapshot_id"]: 0 for s in snapshots if faulty(s)}
+    while True:
+        new = {s["snapshot_id"] for s in snapshots if s["snapshot_id"] not in distance and reads.get(s["run_id"], set()) & distance.keys()}
+        if not new:
+            break
+        distance |= dict.fromkeys(new, max(distance.values()) + 1)
+    current = set().union(*[used(t, len(commits) - 1) for t, commits in history.items()])
+    return sorted((s["snapshot_id"], distance[s["snapshot_id"]], s["snapshot_id"] in current)
+                  for s in snapshots if s["snapshot_id"] in distance)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_recall_equals_plain_python(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables {tables}")
+    runs, snapshots = (load(spark, folder, t) for t in ("transform_runs", "table_snapshots"))
+    found = upkeep_jobs.bad_data_recall(spark, folder).select("snapshot_id", "distance", "current").collect()
+    first, last = (datetime.fromisoformat(t) for t in (upkeep_jobs.RECALLED_FROM, upkeep_jobs.RECALLED_UNTIL))
+    want = recalled(runs.collect(), snapshots.collect(), lambda s: s["table_name"] == upkeep_jobs.RECALLED_TABLE
+                    and first.timestamp() <= s["committed_at"].timestamp() < last.timestamp())
+    assert sorted(map(tuple, found)) == want and max(r["distance"] for r in found) > 0
+
+
+def test_pinned_manifests_are_valid_submissions(spark, sf001, tmp_path):
+    found = upkeep_jobs.pinned_manifests(spark, sf001, str(tmp_path))
+    texts = spark.read.parquet(str(tmp_path / "submissions"))
+    assert texts.count() == found.where("repeatable").count() > 0
+    checked = requests.validate_requests(texts.selectExpr(
+        "rerun_of AS request_id", "now() AS received_at", "true AS writes_enabled", "rerun_of", "manifest"))
+    columns = ["transform", "kind", "body", "inputs", "output_table", "output_mode"]
+    again = checked.where("accepted").select(F.col("request_id").alias("run_id"), *columns)
+    assert again.exceptAll(found.where("repeatable").select("run_id", *columns)).isEmpty() and again.count() == texts.count()
+
+
+def test_live_totals_do_not_depend_on_the_order_of_arrival(spark, sf001, tmp_path):
+    """Rows land before their commits, in parts, with a new call after each part."""
+    tables = {t: load(spark, sf001, t) for t in ("versioned_rows", "table_snapshots")}
+    landing = {t: str(tmp_path / t) for t in tables}
+    for part in range(3):
+        for name, table in tables.items():
+            # Commits come in the opposite order of rows.
+            own = part if name == "versioned_rows" else 2 - part
+            table.where(F.col("snapshot_id") % 3 == own).write.mode("append").parquet(landing[name])
+        found = totals_stream.live_table_totals(spark, *landing.values(), str(tmp_path / "state"), max_files_per_trigger=1)
+    ok, message = compare(found, sf001, totals_stream.LIVE_TABLE_TOTALS_SQL)
+    assert ok, message
