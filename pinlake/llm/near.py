@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinlake.llm import words as w
-from pinlake.llm.columns import named
+from pinlake.llm.columns import free_name, named
 from pinlake.session import cut_lineage, work_dir
 
 SHINGLE, THRESHOLD = 5, 0.8
@@ -336,11 +336,17 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of every class, with all its columns; repeated rows once."""
-    first = _classified(docs, key, text).filter("first").select(
-        F.col("doc").alias("kept_key"), F.col("hash").alias("kept_hash"), F.col("check").alias("kept_check")).distinct()
+    """The document with the smallest key of every class, with all its columns; repeated rows once.
+
+    Documents are found again, and repeated ones dropped, by the same columns, so
+    that their texts are shuffled once.
+    """
+    own = [free_name(docs, name) for name in ("own_key", "own_keyless", "own_hash", "own_check")]
+
+    def told_apart(key: Column, *hashes: Column) -> list[Column]:
+        return [c.alias(name) for c, name in zip((F.coalesce(key, F.lit(0)), key.isNull(), *hashes), own)]
+
+    first = _classified(docs, key, text).filter("first").select(*told_apart(F.col("doc"), F.col("hash"), F.col("check")))
     body = named(docs, text).cast("string")
-    kept = docs.join(
-        first, named(docs, key).eqNullSafe(F.col("kept_key")) & (F.xxhash64(body) == F.col("kept_hash"))
-        & (F.xxhash64(body, F.lit(1)) == F.col("kept_check")), "left_semi")
-    return kept.dropDuplicates([key, text])
+    marks = told_apart(named(docs, key).cast("long"), F.xxhash64(body), F.xxhash64(body, F.lit(1)))
+    return docs.select("*", *marks).join(first, own, "left_semi").dropDuplicates(own).drop(*own)
