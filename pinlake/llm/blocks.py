@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinlake.operators.joins import small_side
+from pinlake.session import cut_lineage
+
 ROWS_PER_BLOCK = 16_384
 
 
@@ -34,20 +37,32 @@ def matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
 def against_blocks(
     queries: DataFrame, candidates: DataFrame, schema: str,
     work: Callable[[pa.Table], Callable[[pa.RecordBatch], pa.RecordBatch]], size: int = ROWS_PER_BLOCK,
+    within: str | None = None,
 ) -> DataFrame:
     """What ``work(block of candidates)(some queries)`` returns, over all blocks and all queries.
 
     Both sides have a column ``id``; columns that only one side has are null in
     the other. Rows of a block come in order of id. Candidates must be cheap to
-    count, as a written table is.
+    count, as a written table is. With ``within``, a column of both sides, a query
+    is only sent to blocks of candidates that have its value there.
     """
-    n = max(math.ceil(candidates.count() / size), 2 * candidates.sparkSession.sparkContext.defaultParallelism)
-    own = candidates.select("*", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias("block"), F.lit(False).alias("asks"))
-    every = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block"), F.lit(True).alias("asks"))
+    total, least = candidates.count(), 2 * candidates.sparkSession.sparkContext.defaultParallelism
+    n = max(math.ceil(total / size), least)
+    if within is None:
+        own = candidates.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)))
+        every = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    else:
+        size = max(1, min(size, math.ceil(total / least)))
+        shares = small_side(cut_lineage(candidates.groupBy(within).agg(F.ceil(F.count("*") / size).alias("shares"))))
+        own = candidates.join(shares, within).withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+        every = queries.join(shares, within).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+        own, every = (df.withColumn("block", F.shiftright(F.xxhash64(within, "share"), 2)).drop("share", "shares")
+                      for df in (own, every))
+    own, every = own.withColumn("asks", F.lit(False)), every.withColumn("asks", F.lit(True))
     both = own.unionByName(every, allowMissingColumns=True).repartition(n, "block").sortWithinPartitions("block", "asks", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held, answer = -1, [], None
+        last, held, answer = None, [], None
         for batch in batches:
             place = 2 * batch.column("block").to_numpy() + batch.column("asks").to_numpy(zero_copy_only=False)
             cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]

@@ -1,8 +1,10 @@
 """Hard negatives against a search over all rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pinlake.llm.blocks import against_blocks
 from pinlake.llm.negatives import ThresholdIndex, hard_negatives
 
 SCHEMA = "vec_id long, embedding array<float>, label long, rank string"
@@ -19,6 +21,29 @@ def test_index_finds_all_that_reach_a_threshold(threshold):
         assert scores.tolist() == (vectors @ query)[rows].tolist()
 
 
+@pytest.mark.parametrize("scale", [1, 10**4, 10**8])
+def test_many_queries_are_answered_at_once_and_exactly(scale):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-99, 100, (2500, 12)) * scale + rng.integers(0, 2, (2500, 12))
+    index, fits = ThresholdIndex(vectors), lambda query, row: query != row
+    scores = vectors[:30] @ vectors.T
+    high = np.stack([np.full(30, np.iinfo(np.int64).max), scores[:, 99]], 1)
+    low = np.stack([np.full(30, np.iinfo(np.int64).min), scores[:, 99] // 2], 1)
+    want = [(q, w, r, scores[q, r]) for q in range(30) for w in range(2)
+            for r in [r for r in np.argsort(-scores[q], kind="stable") if r != q and low[q, w] <= scores[q, r] <= high[q, w]][:5]]
+    assert index.best(vectors[:30], low, high, 5, fits).T.tolist() == [list(map(int, x)) for x in want]
+
+
+def test_an_anchor_looks_for_positives_only_among_its_own_label(spark):
+    rows = spark.range(900).selectExpr("id", "id % 3 AS class")
+    met = against_blocks(
+        rows.filter("id < 30"), rows, "asked long, held long",
+        lambda block: lambda asked: pa.RecordBatch.from_pydict({
+            "asked": [c for c in asked["class"].to_pylist() for _ in range(len(block))],
+            "held": block["class"].to_pylist() * len(asked)}), within="class")
+    assert {tuple(r) for r in met.groupBy("asked", "held").count().collect()} == {(c, c, 3000) for c in range(3)}
+
+
 def plain_search(rows, every, k=5):
     usable = {i: (np.floor(256 * np.array(v, np.float32).astype(float)).astype(int), c) for i, v, c, _ in rows
               if c is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)}
