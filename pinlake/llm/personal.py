@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinlake.llm.columns import free_name, named
+from pinlake.llm.columns import named
 
 KINDS = ("email", "ip", "card", "phone", "address", "account")
 CUES = (
@@ -167,23 +167,22 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     names the mask, and the mask covers all of them. Texts without spans,
     nulls included, stay as they are.
     """
-    spans = free_name(docs, "spans")
-    found = find_personal_data(docs, text, spans)
+    body = named(docs, text)
 
+    # Found and masked in one function, so that a task needs one Python worker, not two in a row.
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(texts, spans):
-            value, parts, at = value.as_py() or "", [], 0
-            for span in found.as_py():
-                if span["start"] >= at:
-                    parts += [value[at : span["start"]], f"<{span['kind']}>"]
-                at = max(at, span["end"])
-            out.append("".join([*parts, value[at:]]))
+    def mask(texts: pa.Array) -> pa.Array:
+        anchors, out = _anchors(), []
+        for value in texts:
+            value, parts, at = value.as_py(), [], 0
+            for start, kind, end in find_spans(value or "", anchors):
+                if start >= at:
+                    parts += [value[at:start], f"<{KINDS[kind]}>"]
+                at = max(at, end)
+            out.append("".join([*parts, value[at:]]) if parts else value)
         return pa.array(out, pa.string())
 
-    body = named(docs, text)
-    masked = found.withColumn(text, F.when(F.size(spans) > 0, mask(body, F.col(spans))).otherwise(body))
+    masked = docs.withColumn(text, mask(body.cast("string")))
     return masked.select(*(named(docs, c) for c in docs.columns))
 
 

@@ -117,6 +117,11 @@ def test_masking_replaces_spans_and_nothing_else(spark):
         0: (None,), 1: ("",), 2: ("plain text",), 3: ("mail <email> now",), 4: ("é <card>!",)}
 
 
+def test_masking_runs_in_one_python_worker_per_task(spark, capsys):
+    personal.mask_personal_data(documents(spark, ["mail a@b.example now"])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     report = language.language_report(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
