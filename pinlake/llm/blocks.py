@@ -1,9 +1,10 @@
 """A set of queries against all rows, in blocks.
 
 Candidates are dealt to blocks that fit in a task. Every query is sent to every
-block, and a task works through the queries of its block as they come, so that
-it holds one block and one batch of queries at a time. Queries are the smaller
-side; candidates are shuffled once, however many queries there are.
+block, or to every block of its own group, and a task works through the queries
+of its block as they come, so that it holds one block and one batch of queries at
+a time. Queries are the smaller side; candidates are shuffled once, however many
+queries there are.
 """
 
 from __future__ import annotations
